@@ -25,6 +25,7 @@ from blotter.operators.aggregates import (
     pivot_mean_rounded,
     top_k,
 )
+from blotter.operators.materialize import checkpointed
 from blotter.sources.tables import Tables
 
 
@@ -122,6 +123,8 @@ def victim_profile_cube_marked(incidents: DataFrame, descents: DataFrame) -> Dat
 
 def month_year_matrix(monthly: DataFrame, years: list[int] | None = None) -> DataFrame:
     """crimes_per_month as a matrix: a row per month, a BIGINT column per year, 0 in gaps."""
+    if years is None:
+        monthly = checkpointed(monthly)
     wide = pivot_mean_rounded(monthly, ["Month"], "Year", "CrimesPerMonth", years)
     return wide.orderBy("Month")
 
