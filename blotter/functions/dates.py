@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +39,10 @@ def month_number(d: Column | str) -> Column:
 def iso_weekday(d: Column | str) -> Column:
     """ISO day of week, 1 = Monday to 7 = Sunday."""
     return (F.weekday(d) + 1).cast("int")
+
+
+def utc_instant(when: datetime) -> Column:
+    """A timestamp literal for an instant; naive datetimes are taken as UTC."""
+    aware = when if when.tzinfo else when.replace(tzinfo=timezone.utc)
+    micros = int(aware.timestamp()) * 1_000_000 + aware.microsecond
+    return F.timestamp_micros(F.lit(micros))
