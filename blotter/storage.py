@@ -49,7 +49,13 @@ class FileSystem:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(path).getFileSystem(conf)
+        fs = self._Path(path).getFileSystem(conf)
+        # The local filesystem keeps checksum side files next to data files;
+        # moves and markers go through its raw form so none are left behind.
+        checksummed = jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+        if checksummed.isInstance(fs):
+            fs = fs.getRawFileSystem()
+        self._fs = fs
 
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
