@@ -10,29 +10,26 @@ so no file is ever gathered into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.storage import FileSystem
 
 
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_no, received_at, line) for every line of every file in ``path``.
-
-    received_at is the file's modification time. A UTF-8 byte order mark at
-    the start of a file is dropped by the text reader. A missing folder fails
-    here, before anything is read.
-    """
-    if not FileSystem(spark, path).exists(path):
-        raise FileNotFoundError(f"export folder not found: {path}")
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+def file_columns() -> list[Column]:
+    """The text line with the file metadata that numbering needs."""
+    return [
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.monotonically_increasing_id().alias("__rid"),
-    )
+    ]
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """(file_name, line_no, received_at, line) from text rows carrying :func:`file_columns`."""
+    raw = raw.withColumn("__rid", F.monotonically_increasing_id())
     blocks = raw.groupBy("__path", "__block").agg(
         F.min("__rid").alias("__first_rid"), F.count(F.lit(1)).alias("__lines")
     )
@@ -47,3 +44,16 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
         "received_at",
         "line",
     )
+
+
+def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, received_at, line) for every line of every file in ``path``.
+
+    received_at is the file's modification time. A UTF-8 byte order mark at
+    the start of a file is dropped by the text reader. A missing folder fails
+    here, before anything is read.
+    """
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"export folder not found: {path}")
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(*file_columns())
+    return number_lines(raw)
