@@ -30,7 +30,7 @@ from blotter.operators.percentiles import nearest_rank_percentiles, value_counts
 from blotter.plans.quality import clean_code
 from blotter.plans.reports import case_status_per_crime, crimes_per_month
 from blotter.schema import ARREST_CODES, INCIDENTS, OPEN_CODE
-from blotter.sinks.keyed import BUCKET, KeyedTable
+from blotter.sinks.keyed import BUCKET, DEFAULT_BUCKETS, KeyedTable
 from blotter.sinks.snapshots import SnapshotTable
 from blotter.sources.tables import Tables
 from blotter.storage import fresh_dir
@@ -56,7 +56,7 @@ def latest_case_versions(incidents: DataFrame) -> DataFrame:
     return latest.select("case_id", *_unpack_version("v")).select(*CASE_COLUMNS)
 
 
-def write_latest_case_versions(incidents: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+def write_latest_case_versions(incidents: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Write the deduplicated case table bucketed by case_id and return it as read back."""
     table = KeyedTable(incidents.sparkSession, path, "case_id", buckets)
     table.replace_buckets(latest_case_versions(incidents))
@@ -136,7 +136,7 @@ def apply_case_updates(incidents: DataFrame, case_updates: DataFrame) -> DataFra
 class CaseStore:
     """The persisted case table, keyed by case_id, that status changes are upserted into."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.table = KeyedTable(spark, path, "case_id", buckets)
 
     def load_versions(self, incidents: DataFrame) -> None:
@@ -196,13 +196,13 @@ class HistoryStore:
     rebuilds the history of the touched buckets only.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.events = KeyedTable(spark, f"{path}/events", "case_id", buckets)
         self.history = KeyedTable(spark, f"{path}/history", "case_id", buckets)
 
     def _add(self, new_events: DataFrame) -> None:
         touched = self.events.touched_buckets(new_events)
-        self.events.merge(new_events, lambda rows: rows.distinct())
+        self.events.merge(new_events, lambda rows: rows.distinct(), touched)
         log = self.events.spark.read.parquet(self.events.path).where(F.col(BUCKET).isin(touched))
         self.history.replace_buckets(history_from_events(log.drop(BUCKET)))
 

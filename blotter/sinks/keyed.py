@@ -17,9 +17,14 @@ from blotter.storage import FileSystem, checkpoint_root
 
 BUCKET = "bucket"
 
+# Buckets per keyed table. A bucket is the unit a merge rewrites and one
+# writer task; size it so a bucket holds a few hundred megabytes (thousands
+# of buckets for a table of many terabytes).
+DEFAULT_BUCKETS = 16
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path
         self.key = key
@@ -45,9 +50,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> None:
         (
-            # Range partitioning on (bucket, key) balances the writers and keeps
-            # each one to a few consecutive buckets, so files stay few and large.
-            rows.repartitionByRange(F.col(BUCKET), F.col(self.key))
+            # One writer per bucket: a bucket is the unit of rewrite, so choose
+            # ``buckets`` to keep each one a few hundred megabytes.
+            rows.repartition(self.buckets, BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -59,25 +64,34 @@ class KeyedTable:
         """Bucket numbers present in a batch (at most ``buckets`` small integers)."""
         return sorted(r[0] for r in self.with_bucket(batch).select(BUCKET).distinct().collect())
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        touched: list[int] | None = None,
+    ) -> None:
         """Upsert: ``combine`` reduces old rows of the touched buckets plus the batch.
 
         ``combine`` receives rows with the key, the table's columns and the
         bucket column and must return rows of the same shape. A combine that
         is idempotent (a max, a distinct) makes re-applying a batch a no-op.
         """
-        batch = self.with_bucket(batch)
         if self.exists():
-            touched = self.touched_buckets(batch.drop(BUCKET))
+            touched = self.touched_buckets(batch) if touched is None else touched
+            batch = self.with_bucket(batch)
             if not touched:
                 return
             rows = self._read_buckets(touched).unionByName(batch)
+            # The merged rows replace files they were read from: materialize
+            # them first, which also cuts their lineage.
+            checkpoint_root(self.spark)
+            self._write(combine(rows).checkpoint(eager=True))
         else:
-            rows = batch
-        checkpoint_root(self.spark)
-        self._write(combine(rows).checkpoint(eager=True))
+            self._write(combine(self.with_bucket(batch)))
 
     def replace_buckets(self, rows: DataFrame) -> None:
-        """Overwrite the buckets present in ``rows`` with exactly those rows."""
-        checkpoint_root(self.spark)
-        self._write(self.with_bucket(rows).checkpoint(eager=True))
+        """Overwrite the buckets present in ``rows`` with exactly those rows.
+
+        ``rows`` must not be read from this table's own files.
+        """
+        self._write(self.with_bucket(rows))

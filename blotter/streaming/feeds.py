@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.plans.cases import VOID_PRIORITY, clean_updates
 from blotter.plans.intake import parse_intake_files
 from blotter.schema import CASE_UPDATES
-from blotter.sinks.keyed import BUCKET, KeyedTable
+from blotter.sinks.keyed import BUCKET, DEFAULT_BUCKETS, KeyedTable
 from blotter.sources.exports import file_columns, number_lines
 from blotter.streaming.common import BATCH, run_until_caught_up, write_batch_partition
 
@@ -36,7 +36,7 @@ def _keep_latest(rows: DataFrame) -> DataFrame:
 
 
 def stream_status_upserts(
-    spark: SparkSession, folder: str, store: str, buckets: int = 64, max_files_per_batch: int = 1
+    spark: SparkSession, folder: str, store: str, buckets: int = DEFAULT_BUCKETS, max_files_per_batch: int = 1
 ) -> None:
     """Apply status changes from the landing folder to the keyed status table."""
     table = KeyedTable(spark, f"{store}/status", "case_id", buckets)
