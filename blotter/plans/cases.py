@@ -236,6 +236,29 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def status_dwell_times(history: DataFrame) -> DataFrame:
+    """Per status: periods, closed periods and nearest-rank median and 90th percentile hours.
+
+    Only closed periods (with a valid_to) have a duration; whole hours,
+    rounded down. Durations are counted per (status, hours) first.
+    """
+    hours = F.floor(
+        (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / F.lit(3_600_000_000)
+    ).cast("long")
+    periods = history.select("case_status_id", hours.alias("hours"))
+    stats = nearest_rank_percentiles(
+        value_counts(periods, ["case_status_id"], "hours"), ["case_status_id"], "hours",
+        {"median_hours": "1/2", "p90_hours": "9/10"},
+    ).select(F.col("case_status_id").alias("__status"), "n", "median_hours", "p90_hours")
+    counts = history.groupBy("case_status_id").agg(F.count(F.lit(1)).alias("periods"))
+    out = counts.join(stats, counts["case_status_id"].eqNullSafe(stats["__status"]), "left")
+    return out.select(
+        "case_status_id", "periods",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("closed_periods"),
+        "median_hours", "p90_hours",
+    )
+
+
 def days_to_arrest(latest: DataFrame, history: DataFrame, crime_codes: DataFrame) -> DataFrame:
     """Per crime label: cases, cases ever arrested, lower median days to the first arrest."""
     arrests = (
@@ -401,6 +424,11 @@ def run_status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return status_transition_counts(case_status_history(t.incidents, t.case_updates))
 
 
+def run_status_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return status_dwell_times(case_status_history(t.incidents, t.case_updates))
+
+
 def run_days_to_arrest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     history = case_status_history(t.incidents, t.case_updates)

@@ -21,6 +21,7 @@ QUERIES = {
     "open_case_backlog": C.run_open_case_backlog,
     "partitioned_case_store": C.run_partitioned_case_store,
     "incremental_month_counts": C.run_incremental_month_counts,
+    "status_dwell_times": C.run_status_dwell_times,
 }
 
 
