@@ -1,8 +1,8 @@
 -- Rows per date plausibility class.
 WITH c AS (
   SELECT CASE WHEN date_occured IS NULL THEN 'no_date'
-              WHEN CAST(reported_at AS DATE) < date_occured THEN 'reported_before_occurred'
-              WHEN date_diff('day', date_occured, CAST(reported_at AS DATE)) > 365 THEN 'reported_after_365_days'
+              WHEN CAST(reported_at AT TIME ZONE 'UTC' AS DATE) < date_occured THEN 'reported_before_occurred'
+              WHEN date_diff('day', date_occured, CAST(reported_at AT TIME ZONE 'UTC' AS DATE)) > 365 THEN 'reported_after_365_days'
               ELSE 'ok' END AS date_class
   FROM incidents
 )

@@ -21,7 +21,7 @@ WITH e AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY reported_at DESC) AS rn FROM incidents) WHERE rn = 1
 ), k AS (
   SELECT cc.crime_desc AS "Crime", a.first_arrest,
-         date_diff('day', v.date_occured, CAST(a.first_arrest AS DATE)) AS days
+         date_diff('day', v.date_occured, CAST(a.first_arrest AT TIME ZONE 'UTC' AS DATE)) AS days
   FROM v JOIN crime_codes cc ON v.crime_id = cc.crime_id LEFT JOIN arrest a USING (case_id)
 ), r AS (
   SELECT "Crime", days, row_number() OVER (PARTITION BY "Crime" ORDER BY days) AS rn,

@@ -12,7 +12,7 @@ WITH v AS (
   FROM v LEFT JOIN best b USING (case_id)
   WHERE NOT (b.t IS NOT NULL AND b.t >= v.reported_at AND b.prio = 2)
 ), as_of AS (
-  SELECT CAST(greatest((SELECT max(reported_at) FROM incidents), (SELECT max(updated_at) FROM case_updates)) AS DATE) AS a
+  SELECT CAST(greatest((SELECT max(reported_at) FROM incidents), (SELECT max(updated_at) FROM case_updates)) AT TIME ZONE 'UTC' AS DATE) AS a
 ), o AS (
   SELECT area_id, date_occured, date_diff('day', date_occured, (SELECT a FROM as_of)) AS days
   FROM cur WHERE case_status_id = 'IO'

@@ -1,6 +1,6 @@
 -- Per area: nearest-rank median and 90th percentile, maximum and negative reporting delays in days.
 WITH d AS (
-  SELECT area_id, CAST(date_diff('day', date_occured, CAST(reported_at AS DATE)) AS INTEGER) AS delay
+  SELECT area_id, CAST(date_diff('day', date_occured, CAST(reported_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS delay
   FROM incidents WHERE date_occured IS NOT NULL
 ), r AS (
   SELECT area_id, delay, row_number() OVER (PARTITION BY area_id ORDER BY delay) AS rn,
