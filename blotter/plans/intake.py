@@ -79,11 +79,16 @@ def quarantine_bad_intake_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]
     return accepted, rejected
 
 
-def write_quarantine(lines: DataFrame, case_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted rows to the case table and rejected lines to the quarantine table."""
+def write_quarantine(
+    lines: DataFrame, case_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> tuple[DataFrame, DataFrame]:
+    """Write accepted rows to the case table and rejected lines to the quarantine table.
+
+    ``mode`` is the writer mode for both tables ("append" adds a new batch).
+    """
     accepted, rejected = quarantine_bad_intake_lines(lines)
-    accepted.write.mode("overwrite").parquet(case_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    accepted.write.mode(mode).parquet(case_path)
+    rejected.write.mode(mode).parquet(quarantine_path)
     spark = lines.sparkSession
     return spark.read.parquet(case_path), spark.read.parquet(quarantine_path)
 

@@ -31,19 +31,19 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 
 
 def export_named_reports(
-    reports: dict[str, DataFrame], out_dir: str, names: dict[str, str], single_file: bool = True
+    reports: dict[str, DataFrame], out_dir: str, names: dict[str, str]
 ) -> dict[str, str]:
-    """Publish each report under its export name and return {report: path}.
+    """Publish each report as one named CSV file and return {report: path}.
 
     Every report is first written completely into a private staging folder;
-    only when all are written are the previous exports replaced, one rename
-    each. A failed run therefore leaves the old exports untouched, and files
-    in ``out_dir`` that are not exports are never touched.
+    only when all are written is each previous export replaced by an atomic
+    overwriting rename. A failed run therefore leaves the old exports
+    untouched, and files in ``out_dir`` that are not exports are never
+    touched.
 
-    With ``single_file`` each export is one CSV file: the report is
-    coalesced to one partition after its sort, which keeps its order. The
-    reports are aggregates bounded by the lookups, so one writer suffices;
-    ``single_file=False`` writes each export as a folder of part files.
+    Each report is coalesced to one partition after its sort, which keeps
+    its order. The reports are aggregates whose size is bounded by the
+    lookups, so one writer per report suffices.
     """
     spark = next(iter(reports.values())).sparkSession
     fs = FileSystem(spark, out_dir)
@@ -52,19 +52,17 @@ def export_named_reports(
     staged: dict[str, str] = {}
     for report, df in reports.items():
         target = f"{staging}/{report}"
-        (df.coalesce(1) if single_file else df).write.csv(target, header=True, mode="errorifexists")
-        if single_file:
-            parts = [p for p in fs.list(target) if p.rsplit("/", 1)[-1].startswith("part-")]
-            staged[report] = parts[0]
-        else:
-            staged[report] = target
+        df.coalesce(1).write.csv(target, header=True, mode="errorifexists")
+        parts = [p for p in fs.list(target) if p.rsplit("/", 1)[-1].startswith("part-")]
+        folder, name = parts[0].rsplit("/", 1)
+        # A local checksum side file would travel with the rename; it is ours to drop.
+        if fs.exists(f"{folder}/.{name}.crc"):
+            fs.delete(f"{folder}/.{name}.crc")
+        staged[report] = parts[0]
     published = {}
     for report, src in staged.items():
         dst = f"{out_dir.rstrip('/')}/{names[report]}"
-        if fs.exists(dst):
-            fs.delete(dst)
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {dst}")
+        fs.replace(src, dst)
         published[report] = dst
     fs.delete(staging)
     return published

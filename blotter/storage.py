@@ -47,8 +47,11 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._conf = conf
         fs = self._Path(path).getFileSystem(conf)
         # The local filesystem keeps checksum side files next to data files;
         # moves and markers go through its raw form so none are left behind.
@@ -69,6 +72,15 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._Path(src), self._Path(dst)))
 
+    def replace(self, src: str, dst: str) -> None:
+        """Atomically move ``src`` onto ``dst``, replacing a file already there."""
+        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        target = self._Path(dst)
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self._conf)
+        context.rename(self._Path(src), target, options)
+
     def list(self, path: str) -> list[str]:
         return [s.getPath().toString() for s in self._fs.listStatus(self._Path(path))]
 
