@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from blotter.schema import AREAS, CASE_STATUSES, CRIME_CODES, DESCENTS, EXPORT_FIELDS, PREMISES, WEAPONS
 from blotter.storage import FileSystem
 
-# File names of the seven inputs of the original job, with their declared schemas.
+# File names of the seven inputs in the pipe-delimited layout, with their declared schemas.
 STAR_FILES: dict[str, tuple[str, T.StructType]] = {
     "areas": ("areas.csv", AREAS),
     "crime_codes": ("crimes.csv", CRIME_CODES),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import breakdowns as B
-from blotter.plans import reference_sql
+from blotter.plans import sql_statement
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 QUERIES = {
@@ -32,7 +32,7 @@ QUERIES = {
 def test_matches_sql(spark, name, folder):
     tables = data_dir(folder)
     df = QUERIES[name](spark, tables)
-    cols, expected = rows_of_sql(duck(tables), reference_sql(name))
+    cols, expected = rows_of_sql(duck(tables), sql_statement(name))
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
 

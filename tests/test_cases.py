@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import cases as C
-from blotter.plans import reference_sql
+from blotter.plans import sql_statement
 from blotter.sources.tables import Tables
 from blotter.storage import fresh_dir
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
@@ -30,7 +30,7 @@ QUERIES = {
 def test_matches_sql(spark, name, folder):
     tables = data_dir(folder)
     df = QUERIES[name](spark, tables)
-    cols, expected = rows_of_sql(duck(tables), reference_sql(name))
+    cols, expected = rows_of_sql(duck(tables), sql_statement(name))
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
 
@@ -74,7 +74,7 @@ def test_month_totals_merge_twice_counts_once(spark):
     assert totals.merge("b", b)
     assert not totals.merge("b", b)
     got = rows_of_spark(totals.totals())
-    cols, expected = rows_of_sql(duck(data_dir("odd")), reference_sql("incremental_month_counts"))
+    cols, expected = rows_of_sql(duck(data_dir("odd")), sql_statement("incremental_month_counts"))
     assert_same_rows(got, expected)
 
 

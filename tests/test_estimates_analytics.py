@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import analytics as A
 from blotter.plans import estimates as E
-from blotter.plans import reference_sql
+from blotter.plans import sql_statement
 from blotter.plans.cases import latest_case_versions
 from blotter.sources.tables import Tables
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
@@ -25,7 +25,7 @@ QUERIES = {
 def test_matches_sql(spark, name, folder):
     tables = data_dir(folder)
     df = QUERIES[name](spark, tables)
-    cols, expected = rows_of_sql(duck(tables), reference_sql(name))
+    cols, expected = rows_of_sql(duck(tables), sql_statement(name))
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import intake as I
-from blotter.plans import reference_sql
+from blotter.plans import sql_statement
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 QUERIES = {
@@ -22,7 +22,7 @@ QUERIES = {
 def test_matches_sql(spark, name, folder):
     tables = data_dir(folder)
     df = QUERIES[name](spark, tables)
-    cols, expected = rows_of_sql(duck(tables), reference_sql(name))
+    cols, expected = rows_of_sql(duck(tables), sql_statement(name))
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import job as J
-from blotter.plans import reference_sql
+from blotter.plans import sql_statement
 from blotter.plans.intake import parse_intake_files
 from blotter.schema import EXPORT_FIELDS
 from blotter.sinks.csv import export_named_reports
@@ -30,7 +30,7 @@ QUERIES = {
 def test_matches_sql(spark, name, folder):
     tables = data_dir(folder)
     df = QUERIES[name](spark, tables)
-    cols, expected = rows_of_sql(duck(tables), reference_sql(name))
+    cols, expected = rows_of_sql(duck(tables), sql_statement(name))
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert_same_rows(rows_of_spark(df), expected)
 
