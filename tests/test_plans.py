@@ -21,6 +21,11 @@ def formatted_plan(df) -> str:
     return out.getvalue()
 
 
+def details(plan: str) -> str:
+    """The numbered node descriptions, listed from the scans upwards."""
+    return plan[plan.index("\n(1) "):]
+
+
 def incident_read_schemas(plan: str) -> list[str]:
     blocks = plan.split("Scan parquet")
     return [re.search(r"ReadSchema: struct<([^>]*)>", b).group(1)
@@ -48,7 +53,8 @@ def test_lookups_are_broadcast_after_aggregation(spark):
     assert len(re.findall(r"\(\d+\) BroadcastHashJoin", plan)) == 2
     assert "PushedFilters: [IsNotNull(area_id), IsNotNull(premis_id)]" in plan
     # The fact is partially aggregated before any exchange.
-    assert plan.index("partial_count") < plan.index("Exchange")
+    nodes = details(plan)
+    assert nodes.index("partial_count") < nodes.index("Exchange")
 
 
 @pytest.mark.parametrize("fn", [
@@ -64,5 +70,6 @@ def test_no_python_on_fact_rows(spark, fn):
 
 def test_latest_versions_combine_before_shuffle(spark):
     plan = formatted_plan(C.latest_case_versions(spark.read.parquet(f"{data_dir('sf0.001')}/incidents.parquet")))
-    assert "partial_max" in plan and plan.index("partial_max") < plan.index("Exchange")
+    nodes = details(plan)
+    assert "partial_max" in nodes and nodes.index("partial_max") < nodes.index("Exchange")
     assert "Window" not in plan
