@@ -201,8 +201,12 @@ class HistoryStore:
         self.history = KeyedTable(spark, f"{path}/history", "case_id", buckets)
 
     def _add(self, new_events: DataFrame) -> None:
-        touched = self.events.touched_buckets(new_events)
-        self.events.merge(new_events, lambda rows: rows.distinct(), touched)
+        new_events = new_events.persist()
+        try:
+            touched = self.events.touched_buckets(new_events)
+            self.events.merge(new_events, lambda rows: rows.distinct(), touched)
+        finally:
+            new_events.unpersist()
         log = self.events.spark.read.parquet(self.events.path).where(F.col(BUCKET).isin(touched))
         self.history.replace_buckets(history_from_events(log.drop(BUCKET)))
 

@@ -76,9 +76,14 @@ class KeyedTable:
         bucket column and must return rows of the same shape. A combine that
         is idempotent (a max, a distinct) makes re-applying a batch a no-op.
         """
-        if self.exists():
-            touched = self.touched_buckets(batch) if touched is None else touched
-            batch = self.with_bucket(batch)
+        if not self.exists():
+            self._write(combine(self.with_bucket(batch)))
+            return
+        # The batch is read twice (touched buckets, then the merge): keep it.
+        batch = self.with_bucket(batch).persist()
+        try:
+            if touched is None:
+                touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
             if not touched:
                 return
             rows = self._read_buckets(touched).unionByName(batch)
@@ -86,8 +91,8 @@ class KeyedTable:
             # them first, which also cuts their lineage.
             checkpoint_root(self.spark)
             self._write(combine(rows).checkpoint(eager=True))
-        else:
-            self._write(combine(self.with_bucket(batch)))
+        finally:
+            batch.unpersist()
 
     def replace_buckets(self, rows: DataFrame) -> None:
         """Overwrite the buckets present in ``rows`` with exactly those rows.
