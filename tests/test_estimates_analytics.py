@@ -109,3 +109,28 @@ def test_clusters_cover_every_area(spark):
                            "SELECT DISTINCT a.area FROM incidents f JOIN areas a USING (area_id) WHERE crime_id IS NOT NULL")
     assert sorted(r.Area for r in out) == sorted(a for (a,) in areas)
     assert len({r.cluster for r in out}) > 1
+
+
+def test_clusters_separate_obvious_mix_groups(spark):
+    from datetime import date
+    # Made-up cases: North and East are mostly crime 1, South and West mostly crime 2.
+    rows = []
+    for area, main in ((1, 1), (2, 2), (3, 1), (4, 2)):
+        rows += [(area, main)] * 50 + [(area, 3 - main)] * 5
+    inc = spark.createDataFrame([(i, a, c, date(2021, 1, 1)) for i, (a, c) in enumerate(rows)],
+                                "case_id bigint, area_id bigint, crime_id bigint, date_occured date")
+    areas = spark.createDataFrame([(1, "North"), (2, "South"), (3, "East"), (4, "West")], "area_id bigint, area string")
+    got = {r.Area: r.cluster for r in A.area_crime_mix_clusters(inc, areas, k=2).collect()}
+    assert got["North"] == got["East"] and got["South"] == got["West"] and got["North"] != got["South"]
+
+
+def test_forecast_of_a_flat_series_is_flat(spark):
+    from datetime import date
+    from blotter.plans.timeseries import monthly_count_forecast
+    # Made-up cases: area 1 has exactly 5 cases in every month of 2021-2023.
+    rows = [(m * 10 + k, 1, date(2021 + m // 12, m % 12 + 1, 1)) for m in range(36) for k in range(5)]
+    inc = spark.createDataFrame(rows, "case_id bigint, area_id bigint, date_occured date")
+    areas = spark.createDataFrame([(1, "North")], "area_id bigint, area string")
+    out = monthly_count_forecast(inc, areas).orderBy("horizon").collect()
+    assert [(r.Year, r.Month) for r in out] == [(2024, m) for m in range(1, 7)]
+    assert all(abs(r.forecast_cases - 5.0) < 1e-6 for r in out)
