@@ -116,16 +116,11 @@ def crime_type_yearly_change(incidents: DataFrame, crime_codes: DataFrame) -> Da
     )
 
 
-def area_day_spike_alerts(
-    incidents: DataFrame, min_cases: int = 10, factor: float = 3.0, lookback_days: int = 28
+def spike_alerts_from_daily(
+    daily: DataFrame, min_cases: int = 10, factor: float = 3.0, lookback_days: int = 28
 ) -> DataFrame:
-    """Area-days with at least ``min_cases`` and ``factor`` times the trailing daily mean.
-
-    The trailing mean covers the ``lookback_days`` days before, days without
-    rows counting 0, so a range window over the sparse daily counts suffices;
-    only days a full lookback after the area's first day are considered.
-    """
-    daily = daily_area_counts(incidents).withColumn("__d", day_number("day"))
+    """Spike rule over (area_id, day, cases) rows with one row per area and day with cases."""
+    daily = daily.withColumn("__d", day_number("day"))
     by_area = Window.partitionBy("area_id")
     trailing = Window.partitionBy("area_id").orderBy("__d").rangeBetween(-lookback_days, -1)
     scored = daily.select(
@@ -140,6 +135,18 @@ def area_day_spike_alerts(
     ).select("area_id", "day", "cases", "trailing_mean")
 
 
+def area_day_spike_alerts(
+    incidents: DataFrame, min_cases: int = 10, factor: float = 3.0, lookback_days: int = 28
+) -> DataFrame:
+    """Area-days with at least ``min_cases`` and ``factor`` times the trailing daily mean.
+
+    The trailing mean covers the ``lookback_days`` days before, days without
+    rows counting 0, so a range window over the sparse daily counts suffices;
+    only days a full lookback after the area's first day are considered.
+    """
+    return spike_alerts_from_daily(daily_area_counts(incidents), min_cases, factor, lookback_days)
+
+
 def monthly_count_forecast(
     incidents: DataFrame, areas: DataFrame, horizon: int = 6, fit_months: int = 36
 ) -> DataFrame:

@@ -5,7 +5,8 @@ result current and can be stopped and restarted at any point:
 
 * running counts per crime label (all labels, not only the current ten);
 * running monthly totals, late rows included in their month;
-* on-time counts per area and day, with late records routed to a side table.
+* on-time counts per area and day, with late records routed to a side table;
+* spike alerts per area and day, refreshed after every micro-batch.
 
 The two running totals use Spark's stateful streaming aggregation (the
 state store is part of the checkpoint) and publish the complete, bounded
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import month_of, year_of
 from blotter.operators.aggregates import join_lookup, top_k
+from blotter.plans.timeseries import spike_alerts_from_daily
 from blotter.schema import INCIDENTS
 from blotter.sinks.snapshots import SnapshotTable
 from blotter.streaming.common import BATCH, run_until_caught_up, write_batch_partition
@@ -117,3 +119,36 @@ def current_on_time_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/late").drop(BATCH)
+
+
+def stream_spike_alerts(
+    spark: SparkSession, folder: str, store: str, max_files_per_batch: int = 1, **rule
+) -> None:
+    """Keep the area-day spike alerts current as records are filed.
+
+    Each micro-batch adds its daily counts (its own partition, so a replay
+    replaces it); the alerts are then recomputed from all daily counts --
+    one row per area and day, a bounded table -- and published, so a record
+    filed late still raises or clears the alert of its day.
+    """
+    stream = incident_stream(spark, folder, max_files_per_batch)
+    alerts = SnapshotTable(spark, f"{store}/alerts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        daily = batch.where(F.col("area_id").isNotNull() & F.col("date_occured").isNotNull()).groupBy(
+            "area_id", "date_occured"
+        ).agg(F.count(F.lit(1)).alias("cases"))
+        write_batch_partition(daily, f"{store}/daily", batch_id)
+        totals = spark.read.parquet(f"{store}/daily").groupBy("area_id", F.col("date_occured").alias("day")).agg(
+            F.sum("cases").alias("cases")
+        )
+        alerts.publish({"data": spike_alerts_from_daily(totals, **rule).coalesce(1)})
+
+    run_until_caught_up(stream, handle, f"{store}/checkpoint")
+
+
+def current_spike_alerts(spark: SparkSession, store: str) -> DataFrame:
+    alerts = SnapshotTable(spark, f"{store}/alerts").read()
+    if alerts is None:
+        return spark.createDataFrame([], "area_id bigint, day date, cases bigint, trailing_mean double")
+    return alerts
