@@ -162,26 +162,56 @@ def status_events(incidents: DataFrame, case_updates: DataFrame) -> DataFrame:
     return versions.unionByName(updates).distinct()
 
 
-def history_from_events(events: DataFrame) -> DataFrame:
+CHUNK_MICROS = 86_400_000_000  # events are windowed per case and UTC day
+
+
+def history_from_events(events: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """Validity periods per case from its events.
 
     Events apply in (time, priority, code) order; each sets the status, VOID
     clears it. A period runs from the event that set a status to the next
     event that changed or cleared it; zero-length periods are dropped.
+
+    The ordered windows run per (case, day) rather than per case, so a case
+    with very many events is spread over many tasks. What crosses a day
+    boundary -- the status carried in from the previous active day, and the
+    next change after a day's last change -- comes from small per-(case,
+    day) tables with one row per active day.
     """
-    order = Window.partitionBy("case_id").orderBy("t", "prio", "code")
+    order = ["t", "prio", "code"]
     status = F.when(F.col("prio") == VOID_PRIORITY, F.lit(None).cast("string")).otherwise(F.col("code"))
-    steps = events.withColumn("status", status).withColumn("prev", F.lag("status").over(order))
-    changes = steps.where(~F.col("status").eqNullSafe(F.col("prev")))
-    periods = changes.withColumn("valid_to", F.lead("t").over(order)).where(
-        F.col("status").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("t")))
+    steps = events.withColumn("status", status).withColumn(
+        "chunk", F.floor(F.unix_micros("t") / F.lit(chunk_micros)).cast("long")
     )
-    return periods.select(
-        "case_id",
-        F.col("status").alias("case_status_id"),
-        F.col("t").alias("valid_from"),
-        "valid_to",
+    in_day = Window.partitionBy("case_id", "chunk").orderBy(*order)
+    steps = steps.withColumn("__prev", F.lag("status").over(in_day)).withColumn(
+        "__pos", F.row_number().over(in_day)
     )
+    by_day = Window.partitionBy("case_id").orderBy("chunk")
+    carried = (
+        steps.groupBy("case_id", "chunk")
+        .agg(F.max_by("status", F.struct(*order)).alias("__last"))
+        .withColumn("__carry", F.lag("__last").over(by_day))
+        .select("case_id", "chunk", "__carry")
+    )
+    prev = F.when(F.col("__pos") == 1, F.col("__carry")).otherwise(F.col("__prev"))
+    changes = (
+        steps.join(carried, ["case_id", "chunk"])
+        .where(~F.col("status").eqNullSafe(prev))
+        .withColumn("__next", F.lead("t").over(in_day))
+    )
+    next_day_change = (
+        changes.groupBy("case_id", "chunk")
+        .agg(F.min("t").alias("__first"))
+        .withColumn("__after", F.lead("__first").over(by_day))
+        .select("case_id", "chunk", "__after")
+    )
+    periods = changes.join(next_day_change, ["case_id", "chunk"]).withColumn(
+        "valid_to", F.coalesce(F.col("__next"), F.col("__after"))
+    )
+    return periods.where(
+        F.col("status").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("t")))
+    ).select("case_id", F.col("status").alias("case_status_id"), F.col("t").alias("valid_from"), "valid_to")
 
 
 def case_status_history(incidents: DataFrame, case_updates: DataFrame) -> DataFrame:

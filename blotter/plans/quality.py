@@ -197,11 +197,12 @@ def update_feed_audit(
     statuses = case_statuses.select(F.col("status_id").alias("__status"))
     code = F.col("case_status_id")
     status_kind = F.col("update_kind") == "STATUS"
-    same_time = Window.partitionBy("case_id", "updated_at")
+    # Distinct rows sharing (case_id, updated_at), counted with map-side combining.
+    same_time = distinct_rows.groupBy("case_id", "updated_at").agg(F.count(F.lit(1)).alias("__same_time"))
     rows = (
         distinct_rows.join(cases, "case_id", "left")
         .join(statuses, clean_code(code) == F.col("__status"), "left")
-        .withColumn("__same_time", F.count(F.lit(1)).over(same_time))
+        .join(same_time, ["case_id", "updated_at"])
     )
     flags = {
         "unknown_case": F.col("__first_report").isNull(),

@@ -88,3 +88,46 @@ def test_rewriting_one_month_replaces_only_that_partition(spark):
     after = {(r.Year, r.Month): r.rows for r in C.partition_row_counts(C.read_case_partitions(spark, path)).collect()}
     assert after[(2022, 3)] == 5
     assert {k: v for k, v in after.items() if k != (2022, 3)} == {k: v for k, v in before.items() if k != (2022, 3)}
+
+
+def test_history_does_not_depend_on_chunk_width(spark):
+    t = Tables(spark, data_dir("odd"))
+    events = C.status_events(t.incidents, t.case_updates)
+    base = sorted(map(tuple, C.history_from_events(events, chunk_micros=10 * 365 * 86_400_000_000).collect()),
+                  key=str)
+    for width in (1_000_000, 3_600_000_000, C.CHUNK_MICROS):
+        assert sorted(map(tuple, C.history_from_events(events, chunk_micros=width).collect()), key=str) == base
+
+
+def _sequential_history(events):
+    """Brute force: replay each case's events in order."""
+    out = []
+    for case in sorted({e[0] for e in events}):
+        evs = sorted((e for e in events if e[0] == case), key=lambda e: (e[1], e[2], e[3] or ""))
+        current, start = None, None
+        for _, t, prio, code in evs:
+            new = None if prio == C.VOID_PRIORITY else code
+            if new != current:
+                if current is not None and t > start:
+                    out.append((case, current, start, t))
+                current, start = new, t
+        if current is not None:
+            out.append((case, current, start, None))
+    return sorted(out, key=str)
+
+
+def test_history_matches_sequential_replay(spark):
+    from datetime import datetime, timedelta
+    base = datetime(2021, 1, 1, 23, 0)
+    h = timedelta(hours=1)
+    # Made-up events: changes within a day, across midnight, repeats, voids and equal times.
+    events = [
+        (1, base, 0, "IO"), (1, base + h, 1, "IO"), (1, base + 2 * h, 1, "AR"), (1, base + 2 * h, 2, None),
+        (1, base + 30 * h, 1, "IO"), (1, base + 30 * h, 1, "JR"), (1, base + 50 * h, 0, "IO"),
+        (2, base, 2, None), (2, base + h, 1, "AX"), (2, base + 26 * h, 1, "AX"), (2, base + 72 * h, 1, "UK"),
+        (3, base, 0, "IO"), (3, base, 1, "AR"), (3, base, 1, "IO"),
+    ]
+    df = spark.createDataFrame(events, "case_id bigint, t timestamp, prio int, code string")
+    for width in (3_600_000_000, C.CHUNK_MICROS):
+        got = sorted(map(tuple, C.history_from_events(df, chunk_micros=width).collect()), key=str)
+        assert got == _sequential_history(events)
