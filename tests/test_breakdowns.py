@@ -24,6 +24,8 @@ QUERIES = {
     "premises_never_used": B.run_premises_never_used,
     "normalized_premise_counts": B.run_normalized_premise_counts,
     "victim_sex_by_crime_matrix": B.run_victim_sex_by_crime_matrix,
+    "area_year_matrix": B.run_area_year_matrix,
+    "mean_age_area_year_matrix": B.run_mean_age_area_year_matrix,
 }
 
 

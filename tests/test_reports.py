@@ -19,6 +19,7 @@ QUERIES = {
     "crimes_per_area": R.run_crimes_per_area,
     "area_premise_rollup": R.run_area_premise_rollup,
     "preview_area_report": R.run_preview_area_report,
+    "month_year_matrix": R.run_month_year_matrix,
 }
 
 
