@@ -293,6 +293,33 @@ def status_dwell_times(history: DataFrame) -> DataFrame:
     )
 
 
+def reopened_cases(latest: DataFrame, history: DataFrame) -> DataFrame:
+    """Per area: cases with a status history, cases reopened, and reopenings.
+
+    A reopening is an open-investigation period that is not the case's
+    first period, i.e. the case went back under investigation after another
+    status or after being voided.
+    """
+    is_open = F.col("case_status_id") == OPEN_CODE
+    per_case = history.groupBy("case_id").agg(
+        F.count(F.when(is_open, 1)).alias("__open"),
+        F.min_by("case_status_id", "valid_from").alias("__first"),
+    ).select(
+        "case_id",
+        (F.col("__open") - F.when(F.col("__first") == OPEN_CODE, 1).otherwise(0)).alias("__reopen"),
+    )
+    areas = latest.select("case_id", "area_id")
+    return (
+        per_case.join(areas, "case_id")
+        .groupBy("area_id")
+        .agg(
+            F.count(F.lit(1)).alias("cases"),
+            F.count(F.when(F.col("__reopen") > 0, 1)).alias("reopened_cases"),
+            F.sum("__reopen").cast("long").alias("reopenings"),
+        )
+    )
+
+
 def days_to_arrest(latest: DataFrame, history: DataFrame, crime_codes: DataFrame) -> DataFrame:
     """Per crime label: cases, cases ever arrested, lower median days to the first arrest."""
     arrests = (
@@ -463,6 +490,12 @@ def run_status_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_dwell_times(case_status_history(t.incidents, t.case_updates))
 
 
+def run_reopened_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    history = case_status_history(t.incidents, t.case_updates)
+    return reopened_cases(latest_case_versions(t.incidents), history)
+
+
 def run_days_to_arrest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     history = case_status_history(t.incidents, t.case_updates)

@@ -22,6 +22,7 @@ QUERIES = {
     "partitioned_case_store": C.run_partitioned_case_store,
     "incremental_month_counts": C.run_incremental_month_counts,
     "status_dwell_times": C.run_status_dwell_times,
+    "reopened_cases": C.run_reopened_cases,
 }
 
 
