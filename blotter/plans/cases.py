@@ -258,14 +258,21 @@ class HistoryStore:
 
 
 def status_transition_counts(history: DataFrame) -> DataFrame:
-    """How often a status period is directly followed by another (no void between)."""
-    order = Window.partitionBy("case_id").orderBy("valid_from")
-    nxt = history.withColumn("next_from", F.lead("valid_from").over(order)).withColumn(
-        "next_status", F.lead("case_status_id").over(order)
+    """How often a status period is directly followed by another (no void between).
+
+    Periods of a case never overlap, so the direct successor of a period is
+    the one starting exactly when it ends: an equi-join on (case, time), with
+    no per-case ordering needed.
+    """
+    ends = history.where(F.col("valid_to").isNotNull()).select(
+        "case_id", F.col("valid_to").alias("__at"), F.col("case_status_id").alias("from_status")
+    )
+    starts = history.select(
+        "case_id", F.col("valid_from").alias("__at"), F.col("case_status_id").alias("to_status")
     )
     return (
-        nxt.where(F.col("valid_to") == F.col("next_from"))
-        .groupBy(F.col("case_status_id").alias("from_status"), F.col("next_status").alias("to_status"))
+        ends.join(starts, ["case_id", "__at"])
+        .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
 
