@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.plans import quality as Q
 from blotter.plans import sql_statement
