@@ -107,3 +107,27 @@ def test_export_folder_numbers_lines_across_blocks(spark, tmp_root):
     assert sorted(got) == sorted(expected)
     parsed = parse_intake_files(read_export_folder(spark, folder))
     assert parsed.count() == 20003
+
+
+def test_export_encoding_rules(spark, tmp_root):
+    out = os.path.join(tmp_root, "encoding")
+    df = spark.createDataFrame(
+        [(1, None), (2, ""), (3, "a, b"), (4, 'q"x'), (5, "pad ")], "k int, v string"
+    ).orderBy("k")
+    export_named_reports({"r": df}, out, {"r": "E.csv"})
+    lines = open(os.path.join(out, "E.csv")).read().splitlines()
+    assert lines == ["k,v", "1,", '2,""', '3,"a, b"', '4,"q\\"x"', "5,pad"]
+
+
+def test_empty_report_exports_header_only(spark, tmp_root):
+    out = os.path.join(tmp_root, "empty")
+    export_named_reports({"r": spark.createDataFrame([], "k int, v string")}, out, {"r": "Empty.csv"})
+    assert open(os.path.join(out, "Empty.csv")).read().splitlines() == ["k,v"]
+
+
+def test_preview_is_the_head_of_the_ordered_report(spark):
+    from blotter.plans import reports as R
+    tables = data_dir("sf0.01")
+    head = [tuple(r) for r in R.run_preview_area_report(spark, tables).collect()]
+    full = [tuple(r) for r in R.run_crimes_per_area_premise(spark, tables).collect()]
+    assert len(head) == 20 and head == full[:20]
