@@ -1,0 +1 @@
+"""Column expressions: calendar helpers, lenient export-field parsing, label normalization."""

@@ -1,0 +1 @@
+"""Reusable DataFrame shapes: lookup labelling, ranking, cube, pivot, percentiles, checkpoints."""

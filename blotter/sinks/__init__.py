@@ -1,0 +1 @@
+"""Outputs: named CSV exports, bucketed keyed tables with upserts, versioned snapshots."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing folders, with checkpoints and idempotent batch writes."""
