@@ -226,9 +226,11 @@ class HistoryStore:
     rebuilds the history of the touched buckets only.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.events = KeyedTable(spark, f"{path}/events", "case_id", buckets)
-        self.history = KeyedTable(spark, f"{path}/history", "case_id", buckets)
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS, event_writers_per_bucket: int = 1
+    ):
+        self.events = KeyedTable(spark, f"{path}/events", "case_id", buckets, event_writers_per_bucket)
+        self.history = KeyedTable(spark, f"{path}/history", "case_id", buckets, event_writers_per_bucket)
 
     def _add(self, new_events: DataFrame) -> None:
         new_events = new_events.persist()

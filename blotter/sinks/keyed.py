@@ -24,11 +24,19 @@ DEFAULT_BUCKETS = 16
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        buckets: int = DEFAULT_BUCKETS,
+        writers_per_bucket: int = 1,
+    ):
         self.spark = spark
         self.path = path
         self.key = key
         self.buckets = buckets
+        self.writers_per_bucket = writers_per_bucket
 
     def _marker(self) -> str:
         return f"{self.path}/_COMMITTED"
@@ -49,10 +57,17 @@ class KeyedTable:
         return self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
 
     def _write(self, rows: DataFrame) -> None:
-        (
+        if self.writers_per_bucket > 1:
+            # Several writers per bucket, split by a hash of the whole row, for
+            # tables where one key can hold a large share of the rows.
+            salt = F.pmod(F.xxhash64(*[c for c in rows.columns if c != BUCKET]), F.lit(self.writers_per_bucket))
+            rows = rows.repartition(self.buckets * self.writers_per_bucket, F.col(BUCKET), salt)
+        else:
             # One writer per bucket: a bucket is the unit of rewrite, so choose
             # ``buckets`` to keep each one a few hundred megabytes.
-            rows.repartition(self.buckets, BUCKET)
+            rows = rows.repartition(self.buckets, BUCKET)
+        (
+            rows
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)

@@ -52,7 +52,7 @@ def test_reapplying_updates_changes_nothing(spark):
 
 def test_history_store_is_idempotent_and_periods_do_not_overlap(spark):
     t = Tables(spark, data_dir("odd"))
-    store = C.HistoryStore(spark, fresh_dir(spark, "test_history"))
+    store = C.HistoryStore(spark, fresh_dir(spark, "test_history"), buckets=8, event_writers_per_bucket=3)
     store.load_versions(t.incidents)
     store.apply_updates(t.incidents, t.case_updates)
     first = rows_of_spark(store.read())
