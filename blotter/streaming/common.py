@@ -36,18 +36,23 @@ def run_until_caught_up(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Process everything available now, in micro-batches, then stop.
+    """Process the landing folder in micro-batches.
 
-    Scheduled runs (or a ``processingTime`` trigger in a long-running job)
-    use the same checkpoint, so each run starts after the last committed batch.
+    By default everything available now is processed and the query stops
+    (for scheduled runs). With ``every`` (say "1 minute") the query keeps
+    running with that processing-time trigger and is returned to the caller.
+    Either way the checkpoint makes each run start after the last committed
+    batch.
     """
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
