@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from blotter.plans.cases import VOID_PRIORITY, clean_updates
@@ -36,8 +37,13 @@ def _keep_latest(rows: DataFrame) -> DataFrame:
 
 
 def stream_status_upserts(
-    spark: SparkSession, folder: str, store: str, buckets: int = DEFAULT_BUCKETS, max_files_per_batch: int = 1
-) -> None:
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    buckets: int = DEFAULT_BUCKETS,
+    max_files_per_batch: int = 1,
+    every: str | None = None,
+) -> StreamingQuery:
     """Apply status changes from the landing folder to the keyed status table."""
     table = KeyedTable(spark, f"{store}/status", "case_id", buckets)
 
@@ -45,7 +51,8 @@ def stream_status_upserts(
         best = clean_updates(batch).groupBy("case_id").agg(F.max(F.struct("t", "prio", "code")).alias("upd"))
         table.merge(best, _keep_latest)
 
-    run_until_caught_up(update_stream(spark, folder, max_files_per_batch), handle, f"{store}/checkpoint")
+    stream = update_stream(spark, folder, max_files_per_batch)
+    return run_until_caught_up(stream, handle, f"{store}/checkpoint", every=every)
 
 
 def current_statuses(spark: SparkSession, store: str) -> DataFrame:
@@ -60,7 +67,13 @@ def current_statuses(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def stream_export_files(spark: SparkSession, folder: str, store: str, max_files_per_batch: int = 1) -> None:
+def stream_export_files(
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    max_files_per_batch: int = 1,
+    every: str | None = None,
+) -> StreamingQuery:
     """Parse export files as they land and append their typed rows to the case table."""
     stream = (
         spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
@@ -74,7 +87,7 @@ def stream_export_files(spark: SparkSession, folder: str, store: str, max_files_
         write_batch_partition(parse_intake_files(number_lines(batch)), f"{store}/cases", batch_id)
         batch.unpersist()
 
-    run_until_caught_up(stream, handle, f"{store}/checkpoint")
+    return run_until_caught_up(stream, handle, f"{store}/checkpoint", every=every)
 
 
 def ingested_cases(spark: SparkSession, store: str) -> DataFrame:

@@ -18,6 +18,7 @@ its own partition of counts and of late rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import month_of, year_of
@@ -47,15 +48,21 @@ def _publish_state(spark: SparkSession, path: str):
 
 
 def stream_crime_label_counts(
-    spark: SparkSession, folder: str, crime_codes: DataFrame, store: str, max_files_per_batch: int = 1
-) -> None:
+    spark: SparkSession,
+    folder: str,
+    crime_codes: DataFrame,
+    store: str,
+    max_files_per_batch: int = 1,
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep the running rows per crime label up to date from the landing folder."""
     labelled = join_lookup(
         incident_stream(spark, folder, max_files_per_batch).select("crime_id"),
         crime_codes, "crime_id", "crime_id", "crime_desc",
     )
     counts = labelled.groupBy("crime_desc").agg(F.count(F.lit(1)).alias("rows"))
-    run_until_caught_up(counts, _publish_state(spark, f"{store}/totals"), f"{store}/checkpoint", "complete")
+    publish = _publish_state(spark, f"{store}/totals")
+    return run_until_caught_up(counts, publish, f"{store}/checkpoint", "complete", every=every)
 
 
 def current_top_crime_types(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
@@ -71,13 +78,20 @@ def current_top_crime_types(spark: SparkSession, store: str, k: int = 10) -> Dat
     return top_k(ranked, k, [F.desc("NumberOfCrimes"), F.asc_nulls_first("Top10Crimes")])
 
 
-def stream_monthly_counts(spark: SparkSession, folder: str, store: str, max_files_per_batch: int = 1) -> None:
+def stream_monthly_counts(
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    max_files_per_batch: int = 1,
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep running case totals per (Year, Month) of occurrence up to date."""
     stream = incident_stream(spark, folder, max_files_per_batch)
     totals = stream.groupBy(
         year_of("date_occured").alias("Year"), month_of("date_occured").alias("Month")
     ).agg(F.count(month_of("date_occured")).alias("CrimesPerMonth"))
-    run_until_caught_up(totals, _publish_state(spark, f"{store}/totals"), f"{store}/checkpoint", "complete")
+    publish = _publish_state(spark, f"{store}/totals")
+    return run_until_caught_up(totals, publish, f"{store}/checkpoint", "complete", every=every)
 
 
 def current_monthly_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -95,8 +109,13 @@ def is_late(allowed_days: int) -> F.Column:
 
 
 def stream_late_row_split(
-    spark: SparkSession, folder: str, store: str, allowed_days: int = 30, max_files_per_batch: int = 1
-) -> None:
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    allowed_days: int = 30,
+    max_files_per_batch: int = 1,
+    every: str | None = None,
+) -> StreamingQuery:
     """Count on-time records per area and day; write late records to a side table."""
     stream = incident_stream(spark, folder, max_files_per_batch)
 
@@ -109,7 +128,7 @@ def stream_late_row_split(
         write_batch_partition(counts, f"{store}/counts", batch_id)
         batch.unpersist()
 
-    run_until_caught_up(stream, handle, f"{store}/checkpoint")
+    return run_until_caught_up(stream, handle, f"{store}/checkpoint", every=every)
 
 
 def current_on_time_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -122,8 +141,13 @@ def late_rows(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stream_spike_alerts(
-    spark: SparkSession, folder: str, store: str, max_files_per_batch: int = 1, **rule
-) -> None:
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    max_files_per_batch: int = 1,
+    every: str | None = None,
+    **rule,
+) -> StreamingQuery:
     """Keep the area-day spike alerts current as records are filed.
 
     Each micro-batch adds its daily counts (its own partition, so a replay
@@ -144,7 +168,7 @@ def stream_spike_alerts(
         )
         alerts.publish({"data": spike_alerts_from_daily(totals, **rule).coalesce(1)})
 
-    run_until_caught_up(stream, handle, f"{store}/checkpoint")
+    return run_until_caught_up(stream, handle, f"{store}/checkpoint", every=every)
 
 
 def current_spike_alerts(spark: SparkSession, store: str) -> DataFrame:
