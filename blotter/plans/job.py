@@ -2,7 +2,7 @@
 
 ``run_incident_report_job`` is the whole job: load the raw case export files
 and the six lookups with declared schemas, expose them to SQL under the
-original view names, compute the five count reports, publish them as views
+established view names, compute the five count reports, publish them as views
 and as five named CSV exports, and return one row per report. It can be run
 from the command line with ``python -m blotter.plans.job``; any failure ends
 the process with a non-zero status.
@@ -34,7 +34,7 @@ def load_lookups(spark: SparkSession, lookup_dir: str, fmt: str = "parquet") ->
     """The six lookups with declared schemas; fails if any is missing.
 
     ``fmt="parquet"`` reads stored tables (``<name>.parquet``); ``fmt="csv"``
-    reads the pipe-delimited files of the original layout.
+    reads the pipe-delimited files of the classic file layout.
     """
     fs = FileSystem(spark, lookup_dir)
     out = {}
