@@ -87,10 +87,17 @@ def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
 def run_incident_report_job(
     spark: SparkSession, intake_dir: str, lookup_dir: str, out_dir: str, lookup_format: str = "parquet"
 ) -> DataFrame:
-    """The whole job from raw export files and lookups to five named exports."""
+    """The whole job from raw export files and lookups to five named exports.
+
+    The export files are read and parsed once into a parquet table under the
+    session's checkpoint folder; the five reports then read only the columns
+    they need from it instead of re-parsing the text each time.
+    """
     lines = read_export_folder(spark, intake_dir)
     lookups = load_lookups(spark, lookup_dir, lookup_format)
-    fact = parse_intake_files(lines).drop("file_name", "line_no")
+    cases_path = fresh_dir(spark, "report_job_cases")
+    parse_intake_files(lines).drop("file_name", "line_no").write.parquet(cases_path)
+    fact = spark.read.parquet(cases_path)
     return publish_reports(spark, {"incidents": fact, **lookups}, out_dir)
 
 
