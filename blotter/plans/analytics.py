@@ -134,9 +134,10 @@ def arrest_outcome_model(cases: DataFrame, case_statuses: DataFrame, holdout_mod
     age, fed to a logistic regression.
     """
     known = case_statuses.select(F.col("status_id").alias("case_status_id"))
-    labelled = cases.join(known, "case_status_id", "left_semi").withColumn(
+    # The labelled cases feed every encoding and the features: materialize once.
+    labelled = checkpointed(cases.join(known, "case_status_id", "left_semi").withColumn(
         "label", F.col("case_status_id").isin(*ARREST_CODES).cast("int")
-    )
+    ))
     holdout = F.pmod(F.col("case_id"), F.lit(holdout_mod)) == 0
     train = labelled.where(~holdout)
     prior = train.agg(F.avg("label")).first()[0] or 0.0
