@@ -139,8 +139,9 @@ class CaseStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.table = KeyedTable(spark, path, "case_id", buckets)
 
-    def load_versions(self, incidents: DataFrame) -> None:
-        self.table.merge(case_state_rows(incidents, None), reduce_case_state)
+    def load_versions(self, incidents: DataFrame, case_updates: DataFrame | None = None) -> None:
+        """Merge filed versions (and optionally a first batch of updates) into the store."""
+        self.table.merge(case_state_rows(incidents, case_updates), reduce_case_state)
 
     def apply_updates(self, batch: DataFrame) -> None:
         self.table.merge(case_state_rows(None, batch), reduce_case_state)
@@ -242,11 +243,13 @@ class HistoryStore:
         log = self.events.spark.read.parquet(self.events.path).where(F.col(BUCKET).isin(touched))
         self.history.replace_buckets(history_from_events(log.drop(BUCKET)))
 
-    def load_versions(self, incidents: DataFrame) -> None:
-        empty_feed = incidents.sparkSession.createDataFrame(
-            [], "case_id bigint, updated_at timestamp, received_at timestamp, update_kind string, "
-                "case_status_id string")
-        self._add(status_events(incidents, empty_feed))
+    def load_versions(self, incidents: DataFrame, case_updates: DataFrame | None = None) -> None:
+        """Add filed versions (and optionally a first batch of updates) to the history."""
+        if case_updates is None:
+            case_updates = incidents.sparkSession.createDataFrame(
+                [], "case_id bigint, updated_at timestamp, received_at timestamp, update_kind string, "
+                    "case_status_id string")
+        self._add(status_events(incidents, case_updates))
 
     def apply_updates(self, incidents: DataFrame, batch: DataFrame) -> None:
         known = incidents.select("case_id").distinct()
@@ -467,9 +470,9 @@ def run_latest_case_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _maintained_cases(spark: SparkSession, t: Tables) -> DataFrame:
     store = CaseStore(spark, fresh_dir(spark, "case_store"))
-    store.load_versions(t.incidents)
-    for batch in _feed_batches(t.case_updates):
-        store.apply_updates(batch)
+    first, second = _feed_batches(t.case_updates)
+    store.load_versions(t.incidents, first)
+    store.apply_updates(second)
     return store.current()
 
 
@@ -479,9 +482,9 @@ def run_apply_case_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _maintained_history(spark: SparkSession, t: Tables) -> DataFrame:
     store = HistoryStore(spark, fresh_dir(spark, "status_history"))
-    store.load_versions(t.incidents)
-    for batch in _feed_batches(t.case_updates):
-        store.apply_updates(t.incidents, batch)
+    first, second = _feed_batches(t.case_updates)
+    store.load_versions(t.incidents, first)
+    store.apply_updates(t.incidents, second)
     return store.read()
 
 
