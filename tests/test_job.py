@@ -131,3 +131,18 @@ def test_preview_is_the_head_of_the_ordered_report(spark):
     head = [tuple(r) for r in R.run_preview_area_report(spark, tables).collect()]
     full = [tuple(r) for r in R.run_crimes_per_area_premise(spark, tables).collect()]
     assert len(head) == 20 and head == full[:20]
+
+
+def test_lookups_load_from_pipe_delimited_files(spark, tmp_root):
+    from blotter.sources.delimited import STAR_FILES
+    from blotter.sources.tables import read_table
+    folder = os.path.join(tmp_root, "star_csv")
+    tables = data_dir("sf0.001")
+    for name in ("areas", "premises", "crime_codes", "weapons", "descents", "case_statuses"):
+        (read_table(spark, tables, name).write.option("sep", "|").option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(folder, STAR_FILES[name][0])))
+    from_csv = J.load_lookups(spark, folder, fmt="csv")
+    from_parquet = J.load_lookups(spark, tables)
+    for name, df in from_csv.items():
+        assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, from_parquet[name].collect()), key=str)
