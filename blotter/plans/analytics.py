@@ -82,12 +82,17 @@ def area_crime_mix_similarity(incidents: DataFrame, areas: DataFrame) -> DataFra
     # Every pair of area labels, also those sharing no crime code. Area labels
     # come from a fixed-size lookup, so the pair list is small.
     labels = norms.agg(F.array_sort(F.collect_list("Area")).alias("L"))
-    pairs = labels.select(F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size("L") - 1),
-        lambda i: F.transform(
-            F.slice("L", i + 2, F.size("L")), lambda other: F.struct(F.col("L")[i].alias("Area_a"), other.alias("Area_b"))
-        ),
-    ))).alias("p")).select("p.Area_a", "p.Area_b")
+
+    def pairs_from(i):
+        # The i-th label paired with every label after it in sorted order.
+        return F.transform(
+            F.slice("L", i + 2, F.size("L")),
+            lambda other: F.struct(F.col("L")[i].alias("Area_a"), other.alias("Area_b")),
+        )
+
+    pairs = labels.select(
+        F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.size("L") - 1), pairs_from))).alias("p")
+    ).select("p.Area_a", "p.Area_b")
     na = norms.select(F.col("Area").alias("Area_a"), F.col("norm").alias("norm_a"))
     nb = norms.select(F.col("Area").alias("Area_b"), F.col("norm").alias("norm_b"))
     return (
