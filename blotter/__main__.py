@@ -3,6 +3,7 @@
     python -m blotter list
     python -m blotter run top_crime_types --tables /data/incidents
     python -m blotter run crime_series_linking --tables /data/incidents --out /results/series
+    python -m blotter explain crimes_per_area_premise --tables /data/incidents
 
 Every ``run_<name>(spark, tables_dir)`` function of the query modules is a
 query named ``<name>``. Without ``--out`` the first rows are shown; with it
@@ -51,6 +52,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", help="write the result here as parquet instead of showing it")
     run.add_argument("--rows", type=int, default=20)
+    explain = sub.add_parser("explain", help="print the formatted physical plan of one query")
+    explain.add_argument("name")
+    explain.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     args = parser.parse_args(argv)
     queries = available()
     if args.command == "list":
@@ -60,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown query {args.name!r}; see 'python -m blotter list'")
     spark = SparkSession.builder.appName(f"blotter-{args.name}").getOrCreate()
     result = queries[args.name](spark, args.tables)
-    if args.out:
+    if args.command == "explain":
+        result.explain(mode="formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
