@@ -18,6 +18,9 @@ BYTE_ORDER_MARK = "﻿"
 
 # Plain optionally signed decimal digits, nothing else.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A four-digit year, optionally with a 1-2 digit month, optionally with a 1-2
+# digit day followed by an optional time.
+_DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -48,9 +51,12 @@ def parse_loose_date(field: Column) -> Column:
 
     'yyyy-mm' means the first of the month and 'yyyy' January 1st; impossible
     dates and other forms ('03/09/2021', '2021-02-30', 'N/A') become null.
-    This is Spark's own lenient string-to-date conversion.
+    Spark's own lenient string-to-date conversion does the work; the shape
+    check in front of it keeps out forms it would also take (signed or
+    five-digit years).
     """
-    return field.try_cast(T.DateType())
+    trimmed = F.trim(field)
+    return F.when(trimmed.rlike(_DATE_TEXT), trimmed.try_cast(T.DateType()))
 
 
 def parse_field(field: Column, data_type: T.DataType) -> Column:

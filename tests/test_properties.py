@@ -49,3 +49,33 @@ def test_integer_fields_follow_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_int32(F.col("s"))).collect()]
     assert got == [_rule(t) for t in texts]
+
+
+DATE_SHAPE = re.compile(r"([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?")
+
+
+def _date_rule(text):
+    from datetime import date
+    if text is None:
+        return None
+    m = DATE_SHAPE.fullmatch(text.strip(" "))
+    if not m:
+        return None
+    year, month, day = int(m.group(1)), int(m.group(2) or 1), int(m.group(3) or 1)
+    try:
+        return date(year, month, day) if year >= 1 else None
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(st.lists(st.one_of(
+    st.dates().map(lambda d: f"{d.year:04d}-{d.month}-{d.day}"),
+    st.from_regex(r" ?[0-9]{3,5}(-[0-9]{1,3}){0,2}( [0-9:]{0,5}|T|x)? ?", fullmatch=True),
+    st.none(),
+), min_size=1, max_size=40))
+def test_date_fields_follow_the_rule(spark, texts):
+    from blotter.functions.parsing import parse_loose_date
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_loose_date(F.col("s"))).collect()]
+    assert got == [_date_rule(t) for t in texts]
