@@ -58,8 +58,9 @@ def test_quartiles_within_rank_tolerance(spark, folder):
             assert positions and min(abs(pos - target) for pos in positions) <= tol
 
 
-def test_heavy_hitters(spark):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_hitters(spark, folder):
+    tables = data_dir(folder)
     got = {r.crime_id: r.est_cases for r in E.run_approx_top_crime_types(spark, tables).collect()}
     _, exact = rows_of_sql(duck(tables), "SELECT crime_id, count(*) FROM incidents WHERE crime_id IS NOT NULL GROUP BY 1")
     total = sum(n for _, n in exact)
