@@ -132,3 +132,17 @@ def test_history_matches_sequential_replay(spark):
     for width in (3_600_000_000, C.CHUNK_MICROS):
         got = sorted(map(tuple, C.history_from_events(df, chunk_micros=width).collect()), key=str)
         assert got == _sequential_history(events)
+
+
+def test_salted_writers_split_buckets_without_changing_rows(spark):
+    import glob
+    from blotter.sinks.keyed import KeyedTable
+    t = Tables(spark, data_dir("odd"))
+    events = C.status_events(t.incidents, t.case_updates)
+    one = KeyedTable(spark, fresh_dir(spark, "t_one_writer"), "case_id", buckets=4)
+    many = KeyedTable(spark, fresh_dir(spark, "t_many_writers"), "case_id", buckets=4, writers_per_bucket=3)
+    one.replace_buckets(events)
+    many.replace_buckets(events)
+    assert sorted(map(tuple, one.read().collect()), key=str) == sorted(map(tuple, many.read().collect()), key=str)
+    files = glob.glob(f"{many.path.removeprefix('file:')}/bucket=0/part-*.parquet")
+    assert len(files) > 1
