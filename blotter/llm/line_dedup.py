@@ -11,6 +11,8 @@ share costs one row after the first aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,35 +30,53 @@ BANDS, ROWS = 8, 3
 _SEEDS = [(i * 0x9E3779B97F4A7C15) % (1 << 63) for i in range(1, BANDS * ROWS // 2 + 1)]
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _shingles(line: Column) -> Column:
     """Distinct hashes of the 12-character shingles that start at the words of a line.
 
     Lines of very long words, as in scripts without spaces, take the shingles
     at every character instead.
     """
-    words = F.split(line, " ")
-    at_words = F.transform(
-        words, lambda _, i: F.xxhash64(F.substring(F.concat_ws(" ", F.slice(words, i + 1, SHINGLE)), 1, SHINGLE))
+    at_words = _bound(
+        F.split(line, " "),
+        lambda words: F.transform(
+            words, lambda _, i: F.xxhash64(F.substring(F.concat_ws(" ", F.slice(words, i + 1, SHINGLE)), 1, SHINGLE))
+        ),
     )
-    wide = F.encode(line, "UTF-32")  # four bytes per character, so any character is found at once
     last = F.greatest(F.lit(0), F.length(line) - SHINGLE)
-    everywhere = F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(wide, i * 4 + 1, F.lit(SHINGLE * 4)))
+    # Four bytes per character, so that any character is found at once.
+    everywhere = _bound(
+        F.encode(line, "UTF-32"),
+        lambda wide: F.transform(
+            F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(wide, i * 4 + 1, F.lit(SHINGLE * 4)))
+        ),
     )
-    return F.array_distinct(F.when(F.length(line) > 16 * F.size(words), everywhere).otherwise(at_words))
+    long_words = F.length(line) > 16 * F.size(F.split(line, " "))
+    return F.array_distinct(F.when(long_words, everywhere).otherwise(at_words))
 
 
-def _bands(shingles: Column) -> list[Column]:
-    minima = []
-    for seed in _SEEDS:
-        mixed = F.transform(shingles, _xor(seed))
-        minima += [F.array_min(mixed), F.array_max(mixed)]
-    # Neighbouring minima come from one seed; a band takes them from different ones.
-    return [F.xxhash64(F.lit(b), *minima[b::BANDS]) for b in range(BANDS)]
+def _bands(shingles: Column) -> Column:
+    """One struct in an array: the band keys ``band0`` to ``band7`` of a line."""
+
+    def minima(hashes: Column) -> Column:
+        seeds = F.array(*[F.lit(s) for s in _SEEDS])
+        ends = F.transform(
+            seeds,
+            lambda seed: _bound(
+                F.transform(hashes, lambda x: x.bitwiseXOR(seed)), lambda m: F.array(F.array_min(m), F.array_max(m))
+            ),
+        )
+        return F.flatten(ends)
 
+    # Neighbouring minima come from one seed; a band takes them from different ones.
+    def keys(m: Column) -> Column:
+        return F.struct(*[F.xxhash64(F.lit(b), *[m[b + r * BANDS] for r in range(ROWS)]).alias(f"band{b}") for b in range(BANDS)])
 
-def _xor(seed: int):
-    return lambda x: x.bitwiseXOR(F.lit(seed))
+    return F.transform(F.transform(F.array(shingles), minima), keys)
 
 
 def _confirmed(pairs: DataFrame, places: DataFrame, docs: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
@@ -92,8 +112,7 @@ def repeated_lines(
     lines = lines.select("key", "at", F.lower("content").alias("content"))
     lines = lines.withColumn("line", F.xxhash64("content"))
 
-    signed = lines.withColumn("shingles", _shingles(F.col("content")))
-    signed = signed.select("line", "key", "at", *[b.alias(f"band{i}") for i, b in enumerate(_bands(F.col("shingles")))])
+    signed = lines.select("line", "key", "at", F.inline(_bands(_shingles(F.col("content")))))
     places = signed.groupBy("line").agg(
         F.min(F.struct("key", "at")).alias("place"),
         F.count("*").alias("n"),
