@@ -38,7 +38,7 @@ RULES = {
     "few_words": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "symbol_heavy": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines",
     "shouting": "2 * n_capitals > n_letters",
     "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
 }
