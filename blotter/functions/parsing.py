@@ -17,15 +17,15 @@ FIELD_SEPARATOR = "|"
 BYTE_ORDER_MARK = "﻿"
 
 # Plain optionally signed decimal digits, nothing else.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A four-digit year, optionally with a 1-2 digit month, optionally with a 1-2
 # digit day followed by an optional time.
-_DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
+_DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\z"
 
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return; it is line-ending residue, not data."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_byte_order_mark(line: Column) -> Column:

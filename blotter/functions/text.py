@@ -36,6 +36,6 @@ def normalized_label(col: Column | str) -> Column:
 
 
 def has_padding(col: Column | str) -> Column:
-    """True when the text starts or ends with white space."""
+    """True when the text starts or ends with white space, also of other scripts."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(r"^\s|\s$")
+    return c.rlike(r"(?U)^\s|\s\z")

@@ -72,12 +72,12 @@ def area_crime_vectors(incidents: DataFrame, areas: DataFrame) -> DataFrame:
 def area_crime_mix_similarity(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     """Cosine similarity of the crime-code count vectors of every pair of area labels."""
     vec = area_crime_vectors(incidents, areas)
-    norms = vec.groupBy("Area").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
+    norms = vec.groupBy("Area").agg(F.sqrt(F.sum(F.col("n").cast("double") * F.col("n"))).alias("norm"))
     a = vec.select(F.col("Area").alias("Area_a"), "crime_id", F.col("n").alias("na"))
     b = vec.select(F.col("Area").alias("Area_b"), "crime_id", F.col("n").alias("nb"))
     dots = (
         a.join(b, "crime_id").where(F.col("Area_a") < F.col("Area_b"))
-        .groupBy("Area_a", "Area_b").agg(F.sum(F.col("na") * F.col("nb")).alias("dot"))
+        .groupBy("Area_a", "Area_b").agg(F.sum(F.col("na").cast("double") * F.col("nb")).alias("dot"))
     )
     # Every pair of area labels, also those sharing no crime code. Area labels
     # come from a fixed-size lookup, so the pair list is small.

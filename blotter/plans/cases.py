@@ -39,7 +39,7 @@ CASE_COLUMNS = INCIDENTS.fieldNames()
 _PAYLOAD = [c for c in CASE_COLUMNS if c not in ("case_id", "reported_at")]
 
 # Event priority at equal times: a filed version, then STATUS updates, then VOID.
-VERSION_PRIORITY, STATUS_PRIORITY, VOID_PRIORITY = 0, 1, 2
+FILED_PRIORITY, VERSION_PRIORITY, STATUS_PRIORITY, VOID_PRIORITY = -1, 0, 1, 2
 
 
 def _version_struct() -> Column:
@@ -224,7 +224,9 @@ class HistoryStore:
 
     The distinct event log and the history are both bucketed by case_id. A
     batch adds its events (a distinct, so re-applying changes nothing) and
-    rebuilds the history of the touched buckets only.
+    rebuilds the history of the touched buckets only. The log also keeps
+    filings without a status and updates of cases not filed yet, so an update
+    may arrive before its case.
     """
 
     def __init__(
@@ -241,7 +243,12 @@ class HistoryStore:
         finally:
             new_events.unpersist()
         log = self.events.spark.read.parquet(self.events.path).where(F.col(BUCKET).isin(touched))
-        self.history.replace_buckets(history_from_events(log.drop(BUCKET)))
+        filed = log.where(F.col("prio") <= VERSION_PRIORITY).select("case_id").distinct()
+        events = log.where(F.col("prio") >= VERSION_PRIORITY).join(filed, "case_id", "left_semi")
+        history = history_from_events(events.select("case_id", "t", "prio", "code"))
+        # One blank row per bucket, so that a bucket whose history is now empty is replaced too.
+        blanks = log.groupBy(BUCKET).agg(F.min("case_id").alias("case_id")).drop(BUCKET)
+        self.history.replace_buckets(history.unionByName(blanks, allowMissingColumns=True))
 
     def load_versions(self, incidents: DataFrame, case_updates: DataFrame | None = None) -> None:
         """Add filed versions (and optionally a first batch of updates) to the history."""
@@ -249,17 +256,22 @@ class HistoryStore:
             case_updates = incidents.sparkSession.createDataFrame(
                 [], "case_id bigint, updated_at timestamp, received_at timestamp, update_kind string, "
                     "case_status_id string")
-        self._add(status_events(incidents, case_updates))
+        no_code = F.col("case_status_id").isNull()
+        versions = incidents.select(
+            "case_id", F.col("reported_at").alias("t"),
+            F.when(no_code, F.lit(FILED_PRIORITY)).otherwise(F.lit(VERSION_PRIORITY)).alias("prio"),
+            F.col("case_status_id").alias("code"),
+        )
+        updates = clean_updates(case_updates).select("case_id", "t", "prio", "code")
+        self._add(versions.unionByName(updates).distinct())
 
-    def apply_updates(self, incidents: DataFrame, batch: DataFrame) -> None:
-        known = incidents.select("case_id").distinct()
-        events = clean_updates(batch).join(known, "case_id", "left_semi").select(
-            "case_id", "t", "prio", "code"
-        ).distinct()
-        self._add(events)
+    def apply_updates(self, batch: DataFrame) -> None:
+        self._add(clean_updates(batch).select("case_id", "t", "prio", "code").distinct())
 
     def read(self) -> DataFrame:
-        return self.history.read().select("case_id", "case_status_id", "valid_from", "valid_to")
+        return self.history.read().where(F.col("valid_from").isNotNull()).select(
+            "case_id", "case_status_id", "valid_from", "valid_to"
+        )
 
 
 def status_transition_counts(history: DataFrame) -> DataFrame:
@@ -484,7 +496,7 @@ def _maintained_history(spark: SparkSession, t: Tables) -> DataFrame:
     store = HistoryStore(spark, fresh_dir(spark, "status_history"))
     first, second = _feed_batches(t.case_updates)
     store.load_versions(t.incidents, first)
-    store.apply_updates(t.incidents, second)
+    store.apply_updates(second)
     return store.read()
 
 

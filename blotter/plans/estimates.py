@@ -54,10 +54,12 @@ def approx_top_crime_types(incidents: DataFrame, support: float = 0.01) -> DataF
 def stratified_case_sample(incidents: DataFrame, fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
     """Every row kept independently with probability ``fraction``, so each area is sampled alike.
 
-    Bernoulli sampling runs inside each scan task; the same seed over the same
-    input gives the same sample.
+    ``incidents`` must be read from files: a row is drawn by a hash of the seed,
+    its file's name and its place in the file, so the same seed gives the same
+    sample however the files are split into tasks.
     """
-    return incidents.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return incidents.where(drawn < int(fraction * (1 << 40)))
 
 
 # Entry points over a folder of stored tables.

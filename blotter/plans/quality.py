@@ -20,7 +20,10 @@ from blotter.sources.tables import Tables
 
 
 def _unpivot_as_text(df: DataFrame, columns: list[str], name_col: str) -> DataFrame:
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    # Instants are told apart by number: their local time repeats when clocks go back.
+    instants = {f.name for f in df.schema if f.dataType.typeName() == "timestamp"}
+    values = {c: F.unix_micros(c) if c in instants else F.col(c) for c in columns}
+    text = df.select(*[v.cast("string").alias(c) for c, v in values.items()])
     return text.unpivot([], columns, name_col, "value")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import day_number, month_number, year_of
 from blotter.operators.aggregates import join_lookup
+from blotter.operators.materialize import checkpointed
 from blotter.sources.tables import Tables
 
 
@@ -148,41 +149,48 @@ def area_day_spike_alerts(
 
 
 def monthly_count_forecast(
-    incidents: DataFrame, areas: DataFrame, horizon: int = 6, fit_months: int = 36
+    incidents: DataFrame, areas: DataFrame, horizon: int = 6, half_life: float = 3.0
 ) -> DataFrame:
     """Forecast each area's monthly cases for the ``horizon`` months after the data ends.
 
-    Model per area, fitted on its last ``fit_months`` months (zeros
-    included): a linear trend from Spark's regression aggregates times a
-    month-of-year seasonal factor (mean of that calendar month over the
-    overall mean). Everything is aggregates and windows over monthly counts.
+    All areas share one calendar from the first to the last month of the data,
+    and months without cases count 0. An area's level is its mean monthly count
+    with a weight that halves every ``half_life`` months into the past, so an
+    area that fell silent is forecast near 0. The level is multiplied by a
+    month-of-year factor (mean of that calendar month over the overall mean).
     """
-    monthly = monthly_area_counts(incidents)
-    dense = _span_per_group(monthly, ["area_id"], "m", _months)
-    last = dense.agg(F.max("m")).first()[0]
+    monthly = checkpointed(monthly_area_counts(incidents).select("area_id", "m", "cases"))
+    first, last = monthly.agg(F.min("m"), F.max("m")).first()
     if last is None:
         return incidents.sparkSession.createDataFrame(
             [], "area_id bigint, Area string, Year int, Month int, horizon int, forecast_cases double, "
                 "trend_cases double, seasonal_factor double")
-    fit = dense.where(F.col("m") > last - fit_months).withColumn("moy", F.pmod("m", F.lit(12)))
-    trend = fit.groupBy("area_id").agg(
-        F.regr_slope("cases", "m").alias("slope"),
-        F.regr_intercept("cases", "m").alias("intercept"),
-        F.avg("cases").alias("level"),
+    calendar = monthly.select("area_id").distinct().select(
+        "area_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("m")
     )
-    season = fit.groupBy("area_id", "moy").agg(F.avg("cases").alias("moy_mean"))
-    future = trend.select(
-        "area_id", "slope", "intercept", "level",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
-    ).withColumn("m", F.lit(last) + F.col("horizon")).withColumn("moy", F.pmod("m", F.lit(12)))
-    scored = future.join(season, ["area_id", "moy"], "left")
-    trend_value = F.coalesce(F.col("intercept") + F.col("slope") * F.col("m"), F.col("level"))
-    factor = F.when(F.col("level") > 0, F.coalesce(F.col("moy_mean"), F.col("level")) / F.col("level")).otherwise(1.0)
+    known = monthly.select(F.col("area_id").alias("__area"), F.col("m").alias("__m"), "cases")
+    dense = calendar.join(
+        known, calendar["area_id"].eqNullSafe(known["__area"]) & (calendar["m"] == known["__m"]), "left"
+    ).select("area_id", "m", F.coalesce("cases", F.lit(0)).alias("cases"), F.pmod("m", F.lit(12)).alias("moy"))
+    weight = F.pow(F.lit(0.5), (F.lit(last) - F.col("m")) / half_life)
+    level = dense.groupBy("area_id").agg(
+        (F.sum(F.col("cases") * weight) / F.sum(weight)).alias("level"), F.avg("cases").alias("mean")
+    )
+    season = dense.groupBy(F.col("area_id").alias("__area"), F.col("moy").alias("__moy")).agg(
+        F.avg("cases").alias("moy_mean")
+    )
+    future = level.select(
+        "area_id", "level", "mean", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
+    ).withColumn("m", F.lit(last) + F.col("horizon"))
+    scored = future.join(
+        season, future["area_id"].eqNullSafe(season["__area"]) & (F.pmod(future["m"], F.lit(12)) == season["__moy"]), "left"
+    )
+    factor = F.when(F.col("mean") > 0, F.coalesce(F.col("moy_mean"), F.col("mean")) / F.col("mean")).otherwise(1.0)
     labelled = join_lookup(scored, areas, "area_id", "area_id", "Area")
     return labelled.select(
         "area_id", "Area", *_year_month("m"), F.col("horizon").cast("int"),
-        F.greatest(F.lit(0.0), trend_value * factor).alias("forecast_cases"),
-        trend_value.alias("trend_cases"),
+        (F.col("level") * factor).alias("forecast_cases"),
+        F.col("level").alias("trend_cases"),
         factor.alias("seasonal_factor"),
     )
 

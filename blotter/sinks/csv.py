@@ -49,20 +49,23 @@ def export_named_reports(
     fs = FileSystem(spark, out_dir)
     fs.mkdirs(out_dir)
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    staged: dict[str, str] = {}
-    for report, df in reports.items():
-        target = f"{staging}/{report}"
-        df.coalesce(1).write.csv(target, header=True, mode="errorifexists")
-        parts = [p for p in fs.list(target) if p.rsplit("/", 1)[-1].startswith("part-")]
-        folder, name = parts[0].rsplit("/", 1)
-        # A local checksum side file would travel with the rename; it is ours to drop.
-        if fs.exists(f"{folder}/.{name}.crc"):
-            fs.delete(f"{folder}/.{name}.crc")
-        staged[report] = parts[0]
-    published = {}
-    for report, src in staged.items():
-        dst = f"{out_dir.rstrip('/')}/{names[report]}"
-        fs.replace(src, dst)
-        published[report] = dst
-    fs.delete(staging)
+    try:
+        staged: dict[str, str] = {}
+        for report, df in reports.items():
+            target = f"{staging}/{report}"
+            df.coalesce(1).write.csv(target, header=True, mode="errorifexists")
+            parts = [p for p in fs.list(target) if p.rsplit("/", 1)[-1].startswith("part-")]
+            folder, name = parts[0].rsplit("/", 1)
+            # A local checksum side file would travel with the rename; it is ours to drop.
+            if fs.exists(f"{folder}/.{name}.crc"):
+                fs.delete(f"{folder}/.{name}.crc")
+            staged[report] = parts[0]
+        published = {}
+        for report, src in staged.items():
+            dst = f"{out_dir.rstrip('/')}/{names[report]}"
+            fs.replace(src, dst)
+            published[report] = dst
+    finally:
+        # Also after a failure, so that no half-written files stay behind.
+        fs.delete(staging)
     return published

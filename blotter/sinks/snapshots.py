@@ -1,19 +1,21 @@
 """Small tables published as numbered snapshots.
 
-Each publish writes a complete new version folder; readers take the highest
-version whose write finished. A failed write leaves the previous version in
-place, and nothing is deleted.
+Each publish writes its data into a folder of its own and then adds a numbered
+marker that names this folder; readers take the highest marker. A run that
+stops before its marker leaves the previous version in place and does not
+hinder the next one. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.storage import FileSystem
 
-_VERSION = re.compile(r"/v(\d{6})$")
+_VERSION = re.compile(r"/v(\d{6,})$")
 
 
 class SnapshotTable:
@@ -39,13 +41,16 @@ class SnapshotTable:
         v = self.version()
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/v{v:06d}/{part}")
+        folder = f"{self.path}/v{v:06d}"
+        # Versions written before markers named a folder hold their data themselves.
+        data = self._fs().read_text(f"{folder}/_COMMITTED") or f"v{v:06d}"
+        return self.spark.read.parquet(f"{self.path}/{data}/{part}")
 
     def publish(self, parts: dict[str, DataFrame]) -> int:
         """Write every named part into a new version, then mark it committed."""
         v = (self.version() or 0) + 1
-        folder = f"{self.path}/v{v:06d}"
+        data = f"data-{uuid.uuid4().hex}"
         for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        self._fs().write_text(f"{folder}/_COMMITTED", "")
+            df.write.mode("errorifexists").parquet(f"{self.path}/{data}/{name}")
+        self._fs().write_text(f"{self.path}/v{v:06d}/_COMMITTED", data)
         return v

@@ -94,13 +94,6 @@ class FileSystem:
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
         try:
-            chunks = []
-            buf = bytearray(65536)
-            while True:
-                n = stream.read(buf)
-                if n <= 0:
-                    break
-                chunks.append(bytes(buf[:n]))
-            return b"".join(chunks).decode("utf-8")
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()

@@ -103,9 +103,9 @@ def current_monthly_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def is_late(allowed_days: int) -> F.Column:
     """Filed more than ``allowed_days`` after 00:00 UTC of the occurrence day, or no date."""
-    day_start = F.timestamp_seconds(F.unix_date("date_occured").cast("long") * 86400)
-    deadline = day_start + F.make_interval(days=F.lit(allowed_days))
-    return F.col("date_occured").isNull() | (F.col("reported_at") > deadline)
+    # In microseconds since the epoch, so that clock changes do not move the limit.
+    deadline = (F.unix_date("date_occured").cast("long") + allowed_days) * 86_400_000_000
+    return F.col("date_occured").isNull() | (F.unix_micros("reported_at") > deadline)
 
 
 def stream_late_row_split(
