@@ -72,6 +72,11 @@ def _segments(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, [f.name for f in _SEGMENT.fields]))
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _anchors(texts: pa.Array) -> pa.Array:
+    return pa.array([segments(t.encode())[0] for t in texts.to_pylist()], pa.list_(pa.int64()))
+
+
 def earlier_windows(parts: list[bytes]) -> list[np.ndarray]:
     """For each part, which of its windows also start at an earlier place in the parts."""
     letters = [np.frombuffer(p, np.uint8).astype(np.int16) + 1 for p in parts]
@@ -144,11 +149,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     scratch = Scratch(docs.sparkSession, "passages")
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     usable = texts.where("key is not null and text is not null")
-    every = usable.select("key", F.inline(_segments("text")))
 
-    shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = scratch.keep(shared, "anchors")
-    places = scratch.keep(every.join(hinted(shared, shared.count()), "anchor"), "places")
+    # The anchors grow with the corpus, so they are always joined by a shuffle.
+    every = usable.select("key", F.inline(_segments("text")))
+    shared = usable.select(F.explode(_anchors("text")).alias("anchor")).groupBy("anchor").agg(F.count("*").alias("n"))
+    shared = scratch.keep(shared.where("n > 1").select("anchor"), "anchors")
+    places = scratch.keep(every.join(shared, "anchor"), "places")
     variants = places.groupBy("anchor", "segment").agg(F.min(F.struct("key", "start")).alias("first"), F.max("length").alias("length"))
     variants = scratch.keep(variants, "variants")
 

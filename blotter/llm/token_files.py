@@ -41,8 +41,8 @@ HEADER = 48
 END_ID = 2
 
 # The dictionary is trained on this many short documents, chosen by hash.
-SAMPLE_DOCS = 2_000
-SAMPLE_BYTES = 20_000
+SAMPLE_DOCS = 500
+SAMPLE_BYTES = 8_000
 DICTIONARY_BYTES = 64_000
 
 
@@ -56,7 +56,9 @@ def _word_ids(tokenizer: str) -> WordIds:
     library.no_padding()
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
+        # The library's results are large objects: a few thousand at a time.
+        groups = (words[i : i + 4096] for i in range(0, len(words), 4096))
+        ids = [e.ids for g in groups for e in library.encode_batch_fast(g, add_special_tokens=False)]
         lengths = np.array([len(x) for x in ids], np.int64)
         return np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum())), lengths
 
@@ -119,9 +121,11 @@ def write_token_files(
         offset, before = HEADER, 0
         for batch in batches:
             frames, counts = [], []
-            for ids in _documents([t or "" for t in batch["text"].to_pylist()], tokenizer, end_id, dtype):
-                frames.append(compress(ids.tobytes()))
-                counts.append(len(ids))
+            for i in range(0, batch.num_rows, 256):
+                texts = [t or "" for t in batch["text"].slice(i, 256).to_pylist()]
+                for ids in _documents(texts, tokenizer, end_id, dtype):
+                    frames.append(compress(ids.tobytes()))
+                    counts.append(len(ids))
             if not frames:
                 continue
             if out is None:
@@ -138,8 +142,7 @@ def write_token_files(
                 "n_tokens": counts,
                 "start_in_part": before + np.cumsum(counts) - counts,
             }
-            if len(frames):
-                offset, before = offset + int(sizes.sum()), before + int(counts.sum())
+            offset, before = offset + int(sizes.sum()), before + int(counts.sum())
             yield pa.RecordBatch.from_pydict(columns)
         if out is not None:
             out.close()
