@@ -28,6 +28,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+# Ids decoded at once, which bounds the memory a very long text needs.
+DECODED = 1 << 18
+
 
 def _printable_bytes() -> dict[str, int]:
     """The characters that stand for the 256 bytes in byte-level vocabularies."""
@@ -56,11 +59,14 @@ class ByteBpe:
         self._byte_ids = np.zeros(256, np.int32)
         for character, byte in byte_of.items():
             self._byte_ids[byte] = vocabulary[character]
-        self._bytes: list[bytes] = [b""] * n
+        spelled = [b""] * n
         for token, i in vocabulary.items():
-            self._bytes[i] = bytes(byte_of[c] for c in token)
+            spelled[i] = bytes(byte_of[c] for c in token)
         for token, i in self.specials.items():
-            self._bytes[i] = token.encode()
+            spelled[i] = token.encode()
+        self._spelling = np.frombuffer(b"".join(spelled), np.uint8)
+        self._sizes = np.array([len(x) for x in spelled], np.int64)
+        self._starts = np.cumsum(self._sizes) - self._sizes
         self.words = WordIds(self._encode_words)
 
     def _pieces(self, word: str) -> list[str]:
@@ -71,22 +77,29 @@ class ByteBpe:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [self._pieces(w) for w in words]
-        symbols = [
-            np.array([self.specials[p]], np.int32)
-            if p in self.specials
-            else self._byte_ids[np.frombuffer(p.encode(), np.uint8)]
-            for p in chain.from_iterable(pieces)
-        ]
+        flat = list(chain.from_iterable(pieces))
+        specials = [i for i, p in enumerate(flat) if p in self.specials]
+        data = [p.encode() for p in flat]
+        for i in specials:
+            data[i] = b"\0"  # one symbol, set below
+        lengths = np.fromiter(map(len, data), np.int64, len(data))
+        symbols = self._byte_ids[np.frombuffer(b"".join(data), np.uint8)]
+        symbols[(np.cumsum(lengths) - lengths)[specials]] = [self.specials[flat[i]] for i in specials]
+        ids, lengths = merge_all(symbols, lengths, self.table)
         owner = np.repeat(np.arange(len(words)), [len(p) for p in pieces])
-        flat = np.concatenate([np.empty(0, np.int32), *symbols])
-        ids, lengths = merge_all(flat, np.array([len(s) for s in symbols], np.int64), self.table)
         return ids, np.bincount(owner, lengths, len(words)).astype(np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return self.words.encode(texts)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        parts = []
+        for part in (ids[i : i + DECODED] for i in range(0, len(ids), DECODED)):
+            sizes = self._sizes[part]
+            before = np.cumsum(sizes) - sizes
+            at = np.arange(sizes.sum()) + np.repeat(self._starts[part] - before, sizes)
+            parts.append(self._spelling[at].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -115,7 +128,7 @@ def decode_ids(ids: Column, tokenizer: str) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         bpe = load_bpe(tokenizer)
-        return pa.array([bpe.decode(x or []) for x in lists.to_pylist()], pa.string())
+        return pa.array([bpe.decode(np.asarray(x.values)) if x.is_valid else "" for x in lists], pa.string())
 
     return decoded(ids)
 

@@ -8,13 +8,14 @@ array of ids.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
 # Texts are taken in slices of about this many characters, and the memory of
-# words is emptied beyond this many, so that neither long texts nor long runs
+# words is emptied once it holds more than this many, so that neither long texts nor long runs
 # need more memory.
 SLICE = 1 << 20
 MAX_WORDS = 1_000_000
@@ -63,23 +64,25 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
+        # A word met for the first time gets the next number.
+        self._slots: defaultdict[str, int] = defaultdict()
+        self._slots.default_factory = self._slots.__len__
         self._ids = np.empty(0, np.int32)
         self._starts = np.empty(0, np.int64)
         self._lengths = np.empty(0, np.int64)
 
     def _slots_of(self, words: list[str]) -> np.ndarray:
-        fresh = list(set(words) - self._slots.keys())
+        if len(self._slots) > MAX_WORDS:
+            self._forget()
+        known = len(self._slots)
+        slots = np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
+        fresh = list(islice(reversed(self._slots), len(self._slots) - known))[::-1]
         if fresh:
-            if len(self._slots) + len(fresh) > MAX_WORDS:
-                self._forget()
-                fresh = list(set(words))
             ids, lengths = self._encode(fresh)
-            self._slots.update(zip(fresh, range(len(self._slots), len(self._slots) + len(fresh))))
             self._starts = np.r_[self._starts, len(self._ids) + np.cumsum(lengths) - lengths]
             self._lengths = np.r_[self._lengths, lengths]
             self._ids = np.r_[self._ids, ids]
-        return np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
+        return slots
 
     def _batches(self, texts: list[str]) -> Iterator[tuple[list[int], list[list[str]]]]:
         """Words of several short texts, or of one slice of a long one, with the texts' numbers."""
