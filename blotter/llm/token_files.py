@@ -22,6 +22,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from pyspark.sql.types import LongType
 
 from blotter.llm.bpe import default_tokenizer, id_lists
 from blotter.llm.scratch import Scratch, read_documents
-from blotter.llm.words import WordIds
+from blotter.llm.words import BEFORE_SPACE, WordIds
 
 MARK = b"TOKZ"
 HEADER = 48
@@ -55,12 +56,33 @@ def _word_ids(tokenizer: str) -> WordIds:
     library.no_truncation()
     library.no_padding()
 
+    # Byte-level tokens have one character per byte; added ones are spelled out.
+    size_of = np.zeros(library.get_vocab_size(), np.int64)
+    for token, i in library.get_vocab(with_added_tokens=False).items():
+        size_of[i] = len(token)
+    for i, token in library.get_added_tokens_decoder().items():
+        size_of[i] = len(token.content.encode())
+
+    def ids_of(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_group(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # The library's result objects are costly, so words go as running text
+        # where a space parts them, and the sizes of the tokens tell them apart.
+        apart = (i for i, (a, b) in enumerate(pairwise(words), 1) if not BEFORE_SPACE.search(a[-1:] + b[:2]))
+        texts = ["".join(words[i:j]) for i, j in pairwise([0, *apart, len(words)])]
+        ids = np.array(list(chain.from_iterable(ids_of(texts))), np.int32)
+        ends = np.r_[0, np.cumsum(size_of[ids])]
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        last = np.searchsorted(ends, word_ends)
+        if ends[-1] == word_ends[-1] and (ends[last] == word_ends).all():
+            return ids, np.diff(last, prepend=0)
+        single = ids_of(words)
+        return np.array(list(chain.from_iterable(single)), np.int32), np.array([len(x) for x in single], np.int64)
+
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # The library's results are large objects: a few thousand at a time.
-        groups = (words[i : i + 4096] for i in range(0, len(words), 4096))
-        ids = [e.ids for g in groups for e in library.encode_batch_fast(g, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in ids], np.int64)
-        return np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum())), lengths
+        groups = [encode_group(words[i : i + 4096]) for i in range(0, len(words), 4096)]
+        return np.concatenate([g[0] for g in groups]), np.concatenate([g[1] for g in groups])
 
     return WordIds(encode)
 
