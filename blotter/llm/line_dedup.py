@@ -11,9 +11,7 @@ share costs one row after the first aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -23,70 +21,51 @@ SIMILARITY = 0.8
 MIN_WORDS = 8
 SHINGLE = 12
 
-# Every seed gives two minima (the smallest and the largest hash after an
-# exclusive or). Three minima make a band: lines at the threshold miss all
-# eight bands three times in a thousand, lines at 0.9 once in ten thousand.
-BANDS, ROWS = 8, 3
-_SEEDS = [(i * 0x9E3779B97F4A7C15) % (1 << 63) for i in range(1, BANDS * ROWS // 2 + 1)]
-
+# Hashes are spread evenly, so the ones next to a fixed point are as good as
+# minima of a hash function of its own. The three hashes after each point, and
+# the three before it, make a band: lines at the threshold miss all eight bands
+# at most three times in a thousand.
+_POINTS = [-(1 << 63), -(1 << 62), 0, 1 << 62]
+BANDS, ROWS = 2 * len(_POINTS), 3
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+_AT_WORDS = rf"(?s)(?<![^ ])(?=(.{{1,{SHINGLE}}}))"
+_EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}|^.+))"
 
 
-def _shingles(line: Column) -> Column:
-    """Distinct hashes of the 12-character shingles that start at the words of a line.
+def _with_shingles(lines: DataFrame) -> DataFrame:
+    """Adds ``set``: sorted hashes of the 12-character shingles that start at the words of ``content``.
 
     Lines of very long words, as in scripts without spaces, take the shingles
     at every character instead.
     """
-    at_words = _bound(
-        F.split(line, " "),
-        lambda words: F.transform(
-            words, lambda _, i: F.xxhash64(F.substring(F.concat_ws(" ", F.slice(words, i + 1, SHINGLE)), 1, SHINGLE))
-        ),
-    )
-    last = F.greatest(F.lit(0), F.length(line) - SHINGLE)
-    # Four bytes per character, so that any character is found at once.
-    everywhere = _bound(
-        F.encode(line, "UTF-32"),
-        lambda wide: F.transform(
-            F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(wide, i * 4 + 1, F.lit(SHINGLE * 4)))
-        ),
-    )
-    long_words = F.length(line) > 16 * F.size(F.split(line, " "))
-    return F.array_distinct(F.when(long_words, everywhere).otherwise(at_words))
-
-
-def _bands(shingles: Column) -> Column:
-    """One struct in an array: the band keys ``band0`` to ``band7`` of a line."""
-
-    def minima(hashes: Column) -> Column:
-        seeds = F.array(*[F.lit(s) for s in _SEEDS])
-        ends = F.transform(
-            seeds,
-            lambda seed: _bound(
-                F.transform(hashes, lambda x: x.bitwiseXOR(seed)), lambda m: F.array(F.array_min(m), F.array_max(m))
-            ),
-        )
-        return F.flatten(ends)
-
-    # Neighbouring minima come from one seed; a band takes them from different ones.
-    def keys(m: Column) -> Column:
-        return F.struct(*[F.xxhash64(F.lit(b), *[m[b + r * BANDS] for r in range(ROWS)]).alias(f"band{b}") for b in range(BANDS)])
-
-    return F.transform(F.transform(F.array(shingles), minima), keys)
-
-
-def _confirmed(pairs: DataFrame, places: DataFrame, docs: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
+    lines = lines.withColumn("starts", F.regexp_extract_all("content", F.lit(_AT_WORDS), F.lit(1)))
+    everywhere = F.regexp_extract_all("content", F.lit(_EVERYWHERE), F.lit(1))
+    long_words = F.length("content") > 16 * F.size("starts")
+    shingles = F.when(long_words, everywhere).otherwise(F.col("starts"))
+    hashes = F.transform(shingles, lambda s: F.xxhash64(s))
+    return lines.withColumn("set", F.sort_array(F.array_distinct(hashes))).drop("starts")
+
+
+def _with_bands(lines: DataFrame) -> DataFrame:
+    """Adds the band keys ``band0`` to ``band7`` of the sorted hashes in ``set``."""
+    n = F.size("set")
+    below = [F.lit(0), *[F.size(F.filter("set", lambda x, p=p: x < p)) for p in _POINTS[1:]]]
+    # The hashes form a ring: the first follows the last.
+    lines = lines.select("*", F.concat("set", "set").alias("ring"), *[b.alias(f"below{i}") for i, b in enumerate(below)])
+    keys = []
+    for i in range(len(_POINTS)):
+        after = F.col(f"below{i}") + 1
+        before = F.greatest(F.lit(1), n + after - ROWS)
+        keys += [F.xxhash64(F.lit(2 * i + k), F.slice("ring", at, ROWS)) for k, at in enumerate((after, before))]
+    return lines.withColumns({f"band{b}": key for b, key in enumerate(keys)})
+
+
+def _confirmed(pairs: DataFrame, places: DataFrame, lines: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
     """The pairs of line numbers ``a``, ``b`` whose exact similarity reaches the threshold."""
     wanted = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
     wanted = scratch.keep(places.join(wanted, "line", "left_semi").select("line", "key", "at"), "wanted")
-    sets = docs.join(hinted(wanted, wanted.count()), "key").select(
-        "line", _shingles(F.lower(F.get(F.split("text", "\n"), F.col("at")))).alias("set")
-    )
-    sets = scratch.keep(sets.dropDuplicates(["line"]), "sets")
+    found = lines.drop("line").join(hinted(wanted, wanted.count()), ["key", "at"]).select("line", "content")
+    sets = scratch.keep(_with_shingles(found).select("line", "set").dropDuplicates(["line"]), "sets")
     both = pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("x")), "a").join(
         sets.select(F.col("line").alias("b"), F.col("set").alias("y")), "b"
     )
@@ -112,7 +91,7 @@ def repeated_lines(
     lines = lines.select("key", "at", F.lower("content").alias("content"))
     lines = lines.withColumn("line", F.xxhash64("content"))
 
-    signed = lines.select("line", "key", "at", F.inline(_bands(_shingles(F.col("content")))))
+    signed = _with_bands(_with_shingles(lines))
     places = signed.groupBy("line").agg(
         F.min(F.struct("key", "at")).alias("place"),
         F.count("*").alias("n"),
@@ -126,7 +105,7 @@ def repeated_lines(
     hubs = scratch.keep(hubs.select("band", "hub"), "hubs")
     banded = scratch.keep(banded.join(hinted(hubs, hubs.count()), "band"), "banded")
     pairs = scratch.keep(banded.where("line > hub").select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct(), "pairs")
-    links = scratch.keep(_confirmed(pairs, places, docs, scratch, similarity), "links")
+    links = scratch.keep(_confirmed(pairs, places, lines, scratch, similarity), "links")
     found = scratch.keep(connected_components(links, scratch), "components")
 
     # Lines that still meet a different component in a band are compared with it too.
@@ -139,7 +118,7 @@ def repeated_lines(
     right = labelled.select("band", F.col("line").alias("b"), F.col("component").alias("y"))
     across = left.join(right, "band").where("a < b and x != y").select("a", "b").distinct()
     across = scratch.keep(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    more = _confirmed(across, places, docs, scratch, similarity)
+    more = _confirmed(across, places, lines, scratch, similarity)
     found = connected_components(links.unionByName(more), scratch).withColumnRenamed("node", "line")
 
     repeated = places.select("line", "key", "at", "n").join(found, "line", "left").where("n > 1 or component is not null")
