@@ -31,7 +31,6 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from blotter.llm.bpe import default_tokenizer, id_lists
 from blotter.llm.scratch import Scratch, read_documents
@@ -221,7 +220,11 @@ class TokenReader:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of a token folder: ``key``, ``start`` and ``token_ids`` with the end mark."""
+    """Every document of a token folder: ``key``, ``start``, ``token_ids`` with the end mark, ``ids_crc32``.
+
+    The checksum is that of the ids as little-endian unsigned 32-bit numbers,
+    whatever width the files store.
+    """
 
     def read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TokenReader(path)
@@ -231,7 +234,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 places = zip(*(rows[c].to_pylist() for c in ("file", "offset", "n_bytes")))
                 ids = [reader.read(*place) for place in places]
                 lists = id_lists(np.concatenate(ids), np.array([len(x) for x in ids]))
-                yield pa.RecordBatch.from_arrays([rows["key"], rows["start"], lists], ["key", "start", "token_ids"])
+                checks = pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [rows["key"], rows["start"], lists, checks], ["key", "start", "token_ids", "ids_crc32"]
+                )
 
     index = token_index(spark, path)
     files = index.select("file").distinct().count()
@@ -240,16 +246,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return (
         index.repartition(max(1, files), "file")
         .sortWithinPartitions("file", "offset")
-        .mapInArrow(read_rows, f"key {key_type}, start long, token_ids array<int>")
+        .mapInArrow(read_rows, f"key {key_type}, start long, token_ids array<int>, ids_crc32 long")
     )
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(lists: pa.Array) -> pa.Array:
-    """CRC-32 of ids written as little-endian unsigned 32-bit numbers."""
-    return pa.array([zlib.crc32(np.asarray(x.values, dtype="<u4").tobytes()) for x in lists], pa.int64())
-
-
 def run_token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Write all documents as token files in the checkpoint folder and read them back."""
     path = Scratch(spark, "token-files").path("tokens")
@@ -259,5 +259,5 @@ def run_token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None
         F.col("key").alias("doc_id"),
         "start",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_crc32("token_ids").alias("ids_crc32"),
+        "ids_crc32",
     )

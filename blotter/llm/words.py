@@ -18,7 +18,7 @@ import numpy as np
 # words is emptied once it holds more than this many, so that neither long texts nor long runs
 # need more memory.
 SLICE = 1 << 20
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 
 # Where a space starts a new word for tokenizers that join one space to the
 # word after it: between two characters that are no white space.

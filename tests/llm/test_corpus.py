@@ -11,7 +11,6 @@ import random
 import zlib
 
 import numpy as np
-import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -65,6 +64,7 @@ def test_token_files_read_back_in_order(spark):
     for row, text in zip(rows, texts, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert (row.start, row.token_ids) == (start, ids)
+        assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
     place = token_files.token_index(spark, path).where("key = 20").first()
     single = token_files.TokenReader(path).read(place.file, place.offset, place.n_bytes)
@@ -174,6 +174,26 @@ def test_similar_lines_keep_their_first_line(spark):
     assert rows[2].text is None and rows[3].text == "" and rows[4].text == texts[4]
 
 
+def test_line_groups_equal_brute_force(spark):
+    lines = []
+    for words in (prose(n).split() for n in (9, 14, 30, 80)):
+        for changes in (0, 0, 1, 1, 2, 3):
+            copy = list(words)
+            for i in _random.sample(range(len(copy)), changes):
+                copy[i] = "changed"
+            lines.append(" ".join(copy))
+    _random.shuffle(lines)
+    sets = [{x[i : i + 12] for i in range(len(x)) if i == 0 or x[i - 1] == " "} for x in lines]
+    component = list(range(len(lines)))
+    for _ in lines:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if len(a & b) >= 0.8 * len(a | b):
+                    component[i] = component[j] = min(component[i], component[j])
+    rows = line_dedup.repeated_lines(frame(spark, lines)).collect()
+    assert {r.doc_id for r in rows} == set(range(len(lines))) - set(component)
+
+
 def test_reworded_benchmark_items_are_found(spark):
     question = "Mary buys 12 apples for 3 dollars each and later Peter takes 12 of them so how much money is left for her"
     changed = question.replace("12", "7").replace("Mary", "Anna").replace("3", "5")
@@ -194,8 +214,6 @@ def test_licence_notices_are_found_and_prose_is_not(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 1, "apache"), (1, 1, "mit"), (2, 1, "cc")}
 
 
-@pytest.mark.parametrize("name, digest", [("sha", bpe.ids_sha256), ("crc", token_files.ids_crc32)])
-def test_id_digests(spark, name, digest):
-    ids = spark.createDataFrame([([1, 70_000],), ([],)], "ids array<int>").select(digest("ids").alias("d")).collect()
-    raw = [np.array(x, "<u4").tobytes() for x in ([1, 70_000], [])]
-    assert [r.d for r in ids] == [hashlib.sha256(x).hexdigest() if name == "sha" else zlib.crc32(x) for x in raw]
+def test_id_digest(spark):
+    ids = spark.createDataFrame([([1, 70_000],), ([],)], "ids array<int>").select(bpe.ids_sha256("ids").alias("d")).collect()
+    assert [r.d for r in ids] == [hashlib.sha256(np.array(x, "<u4").tobytes()).hexdigest() for x in ([1, 70_000], [])]
