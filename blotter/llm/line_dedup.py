@@ -60,11 +60,33 @@ def _with_bands(lines: DataFrame) -> DataFrame:
     return lines.withColumns({f"band{b}": key for b, key in enumerate(keys)})
 
 
-def _confirmed(pairs: DataFrame, places: DataFrame, lines: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
-    """The pairs of line numbers ``a``, ``b`` whose exact similarity reaches the threshold."""
-    wanted = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
-    wanted = scratch.keep(places.join(wanted, "line", "left_semi").select("line", "key", "at"), "wanted")
-    found = lines.drop("line").join(hinted(wanted, wanted.count()), ["key", "at"]).select("line", "content")
+def _candidates(banded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs ``a < b``: every line of a band with the band's smallest and its largest line."""
+    ends = banded.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    ends = scratch.keep(ends, "bands")
+    pairs = banded.join(hinted(ends, ends.count()), "band").select("line", F.explode(F.array("low", "high")).alias("end"))
+    return pairs.where("line != end").select(F.least("line", "end").alias("a"), F.greatest("line", "end").alias("b")).distinct()
+
+
+def _band_pairs(banded: DataFrame) -> DataFrame:
+    """``band`` and ``line`` for every two bands a line shares with others.
+
+    Lines of one band may have only a phrase in common. Two bands together
+    bring the similar ones among them to a bucket of their own.
+    """
+    shared = banded.groupBy("line").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    both = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y)))
+    return shared.select("line", F.explode(F.flatten(both)).alias("band"))
+
+
+def _confirmed(pairs: DataFrame, signed: DataFrame, lines: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
+    """The pairs of line hashes ``a``, ``b`` whose exact similarity reaches the threshold."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    wanted = scratch.keep(wanted, "wanted")
+    places = signed.select("line", "key", "at").join(hinted(wanted, wanted.count()), "line")
+    places = places.groupBy("line").agg(F.min(F.struct("key", "at")).alias("place")).select("line", "place.*")
+    places = scratch.keep(places, "places")
+    found = lines.join(hinted(places, places.count()), ["key", "at"]).select("line", F.lower("content").alias("content"))
     sets = scratch.keep(_with_shingles(found).select("line", "set").dropDuplicates(["line"]), "sets")
     both = pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("x")), "a").join(
         sets.select(F.col("line").alias("b"), F.col("set").alias("y")), "b"
@@ -85,47 +107,30 @@ def repeated_lines(
     """
     scratch = Scratch(docs.sparkSession, "lines")
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
-    lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "content")).where(
-        F.size(F.split("content", " ")) >= min_words
-    )
-    lines = lines.select("key", "at", F.lower("content").alias("content"))
-    lines = lines.withColumn("line", F.xxhash64("content"))
-
-    signed = _with_bands(_with_shingles(lines))
-    places = signed.groupBy("line").agg(
-        F.min(F.struct("key", "at")).alias("place"),
-        F.count("*").alias("n"),
-        *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)],
-    )
-    places = scratch.keep(places.select("line", "place.*", "n", *[f"band{i}" for i in range(BANDS)]), "places")
-
-    # In every band the smallest line is compared with the others.
-    banded = places.select("line", F.explode(F.array(*[f"band{i}" for i in range(BANDS)])).alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("line").alias("hub"), F.max("line").alias("last")).where("hub < last")
-    hubs = scratch.keep(hubs.select("band", "hub"), "hubs")
-    banded = scratch.keep(banded.join(hinted(hubs, hubs.count()), "band"), "banded")
-    pairs = scratch.keep(banded.where("line > hub").select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct(), "pairs")
-    links = scratch.keep(_confirmed(pairs, places, lines, scratch, similarity), "links")
-    found = scratch.keep(connected_components(links, scratch), "components")
-
-    # Lines that still meet a different component in a band are compared with it too.
-    labelled = banded.join(found.withColumnRenamed("node", "line"), "line", "left").select(
-        "band", "line", F.coalesce("component", "line").alias("component")
-    )
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    labelled = scratch.keep(labelled.join(mixed.select("band"), "band", "left_semi"), "labelled")
-    left = labelled.select("band", F.col("line").alias("a"), F.col("component").alias("x"))
-    right = labelled.select("band", F.col("line").alias("b"), F.col("component").alias("y"))
-    across = left.join(right, "band").where("a < b and x != y").select("a", "b").distinct()
-    across = scratch.keep(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    more = _confirmed(across, places, lines, scratch, similarity)
-    found = connected_components(links.unionByName(more), scratch).withColumnRenamed("node", "line")
-
-    repeated = places.select("line", "key", "at", "n").join(found, "line", "left").where("n > 1 or component is not null")
-    repeated = repeated.withColumn("component", F.coalesce("component", "line"))
-    first = repeated.groupBy("component").agg(F.min(F.struct("key", "at")).alias("first"))
-    repeated = scratch.keep(repeated.join(first, "component").select("line", "first"), "repeated")
-    gone = lines.join(hinted(repeated, repeated.count()), "line").where(F.struct("key", "at") != F.col("first"))
+    lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "content"))
+
+    bands = [f"band{i}" for i in range(BANDS)]
+    long_enough = lines.where(F.size(F.split("content", " ")) >= min_words).withColumn("content", F.lower("content"))
+    signed = _with_bands(_with_shingles(long_enough.withColumn("line", F.xxhash64("content"))))
+    signed = scratch.keep(signed.select("line", "key", "at", *bands), "signed")
+
+    # Equal lines are one from here on.
+    classes = signed.groupBy("line").agg(F.count("*").alias("n"), *[F.min(b).alias(b) for b in bands])
+    classes = scratch.keep(classes, "classes")
+    banded = classes.select("line", F.explode(F.array(*bands)).alias("band"))
+    crowded = scratch.keep(banded.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1").select("band"), "crowded")
+    banded = scratch.keep(banded.join(hinted(crowded, crowded.count()), "band"), "banded")
+    pairs = _candidates(banded, scratch).unionByName(_candidates(_band_pairs(banded), scratch))
+    pairs = scratch.keep(pairs.distinct(), "pairs")
+    links = _confirmed(pairs, signed, lines, scratch, similarity)
+    found = connected_components(links, scratch).withColumnRenamed("node", "line")
+
+    repeated = classes.select("line", "n").join(found, "line", "left").where("n > 1 or component is not null")
+    repeated = scratch.keep(repeated.select("line", F.coalesce("component", "line").alias("component")), "repeated")
+    members = signed.select("line", "key", "at").join(hinted(repeated, repeated.count()), "line").drop("line")
+    members = scratch.keep(members, "members")
+    first = scratch.keep(members.groupBy("component").agg(F.min(F.struct("key", "at")).alias("first")), "first")
+    gone = members.join(hinted(first, first.count()), "component").where(F.struct("key", "at") != F.col("first"))
     return gone.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("dropped")).withColumnRenamed("key", key)
 
 
