@@ -1,9 +1,9 @@
 """Fuzzy deduplication of lines, with DataFrame functions only.
 
 A line is the set of its character shingles. Minima of the shingle hashes give
-eight band keys; lines that share one are compared on their exact sets, linked
-at a Jaccard similarity of 0.8, and joined into components by a distributed
-union-find. The first line of each component stays, the others go.
+eight band keys. The lines of a band are compared with its smallest and largest
+line on their exact sets, linked at a Jaccard similarity of 0.8, and joined into
+components by a distributed union-find. The first line of each component stays, the others go.
 
 Equal lines are one node from the start, so a line that millions of documents
 share costs one row after the first aggregation.
