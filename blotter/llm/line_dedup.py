@@ -18,7 +18,7 @@ from blotter.llm.components import connected_components
 from blotter.llm.scratch import Scratch, free_name, hinted, read_documents
 
 SIMILARITY = 0.8
-MIN_WORDS = 8
+FEW_WORDS = 8
 SHINGLE = 12
 
 # Hashes are spread evenly, so the ones next to a fixed point are as good as
@@ -35,13 +35,13 @@ _EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}|^.+))"
 def _with_shingles(lines: DataFrame) -> DataFrame:
     """Adds ``set``: sorted hashes of the 12-character shingles that start at the words of ``content``.
 
-    Lines of very long words, as in scripts without spaces, take the shingles
-    at every character instead.
+    Lines of few or very long words, as in scripts without spaces, take the
+    shingles at every character instead.
     """
     lines = lines.withColumn("starts", F.regexp_extract_all("content", F.lit(_AT_WORDS), F.lit(1)))
     everywhere = F.regexp_extract_all("content", F.lit(_EVERYWHERE), F.lit(1))
-    long_words = F.length("content") > 16 * F.size("starts")
-    shingles = F.when(long_words, everywhere).otherwise(F.col("starts"))
+    few_starts = (F.size("starts") < FEW_WORDS) | (F.length("content") > 16 * F.size("starts"))
+    shingles = F.when(few_starts, everywhere).otherwise(F.col("starts"))
     hashes = F.transform(shingles, lambda s: F.xxhash64(s))
     return lines.withColumn("set", F.sort_array(F.array_distinct(hashes))).drop("starts")
 
@@ -95,14 +95,11 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, lines: DataFrame, scratch: S
     return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def repeated_lines(
-    docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``dropped`` (line numbers from 0) for documents that lose lines.
 
-    Lines end at ``\\n`` and are compared in lower case. Lines of fewer than
-    ``min_words`` words always stay, and so do all lines of documents without a
-    key. The line kept is the first by key and line number; rows that repeat a
+    Lines end at ``\\n`` and are compared in lower case. Blank lines always
+    stay, and so do all lines of documents without a key. The line kept is the first by key and line number; rows that repeat a
     key are one document.
     """
     scratch = Scratch(docs.sparkSession, "lines")
@@ -110,8 +107,8 @@ def repeated_lines(
     lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "content"))
 
     bands = [f"band{i}" for i in range(BANDS)]
-    long_enough = lines.where(F.size(F.split("content", " ")) >= min_words).withColumn("content", F.lower("content"))
-    signed = _with_bands(_with_shingles(long_enough.withColumn("line", F.xxhash64("content"))))
+    filled = lines.where(F.col("content").rlike(r"(?U)\S")).withColumn("content", F.lower("content"))
+    signed = _with_bands(_with_shingles(filled.withColumn("line", F.xxhash64("content"))))
     signed = scratch.keep(signed.select("line", "key", "at", *bands), "signed")
 
     # Equal lines are one from here on.
@@ -134,15 +131,13 @@ def repeated_lines(
     return gone.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("dropped")).withColumnRenamed("key", key)
 
 
-def drop_repeated_lines(
-    docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines cut from the text, and a last column ``dropped_lines``.
 
     The numbers of the cut lines are null where nothing was cut. A document
     that loses every line stays, with an empty text.
     """
-    gone = repeated_lines(docs, similarity, min_words, key, text)
+    gone = repeated_lines(docs, similarity, key, text)
     gone = gone.select(F.col(key).alias(free_name(docs, "gone_key")), F.col("dropped").alias("dropped_lines"))
     gone = Scratch(docs.sparkSession, "lines").keep(gone, "dropped")
     docs = docs.drop("dropped_lines")

@@ -170,10 +170,17 @@ def test_similar_lines_keep_their_first_line(spark):
     texts = [f"{line}\nshort line", f"{other}\n{changed}\nshort line", None, line.upper(), prose(30), "字" * 60 + "甲", "字" * 60]
     rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(frame(spark, texts)).collect()}
     assert rows[0].text == texts[0] and rows[0].dropped_lines is None
-    assert rows[1].text == f"{other}\nshort line" and rows[1].dropped_lines == [1]
+    assert rows[1].text == other and rows[1].dropped_lines == [1, 2]
     assert rows[2].text is None and rows[3].text == "" and rows[4].text == texts[4]
 
 
+def test_copies_of_short_lines_and_of_lines_without_spaces_go(spark):
+    unspaced = "昨天下午我们在学校图书馆看书然后一起走路回家吃晚饭"
+    texts = [f"one two\n\n{unspaced}\n.", f"One two\n\n \n{unspaced}\none three\n.", "three two\n\u3000"]
+    rows = line_dedup.repeated_lines(frame(spark, texts)).collect()
+    assert {r.doc_id: r.dropped for r in rows} == {1: [0, 3, 5]}
+
+
 def test_line_groups_equal_brute_force(spark):
     lines = []
     for words in (prose(n).split() for n in (9, 14, 30, 80)):
