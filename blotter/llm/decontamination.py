@@ -6,6 +6,10 @@ are hash-joined between documents and benchmark items. A document that covers
 at least 80 % of an item's windows is then aligned with it, and the values
 behind the placeholders must be replaced consistently (3 by 7 everywhere), as
 in a question whose parameters were changed.
+
+Capitals mark names, so a copy in capitals or in lower case has other
+templates. Windows of the plain lower-cased words are joined as well, and an item
+is also found if they cover 80 % of it.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from blotter.llm.scratch import Scratch, free_name, hinted, read_documents
 from blotter.sources.tables import table_path
@@ -40,21 +44,35 @@ _UNITS = set(
 _EDGES = ".,;:!?()[]\"'“”‘’«»"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-# Per worker: what is known of each word met before.
-_words: dict[str, tuple[int, int, bool, bool]] = {}
+REMEMBERED = 300_000  # words a worker knows at a time
+
+
+class _Words(dict):
+    """Numbers the words met so far; the arrays hold what is known of each."""
+
+    def reserve(self, words: int) -> None:
+        """Make room for a text of so many words, and forget the others if there is none."""
+        size = max(words, REMEMBERED)
+        if not hasattr(self, "hashes") or len(self) + words > len(self.hashes):
+            self.clear()
+            self.hashes, self.kinds = np.empty(2 * size, np.uint64), np.empty(2 * size, np.int8)
+            self.capital, self.stop = np.empty(2 * size, bool), np.empty(2 * size, bool)
+        elif len(self) > size:
+            self.clear()
+
+    def __missing__(self, word: str) -> int:
+        """Hash in lower case, fixed placeholder type, whether capitalized, whether it ends a sentence."""
+        core = word.strip(_EDGES)
+        low = core.lower()
+        data, i = low.encode(), len(self)
+        self.hashes[i] = (crc32(data) << 32) | crc32(data, 77)
+        self.kinds[i] = NUMBER if _NUMBER.fullmatch(word) else UNIT if (low or word) in _UNITS else 0
+        self.capital[i], self.stop[i] = core[:1].isupper(), word[-1] in ".!?:"
+        self[word] = i
+        return i
 
 
-def _word(word: str) -> tuple[int, int, bool, bool]:
-    """Hash in lower case, fixed placeholder type, whether capitalized, whether it ends a sentence."""
-    if len(_words) > 1_000_000:
-        _words.clear()
-    core = word.strip(_EDGES)
-    low = core.lower()
-    kind = NUMBER if _NUMBER.fullmatch(word) else UNIT if (low or word) in _UNITS else 0
-    data = low.encode()
-    known = ((crc32(data) << 32) | crc32(data, 77), kind, core[:1].isupper(), word[-1] in ".!?:")
-    _words[word] = known
-    return known
+_words = _Words()
 
 
 def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -62,32 +80,62 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     words = (text or "").split()
     if not words:
         return np.empty(0, np.uint64), np.empty(0, np.int8)
-    seen = [_words.get(w) or _word(w) for w in words]
-    hashes, kinds, capital, stop = zip(*seen)
-    kinds, capital = np.array(kinds, np.int8), np.array(capital)
+    _words.reserve(len(words))
+    seen = np.fromiter(map(_words.__getitem__, words), np.int64, len(words))
+    kinds = _words.kinds[seen]
     # A capital inside a sentence marks a name.
-    inside = np.r_[False, ~np.array(stop)[:-1]]
-    return np.array(hashes, np.uint64), np.where((kinds == 0) & capital & inside, NAME, kinds)
+    inside = np.r_[False, ~_words.stop[seen[:-1]]]
+    return _words.hashes[seen], np.where((kinds == 0) & _words.capital[seen] & inside, np.int8(NAME), kinds)
 
 
-def _windows(text: str | None) -> np.ndarray:
-    """Hash of the window at every word; 0 where placeholders outnumber the words in it."""
-    hashes, kinds = template(text)
-    n = len(hashes) - WINDOW + 1
-    if n < 1:
-        return np.empty(0, np.int64)
-    tokens = np.where(kinds > 0, kinds.astype(np.uint64), hashes)
-    total, literal = np.zeros(n, np.uint64), np.zeros(n, np.int8)
+def _hashed(tokens: np.ndarray) -> np.ndarray:
+    n = len(tokens) - WINDOW + 1
+    total = np.zeros(n, np.uint64)
     for i in range(WINDOW):
         total = (total + tokens[i : i + n]) * _MIX
         total ^= total >> np.uint64(29)
-        literal += kinds[i : i + n] == 0
-    return np.where(literal * 2 > WINDOW, total, 0).view(np.int64)
+    return total.view(np.int64)
+
+
+def _windows(text: str | None, every: bool) -> tuple[np.ndarray, ...]:
+    """Place and hash of the template windows and of the plain windows, and which are plain.
+
+    Template windows with more placeholders than words are left out. Without
+    placeholders both windows are equal, and the plain one is left out unless
+    ``every`` is set.
+    """
+    hashes, kinds = template(text)
+    if len(hashes) < WINDOW:
+        return np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, bool)
+    slots = np.r_[0, np.cumsum(kinds > 0)]
+    slots = slots[WINDOW:] - slots[:-WINDOW]
+    typed = np.flatnonzero(slots * 2 < WINDOW)
+    plain = np.flatnonzero((slots > 0) | every)
+    found = [_hashed(np.where(kinds > 0, kinds.astype(np.uint64), hashes))[typed]]
+    if len(plain):
+        found.append(_hashed(hashes)[plain])
+    return np.r_[typed, plain].astype(np.int32), np.concatenate(found), np.arange(len(typed) + len(plain)) >= len(typed)
+
+
+_WINDOWS = StructType([StructField("at", IntegerType()), StructField("window", LongType()), StructField("plain", BooleanType())])
+
+
+def _window_lists(texts: pa.Array, every: bool) -> pa.Array:
+    found = [_windows(t.as_py(), every) for t in texts]
+    offsets = np.r_[0, np.cumsum([len(f[0]) for f in found])].astype(np.int32)
+    empty = _windows(None, every)
+    columns = [pa.array(np.concatenate([none, *c])) for none, c in zip(empty, zip(*found) if found else [()] * 3)]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, [f.name for f in _WINDOWS.fields]))
+
+
+@F.arrow_udf(ArrayType(_WINDOWS))
+def _text_windows(texts: pa.Array) -> pa.Array:
+    return _window_lists(texts, False)
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _template_windows(texts: pa.Array) -> pa.Array:
-    return pa.array([_windows(t) for t in texts.to_pylist()], pa.list_(pa.int64()))
+@F.arrow_udf(ArrayType(_WINDOWS))
+def _item_windows(texts: pa.Array) -> pa.Array:
+    return _window_lists(texts, True)
 
 
 @F.pandas_udf(DoubleType())
@@ -112,39 +160,40 @@ def contaminated(
 ) -> DataFrame:
     """``key``, ``item_id``, ``covered`` and ``consistent`` for every benchmark item found in a document.
 
-    Null texts hold nothing, and items of fewer than five words, or made of
-    placeholders only, cannot be recognized. Repeated documents and items are
+    Null texts hold nothing, and items of fewer than five words cannot be
+    recognized. Repeated documents and items are
     reported once per distinct key.
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = benchmark.select(F.col(item_key).alias("item"), F.col("text").alias("question"))
-    questions = items.select("item", F.posexplode(_template_windows("question")).alias("place", "window"))
-    questions = questions.where("window != 0 and item is not null").dropDuplicates(["item", "window"])
+    questions = items.where("item is not null").select("item", F.inline(_item_windows("question")))
+    questions = questions.withColumnRenamed("at", "place")
+    questions = questions.dropDuplicates(["item", "plain", "window"])
     questions = scratch.keep(questions, "windows")
-    sizes = questions.groupBy("item").agg(F.count("*").alias("size"))
+    sizes = questions.groupBy("item", "plain").agg(F.count("*").alias("size"))
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = texts.select("key", F.posexplode(_template_windows("text")).alias("at", "window")).where("window != 0")
+    found = texts.select("key", F.inline(_text_windows("text"))).drop("plain")
     found = found.join(hinted(questions, questions.count()), "window")
     # One row per alignment first, so that a passage repeated in many places stays small.
-    aligned = found.groupBy("key", "item", (F.col("at") - F.col("place")).alias("offset")).agg(
+    aligned = found.groupBy("key", "item", "plain", (F.col("at") - F.col("place")).alias("offset")).agg(
         F.collect_set("place").alias("places")
     )
     matched = (
-        aligned.groupBy("key", "item")
+        aligned.groupBy("key", "item", "plain")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"),
             F.max_by("offset", F.size("places")).alias("offset"),
         )
-        .join(sizes, "item")
+        .join(sizes, ["item", "plain"])
         .where(F.col("n") >= COVERED * F.col("size"))
     )
     matched = scratch.keep(matched, "matched")
     checked = (
         texts.join(hinted(matched, matched.count()), "key")
         .join(items, "item")
-        .select("key", "item", (F.col("n") / F.col("size")).alias("covered"), _consistency("text", "question", "offset").alias("consistent"))
-        .where(F.col("consistent") >= CONSISTENT)
+        .select("key", "item", "plain", (F.col("n") / F.col("size")).alias("covered"), _consistency("text", "question", "offset").alias("consistent"))
+        .where(F.col("plain") | (F.col("consistent") >= CONSISTENT))
     )
     return checked.groupBy(F.col("key").alias(key), F.col("item").alias("item_id")).agg(
         F.max("covered").alias("covered"), F.max("consistent").alias("consistent")

@@ -213,6 +213,14 @@ def test_reworded_benchmark_items_are_found(spark):
     assert mixed != changed
 
 
+def test_benchmark_items_are_found_in_any_case(spark):
+    item = "When Anna Berg met Carl Dahl in Oslo they told Emil Falk and Greta Holm that Ivar Juhl had left Karin Lund for Malmo"
+    texts = [f"{prose(20)} {copy} {prose(20)}" for copy in (item, item.upper(), item.lower(), item.title())] + [prose(60).upper()]
+    items = spark.createDataFrame([(1, item), (2, prose(30))], "item_id bigint, text string")
+    found = decontamination.contaminated(frame(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i in range(4)}
+
+
 def test_licence_notices_are_found_and_prose_is_not(spark):
     notices = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "Licensed under CC BY-NC 4.0."]
     texts = [f"{prose(30)}\n{n}\n{prose(30)}" for n in notices] + [prose(40) for _ in range(60)] + [None, ""]
