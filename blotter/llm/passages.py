@@ -6,6 +6,8 @@ alone, so equal windows of different documents have equal anchors. Segments
 one entry from the start. Different segments of one anchor are indexed together
 in a run-compressed Burrows-Wheeler transform, their matching statistics are
 streamed against it, and every window found at an earlier place is removed.
+An anchor with very many different segments, as in a line that much of the corpus
+shares, is not indexed: its windows are grouped one by one by their hash.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ WINDOW = 100
 ANCHOR = 32
 SLICE = 1 << 20
 BUCKET = 12_000  # segments indexed together, about two megabytes of text
+CROWDED = 1_000  # different segments of one anchor that are still indexed
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEGMENT = StructType(
@@ -138,6 +141,16 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def _repeated_windows(segments: DataFrame) -> DataFrame:
+    """Byte ranges of the windows that also start earlier, without bringing an anchor's segments together."""
+    places = segments.select("anchor", "key", "start", "content", F.explode(F.expr(f"sequence(0, length(content) - {WINDOW})")).alias("at"))
+    window = F.xxhash64(F.substring("content", F.col("at") + 1, F.lit(WINDOW)))
+    places = places.select("anchor", window.alias("window"), "key", (F.col("start") + F.col("at")).alias("begin"))
+    first = places.groupBy("anchor", "window").agg(F.min(F.struct("key", "begin")).alias("first"), F.count("*").alias("n"))
+    later = places.join(first.where("n > 1"), ["anchor", "window"]).where(F.struct("key", "begin") != F.col("first"))
+    return later.select("key", "begin", (F.col("begin") + WINDOW).alias("end"))
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_bytes``, ``removed`` (byte ranges) and ``kept`` (the other bytes) of every row.
 
@@ -165,17 +178,21 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     copies = copies.select("key", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end"))
 
     # First occurrences are compared where an anchor has different segments.
-    several = variants.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    compared = scratch.keep(variants.join(several, "anchor").select("anchor", "first.*", "length"), "compared")
-    n = compared.count()
-    buckets = F.pmod(F.xxhash64("anchor"), F.lit(n // BUCKET + 1)).alias("bucket")
+    several = variants.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    several = several.select("anchor", (F.col("n") > CROWDED).alias("crowded"))
+    compared = scratch.keep(variants.join(several, "anchor").select("anchor", "crowded", "first.*", "length"), "compared")
+    n, n_crowded = compared.agg(F.count("*"), F.count_if("crowded")).first()
     content = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("length").cast("int"))
+    contents = usable.join(hinted(compared, n), "key").select("anchor", "crowded", "key", "start", content.alias("content"))
+    buckets = F.pmod(F.xxhash64("anchor"), F.lit((n - n_crowded) // BUCKET + 1)).alias("bucket")
     indexed = (
-        usable.join(hinted(compared, n), "key")
-        .select(buckets, "key", "start", content.alias("content"))
+        contents.where("not crowded")
+        .select(buckets, "key", "start", "content")
         .groupBy("bucket")
         .applyInPandas(_index_bucket, "key long, begin long, end long")
     )
+    if n_crowded:
+        indexed = indexed.unionByName(_repeated_windows(contents.where("crowded")))
     removed = copies.unionByName(indexed).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     removed = scratch.keep(removed.select("key", _merged("spans").alias("removed")), "removed")
     size = removed.agg(F.coalesce(F.sum(F.size("removed") + 1), F.lit(0))).first()[0]

@@ -148,9 +148,7 @@ def test_near_duplicates_equal_brute_force(spark):
     assert left.columns == ["doc_id", "text", "gone"] and {r.doc_id for r in left.collect()} == set(component)
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    shared, periodic = prose(40), "ab" * 150
-    texts = [prose(60) + shared, None, "", shared + prose(20), prose(9) + shared[7:160] + "é" * 120, periodic, periodic, "é" * 80]
+def without_repeats(texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -160,10 +158,32 @@ def test_repeated_passages_equal_brute_force(spark):
                 removed[at : at + 100] = True
             seen.add(data[at : at + 100])
         want[i] = (bytes(b for b, r in zip(data, removed) if not r), int((np.diff(removed.astype(int)) == 1).sum() + removed[0]))
+    return want
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    shared, periodic = prose(40), "ab" * 150
+    texts = [prose(60) + shared, None, "", shared + prose(20), prose(9) + shared[7:160] + "é" * 120, periodic, periodic, "é" * 80]
+    want = without_repeats(texts)
     rows = passages.remove_repeated_passages(frame(spark, texts)).collect()
     assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in rows} == want
 
 
+def test_a_line_shared_by_many_documents_is_not_indexed_in_one_task(spark, monkeypatch):
+    line, ends = prose(12)[:60], [prose(20) for _ in range(8)]
+    texts = [prose(20) + line + ends[i % 8] for i in range(60)]
+    index = passages._index_bucket
+
+    def bounded(rows):
+        assert len(rows) < 60
+        return index(rows)
+
+    monkeypatch.setattr(passages, "_index_bucket", bounded)
+    monkeypatch.setattr(passages, "CROWDED", 5, raising=False)
+    rows = passages.remove_repeated_passages(frame(spark, texts)).collect()
+    assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in rows} == without_repeats(texts)
+
+
 def test_similar_lines_keep_their_first_line(spark):
     line, other = prose(40), prose(40)
     changed = line.rsplit(" ", 1)[0] + " end"
