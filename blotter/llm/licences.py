@@ -5,7 +5,8 @@ paragraph. It learns from notices of each family with words left out or swapped
 for surrounding text, and from paragraphs of the corpus as the unknown class.
 The probability it must reach is calibrated on held-out paragraphs, and a
 prediction only counts if the paragraph really resembles a notice of the
-family.
+family. Neighbouring lines are classified together as well as one by one, as
+notices are often wrapped.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License",
         "Licensed under the Mozilla Public License, version",
     ),
+    "reserved": ("All rights reserved.",),
 }
 FAMILIES = ("unknown", *NOTICES)
 
@@ -61,6 +63,7 @@ VARIANTS = 60  # training paragraphs made from each notice
 BACKGROUND = 4_000  # corpus paragraphs in the training sample, chosen by hash
 FALSE_ALARMS = 0.001  # of held-out background paragraphs
 RESEMBLANCE = 0.6
+WRAPPED = 6  # lines a notice may be wrapped over
 
 
 def _words(text: Column) -> Column:
@@ -133,6 +136,36 @@ def train_licence_model(docs: DataFrame, key: str = "doc_id", text: str = "text"
     return LicenceModel(model, max(0.5, limit or 0.0))
 
 
+def _wrapped(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, ``paragraph``, ``lines`` and ``words`` of every two to six neighbouring lines without a blank one.
+
+    Documents that do not hold enough words of any notice are left out at once.
+    """
+    docs = docs.where(F.col(text).contains("\n")).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    docs = docs.withColumn("words", F.array_distinct(_words(F.col("text"))))
+    docs = _resemblance(docs, None).where(F.col("resemblance") >= RESEMBLANCE).select("key", F.split("text", "\n").alias("all"))
+    starts = docs.select("key", "all", F.explode(F.sequence(F.lit(0), F.size("all") - 1)).alias("paragraph"))
+    near = starts.select("key", "paragraph", F.slice("all", F.col("paragraph") + 1, WRAPPED).alias("near"))
+    spans = near.select("key", "paragraph", "near", F.explode(F.sequence(F.lit(1), F.size("near"))).alias("lines"))
+    spans = spans.where("lines > 1").withColumn("near", F.slice("near", F.lit(1), F.col("lines")))
+    spans = spans.where(F.forall("near", lambda line: F.length(F.trim(line)) > 0))
+    spans = spans.select("key", "paragraph", "lines", _words(F.array_join("near", " ")).alias("words"))
+    return _resemblance(spans, None).where(F.col("resemblance") >= RESEMBLANCE).drop("resemblance")
+
+
+def _without_overlaps(found: DataFrame) -> DataFrame:
+    """Of the wrapped notices of a family that share lines, the most complete and shortest one."""
+    order = F.struct((-F.col("resemblance")).alias("less"), "lines", "paragraph", "probability", "resemblance")
+    grouped = found.groupBy("key", "family").agg(F.sort_array(F.collect_set(order)).alias("found"))
+
+    def add(chosen: Column, x: Column) -> Column:
+        meets = F.exists(chosen, lambda y: (y.paragraph < x.paragraph + x.lines) & (x.paragraph < y.paragraph + y.lines))
+        return F.when(meets, chosen).otherwise(F.concat(chosen, F.array(x)))
+
+    chosen = F.aggregate("found", F.slice("found", 1, 0), add)
+    return grouped.select("key", "family", F.inline(chosen)).drop("less")
+
+
 def _resemblance(paragraphs: DataFrame, family: str | None) -> DataFrame:
     """Adds the largest share of a notice's words (of its family, if given) that the paragraph holds."""
     shares = []
@@ -148,15 +181,23 @@ def _resemblance(paragraphs: DataFrame, family: str | None) -> DataFrame:
 def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``paragraph`` (line number from 0), ``family``, ``probability`` and ``resemblance`` of every notice.
 
-    Null and empty texts have none; repeated rows are reported as often as they occur.
+    A notice wrapped over lines has the number of its first line, and is only
+    reported if none of its lines is a notice of the family alone. Null and empty texts have none; repeated rows are reported as often as they occur.
     """
     paragraphs = _paragraphs(docs, key, text).select("key", "paragraph", _words(F.col("content")).alias("words"))
-    predicted = model.predict(paragraphs).where("family != 'unknown'")
-    return (
-        _resemblance(predicted, "family")
-        .where(F.col("resemblance") >= RESEMBLANCE)
-        .select(F.col("key").alias(key), "paragraph", "family", "probability", "resemblance")
-    )
+    scratch = Scratch(docs.sparkSession, "licences")
+
+    def notices(paragraphs: DataFrame) -> DataFrame:
+        predicted = model.predict(paragraphs).where("family != 'unknown'")
+        return _resemblance(predicted, "family").where(F.col("resemblance") >= RESEMBLANCE).drop("words")
+
+    single = scratch.keep(notices(paragraphs), "single")
+    wrapped = notices(_wrapped(docs, key, text)).alias("w")
+    alone = single.select("key", "family", "paragraph").alias("s")
+    inside = F.expr("s.key <=> w.key and s.family = w.family and s.paragraph >= w.paragraph and s.paragraph < w.paragraph + w.lines")
+    wrapped = _without_overlaps(wrapped.join(alone, inside, "left_anti"))
+    columns = [F.col("key").alias(key), "paragraph", "family", "probability", "resemblance"]
+    return single.select(*columns).unionByName(wrapped.select(*columns))
 
 
 def run_licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -249,6 +249,19 @@ def test_licence_notices_are_found_and_prose_is_not(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 1, "apache"), (1, 1, "mit"), (2, 1, "cc")}
 
 
+def test_wrapped_notices_and_reserved_rights_are_found(spark):
+    source = "Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file."
+    binary = (
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions\nare met:"
+    )
+    texts = [f"{prose(30)}\n\n{n}\n\n{prose(30)}" for n in (source, binary, "All rights reserved.")] + [prose(40) for _ in range(60)]
+    docs = frame(spark, texts)
+    found = licences.scan_licences(docs, licences.train_licence_model(docs)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 2, "bsd"), (1, 2, "bsd"), (2, 2, "reserved")}
+    assert len(found) == 3
+
+
 def test_id_digest(spark):
     ids = spark.createDataFrame([([1, 70_000],), ([],)], "ids array<int>").select(bpe.ids_sha256("ids").alias("d")).collect()
     assert [r.d for r in ids] == [hashlib.sha256(np.array(x, "<u4").tobytes()).hexdigest() for x in ([1, 70_000], [])]
