@@ -10,10 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from blotter.storage import checkpoint_root
+from blotter.storage import checkpoint_root, fresh_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a parquet table under the checkpoint folder and read it back.
+
+    For large intermediate results that several later steps read, each with
+    its own columns and filters.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

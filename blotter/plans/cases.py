@@ -12,8 +12,8 @@ Design for scale:
   makes arrival order irrelevant.
 * Persisted tables are bucketed by case_id (``sinks.keyed``); a batch
   rewrites only the buckets it touches.
-* Status history is built per case from its distinct events with two window
-  passes over the same partitioning (no extra shuffle).
+* Status history is built from one event per case and instant with windows per
+  case and day, so that a very active case is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 
 from blotter.functions.dates import month_of, utc_date, utc_instant, year_of
 from blotter.operators.aggregates import join_lookup
+from blotter.operators.materialize import stored
+from blotter.operators.neighbours import DAY_MICROS, with_neighbour
 from blotter.operators.percentiles import nearest_rank_percentiles, value_counts
 from blotter.plans.quality import clean_code
 from blotter.plans.reports import case_status_per_crime, crimes_per_month
@@ -150,83 +152,71 @@ class CaseStore:
         return current_cases(self.table.read())
 
 
-def status_events(incidents: DataFrame, case_updates: DataFrame) -> DataFrame:
-    """Distinct status events of known cases: (case_id, t, prio, code)."""
-    versions = incidents.where(F.col("case_status_id").isNotNull()).select(
-        "case_id", F.col("reported_at").alias("t"), F.lit(VERSION_PRIORITY).alias("prio"),
-        F.col("case_status_id").alias("code"),
-    )
-    known = incidents.select("case_id").distinct()
-    updates = clean_updates(case_updates).join(known, "case_id", "left_semi").select(
-        "case_id", "t", "prio", "code"
-    )
-    return versions.unionByName(updates).distinct()
+def status_events(incidents: DataFrame | None, case_updates: DataFrame | None) -> DataFrame:
+    """Status events (case_id, t, prio, code, filed); ``filed`` marks rows of the case table.
 
+    A filing without a status is an event too, without effect: it tells that
+    the case exists.
+    """
+    parts = []
+    if incidents is not None:
+        no_code = F.col("case_status_id").isNull()
+        parts.append(incidents.select(
+            "case_id", F.col("reported_at").alias("t"),
+            F.when(no_code, F.lit(FILED_PRIORITY)).otherwise(F.lit(VERSION_PRIORITY)).alias("prio"),
+            F.col("case_status_id").alias("code"), F.lit(True).alias("filed"),
+        ))
+    if case_updates is not None:
+        parts.append(clean_updates(case_updates).select("case_id", "t", "prio", "code", F.lit(False).alias("filed")))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-CHUNK_MICROS = 86_400_000_000  # events are windowed per case and UTC day
 
+def effective_events(events: DataFrame) -> DataFrame:
+    """One row per case and instant: the event that takes effect there.
 
-def history_from_events(events: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
-    """Validity periods per case from its events.
+    A VOID goes first, then the STATUS with the greatest code, then the filed
+    version. A max, so repeated rows and batches change nothing.
+    """
+    keys = ["case_id", "t"] + ([BUCKET] if BUCKET in events.columns else [])
+    best = events.groupBy(*keys).agg(F.max(F.struct("prio", "code")).alias("e"), F.max("filed").alias("filed"))
+    return best.select("case_id", "t", "e.prio", "e.code", "filed", *keys[2:])
 
-    Events apply in (time, priority, code) order; each sets the status, VOID
-    clears it. A period runs from the event that set a status to the next
-    event that changed or cleared it; zero-length periods are dropped.
 
-    The ordered windows run per (case, day) rather than per case, so a case
-    with very many events is spread over many tasks. What crosses a day
-    boundary -- the status carried in from the previous active day, and the
-    next change after a day's last change -- comes from small per-(case,
-    day) tables with one row per active day.
+def history_from_events(events: DataFrame, span: int = DAY_MICROS) -> DataFrame:
+    """Validity periods of the filed cases from their :func:`effective_events`.
+
+    Each event sets the status from then on, a VOID clears it. A period runs
+    from the event that began it to the next one that changed or cleared the
+    status, so periods of a case never overlap and those that touch differ.
+    ``events`` is read several times and should be stored. A case with very
+    many events is spread over many tasks (see ``operators.neighbours``).
     """
-    order = ["t", "prio", "code"]
-    status = F.when(F.col("prio") == VOID_PRIORITY, F.lit(None).cast("string")).otherwise(F.col("code"))
-    steps = events.withColumn("status", status).withColumn(
-        "chunk", F.floor(F.unix_micros("t") / F.lit(chunk_micros)).cast("long")
-    )
-    in_day = Window.partitionBy("case_id", "chunk").orderBy(*order)
-    steps = steps.withColumn("__prev", F.lag("status").over(in_day)).withColumn(
-        "__pos", F.row_number().over(in_day)
-    )
-    by_day = Window.partitionBy("case_id").orderBy("chunk")
-    carried = (
-        steps.groupBy("case_id", "chunk")
-        .agg(F.max_by("status", F.struct(*order)).alias("__last"))
-        .withColumn("__carry", F.lag("__last").over(by_day))
-        .select("case_id", "chunk", "__carry")
+    filed = events.where("filed").select("case_id").distinct()
+    steps = events.where(F.col("prio") >= VERSION_PRIORITY).join(filed, "case_id", "left_semi").select(
+        "case_id", "t", F.when(F.col("prio") != VOID_PRIORITY, F.col("code")).alias("status")
     )
-    prev = F.when(F.col("__pos") == 1, F.col("__carry")).otherwise(F.col("__prev"))
-    changes = (
-        steps.join(carried, ["case_id", "chunk"])
-        .where(~F.col("status").eqNullSafe(prev))
-        .withColumn("__next", F.lead("t").over(in_day))
+    steps = with_neighbour(steps, "case_id", "t", F.col("status"), "before", span=span)
+    changes = steps.where(~F.col("status").eqNullSafe(F.col("before"))).drop("before")
+    periods = with_neighbour(changes, "case_id", "t", F.col("t"), "valid_to", following=True, span=span)
+    return periods.where(F.col("status").isNotNull()).select(
+        "case_id", F.col("status").alias("case_status_id"), F.col("t").alias("valid_from"), "valid_to"
     )
-    next_day_change = (
-        changes.groupBy("case_id", "chunk")
-        .agg(F.min("t").alias("__first"))
-        .withColumn("__after", F.lead("__first").over(by_day))
-        .select("case_id", "chunk", "__after")
-    )
-    periods = changes.join(next_day_change, ["case_id", "chunk"]).withColumn(
-        "valid_to", F.coalesce(F.col("__next"), F.col("__after"))
-    )
-    return periods.where(
-        F.col("status").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("t")))
-    ).select("case_id", F.col("status").alias("case_status_id"), F.col("t").alias("valid_from"), "valid_to")
 
 
 def case_status_history(incidents: DataFrame, case_updates: DataFrame) -> DataFrame:
-    return history_from_events(status_events(incidents, case_updates))
+    """The status history of all cases, stored, so that several steps can read it."""
+    events = stored(effective_events(status_events(incidents, case_updates)), "status_events")
+    return stored(history_from_events(events), "status_periods")
 
 
 class HistoryStore:
     """Status history kept as a slowly changing dimension.
 
-    The distinct event log and the history are both bucketed by case_id. A
-    batch adds its events (a distinct, so re-applying changes nothing) and
-    rebuilds the history of the touched buckets only. The log also keeps
-    filings without a status and updates of cases not filed yet, so an update
-    may arrive before its case.
+    The event log and the history are both bucketed by case_id. A batch adds
+    its events (a max, so re-applying changes nothing) and the history is
+    rebuilt for the buckets whose log changed, also after a run that stopped in
+    between. The log also keeps filings without a status and updates of cases
+    not filed yet, so an update may arrive before its case.
     """
 
     def __init__(
@@ -235,43 +225,17 @@ class HistoryStore:
         self.events = KeyedTable(spark, f"{path}/events", "case_id", buckets, event_writers_per_bucket)
         self.history = KeyedTable(spark, f"{path}/history", "case_id", buckets, event_writers_per_bucket)
 
-    def _add(self, new_events: DataFrame) -> None:
-        new_events = new_events.persist()
-        try:
-            touched = self.events.touched_buckets(new_events)
-            self.events.merge(new_events, lambda rows: rows.distinct(), touched)
-        finally:
-            new_events.unpersist()
-        log = self.events.spark.read.parquet(self.events.path).where(F.col(BUCKET).isin(touched))
-        filed = log.where(F.col("prio") <= VERSION_PRIORITY).select("case_id").distinct()
-        events = log.where(F.col("prio") >= VERSION_PRIORITY).join(filed, "case_id", "left_semi")
-        history = history_from_events(events.select("case_id", "t", "prio", "code"))
-        # One blank row per bucket, so that a bucket whose history is now empty is replaced too.
-        blanks = log.groupBy(BUCKET).agg(F.min("case_id").alias("case_id")).drop(BUCKET)
-        self.history.replace_buckets(history.unionByName(blanks, allowMissingColumns=True))
-
     def load_versions(self, incidents: DataFrame, case_updates: DataFrame | None = None) -> None:
         """Add filed versions (and optionally a first batch of updates) to the history."""
-        if case_updates is None:
-            case_updates = incidents.sparkSession.createDataFrame(
-                [], "case_id bigint, updated_at timestamp, received_at timestamp, update_kind string, "
-                    "case_status_id string")
-        no_code = F.col("case_status_id").isNull()
-        versions = incidents.select(
-            "case_id", F.col("reported_at").alias("t"),
-            F.when(no_code, F.lit(FILED_PRIORITY)).otherwise(F.lit(VERSION_PRIORITY)).alias("prio"),
-            F.col("case_status_id").alias("code"),
-        )
-        updates = clean_updates(case_updates).select("case_id", "t", "prio", "code")
-        self._add(versions.unionByName(updates).distinct())
+        self.events.merge(status_events(incidents, case_updates), effective_events)
+        self.history.follow(self.events, history_from_events)
 
     def apply_updates(self, batch: DataFrame) -> None:
-        self._add(clean_updates(batch).select("case_id", "t", "prio", "code").distinct())
+        self.events.merge(status_events(None, batch), effective_events)
+        self.history.follow(self.events, history_from_events)
 
     def read(self) -> DataFrame:
-        return self.history.read().where(F.col("valid_from").isNotNull()).select(
-            "case_id", "case_status_id", "valid_from", "valid_to"
-        )
+        return self.history.read()
 
 
 def status_transition_counts(history: DataFrame) -> DataFrame:
@@ -438,9 +402,9 @@ class MonthTotals:
         self.spark = spark
         self.table = SnapshotTable(spark, path)
 
-    def applied(self) -> set[str]:
+    def applied(self, batch_id: str) -> bool:
         batches = self.table.read("batches")
-        return set() if batches is None else {r[0] for r in batches.collect()}
+        return batches is not None and not batches.where(F.col("batch_id") == batch_id).isEmpty()
 
     def totals(self) -> DataFrame:
         data = self.table.read("data")
@@ -449,14 +413,15 @@ class MonthTotals:
         return data.orderBy(F.asc_nulls_first("Year"), F.asc_nulls_first("Month"))
 
     def merge(self, batch_id: str, incidents_batch: DataFrame) -> bool:
-        applied = self.applied()
-        if batch_id in applied:
+        if self.applied(batch_id):
             return False
         counts = crimes_per_month(incidents_batch)
         old = self.table.read("data")
         merged = counts if old is None else old.unionByName(counts)
         merged = merged.groupBy("Year", "Month").agg(F.sum("CrimesPerMonth").cast("long").alias("CrimesPerMonth"))
-        ledger = self.spark.createDataFrame([(b,) for b in sorted(applied | {batch_id})], "batch_id string")
+        ledger = self.spark.createDataFrame([(batch_id,)], "batch_id string")
+        if old is not None:
+            ledger = ledger.unionByName(self.table.read("batches"))
         self.table.publish({"data": merged.coalesce(1), "batches": ledger.coalesce(1)})
         return True
 

@@ -7,10 +7,13 @@ WITH e AS (
   FROM case_updates u
   WHERE (u.update_kind = 'VOID' OR u.case_status_id IS NOT NULL)
     AND u.case_id IN (SELECT case_id FROM incidents)
+), o AS (
+  -- Of the events at one instant only one takes effect.
+  SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY case_id, t ORDER BY prio DESC, code DESC NULLS LAST) = 1
 ), s AS (
   SELECT *, CASE WHEN prio = 2 THEN NULL ELSE code END AS status,
          lag(CASE WHEN prio = 2 THEN NULL ELSE code END) OVER (PARTITION BY case_id ORDER BY t, prio, code NULLS FIRST) AS prev
-  FROM e
+  FROM o
 ), c AS (
   SELECT *, lead(t) OVER (PARTITION BY case_id ORDER BY t, prio, code NULLS FIRST) AS valid_to
   FROM s WHERE status IS DISTINCT FROM prev

@@ -1,56 +1,32 @@
 """Small tables published as numbered snapshots.
 
-Each publish writes its data into a folder of its own and then adds a numbered
-marker that names this folder; readers take the highest marker. A run that
-stops before its marker leaves the previous version in place and does not
-hinder the next one. Nothing is deleted.
+Each publish writes its data into a folder of its own and then adds a version
+that names this folder; readers take the latest version. A run that stops before
+that leaves the previous version in place and does not hinder the next one.
+Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from blotter.storage import FileSystem
+from blotter.sinks.versions import VersionedFolder
 
-_VERSION = re.compile(r"/v(\d{6,})$")
-
-
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self) -> FileSystem:
-        return FileSystem(self.spark, self.path)
-
-    def version(self) -> int | None:
-        fs = self._fs()
-        if not fs.exists(self.path):
-            return None
-        done = []
-        for entry in fs.list(self.path):
-            m = _VERSION.search(entry.rstrip("/"))
-            if m and fs.exists(f"{entry}/_COMMITTED"):
-                done.append(int(m.group(1)))
-        return max(done) if done else None
 
+class SnapshotTable(VersionedFolder):
     def read(self, part: str = "data") -> DataFrame | None:
         v = self.version()
         if v is None:
             return None
-        folder = f"{self.path}/v{v:06d}"
         # Versions written before markers named a folder hold their data themselves.
-        data = self._fs().read_text(f"{folder}/_COMMITTED") or f"v{v:06d}"
+        data = self._text(v) or f"v{v:06d}"
         return self.spark.read.parquet(f"{self.path}/{data}/{part}")
 
     def publish(self, parts: dict[str, DataFrame]) -> int:
         """Write every named part into a new version, then mark it committed."""
-        v = (self.version() or 0) + 1
         data = f"data-{uuid.uuid4().hex}"
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{self.path}/{data}/{name}")
-        self._fs().write_text(f"{self.path}/v{v:06d}/_COMMITTED", data)
-        return v
+        return self._add_version(data)

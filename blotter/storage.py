@@ -31,10 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{_CHECKPOINT_KEY} is not set; name a shared folder for persisted tables"
         )
-    root = tempfile.mkdtemp(prefix="blotter-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
@@ -77,9 +75,10 @@ class FileSystem:
         rename = self._jvm.org.apache.hadoop.fs.Options.Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        target = self._Path(dst)
-        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self._conf)
-        context.rename(self._Path(src), target, options)
+        self._context(dst).rename(self._Path(src), self._Path(dst), options)
+
+    def _context(self, path: str):
+        return self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._Path(path).toUri(), self._conf)
 
     def list(self, path: str) -> list[str]:
         return [s.getPath().toString() for s in self._fs.listStatus(self._Path(path))]
@@ -91,6 +90,17 @@ class FileSystem:
         finally:
             out.close()
 
+    def publish_text(self, path: str, text: str) -> None:
+        """A new small file that appears complete or not at all; fails if it exists already."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        options = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        self._context(path).rename(self._Path(draft), self._Path(path), options)
+
+    def set_modified(self, path: str, micros: int) -> None:
+        """Set a file's modification time, in microseconds since the epoch."""
+        self._fs.setTimes(self._Path(path), micros // 1000, -1)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
         try:

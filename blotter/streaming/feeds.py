@@ -57,7 +57,7 @@ def stream_status_upserts(
 
 def current_statuses(spark: SparkSession, store: str) -> DataFrame:
     """One row per case with its kept change: status (null for VOID), kind and effect time."""
-    table = spark.read.parquet(f"{store}/status")
+    table = KeyedTable(spark, f"{store}/status", "case_id").read()
     void = F.col("upd.prio") == VOID_PRIORITY
     return table.select(
         "case_id",

@@ -59,12 +59,12 @@ def test_history_store_is_idempotent_and_periods_do_not_overlap(spark):
     store.apply_updates(t.case_updates)
     assert_same_rows(rows_of_spark(store.read()), first)
     by_case = {}
-    for case_id, _, start, end in first:
-        by_case.setdefault(case_id, []).append((start, end))
+    for case_id, status, start, end in first:
+        by_case.setdefault(case_id, []).append((start, end, status))
     for periods in by_case.values():
         periods.sort()
-        for (s1, e1), (s2, _) in zip(periods, periods[1:]):
-            assert e1 is not None and e1 <= s2
+        for (_, e1, before), (s2, _, after) in zip(periods, periods[1:]):
+            assert e1 is not None and (e1 < s2 or (e1 == s2 and before != after))
 
 
 def test_month_totals_merge_twice_counts_once(spark):
@@ -91,25 +91,30 @@ def test_rewriting_one_month_replaces_only_that_partition(spark):
     assert {k: v for k, v in after.items() if k != (2022, 3)} == {k: v for k, v in before.items() if k != (2022, 3)}
 
 
-def test_history_does_not_depend_on_chunk_width(spark):
+def _history(events, span):
+    return sorted(map(tuple, C.history_from_events(C.effective_events(events), span).collect()), key=str)
+
+
+def test_history_does_not_depend_on_window_width(spark):
     t = Tables(spark, data_dir("odd"))
     events = C.status_events(t.incidents, t.case_updates)
-    base = sorted(map(tuple, C.history_from_events(events, chunk_micros=10 * 365 * 86_400_000_000).collect()),
-                  key=str)
-    for width in (1_000_000, 3_600_000_000, C.CHUNK_MICROS):
-        assert sorted(map(tuple, C.history_from_events(events, chunk_micros=width).collect()), key=str) == base
+    base = _history(events, 10 * 365 * C.DAY_MICROS)
+    for width in (1_000_000, 3_600_000_000, C.DAY_MICROS):
+        assert _history(events, width) == base
 
 
-def _sequential_history(events):
-    """Brute force: replay each case's events in order."""
+def _replayed_history(events):
+    """Brute force: at each instant of a case only the strongest event counts."""
     out = []
     for case in sorted({e[0] for e in events}):
-        evs = sorted((e for e in events if e[0] == case), key=lambda e: (e[1], e[2], e[3] or ""))
+        by_time = {}
+        for _, t, prio, code, _ in (e for e in events if e[0] == case):
+            by_time[t] = max(by_time.get(t, (-1, "")), (prio, code or ""))
         current, start = None, None
-        for _, t, prio, code in evs:
+        for t, (prio, code) in sorted(by_time.items()):
             new = None if prio == C.VOID_PRIORITY else code
             if new != current:
-                if current is not None and t > start:
+                if current is not None:
                     out.append((case, current, start, t))
                 current, start = new, t
         if current is not None:
@@ -127,11 +132,14 @@ def test_history_matches_sequential_replay(spark):
         (1, base + 30 * h, 1, "IO"), (1, base + 30 * h, 1, "JR"), (1, base + 50 * h, 0, "IO"),
         (2, base, 2, None), (2, base + h, 1, "AX"), (2, base + 26 * h, 1, "AX"), (2, base + 72 * h, 1, "UK"),
         (3, base, 0, "IO"), (3, base, 1, "AR"), (3, base, 1, "IO"),
+        (4, base, 0, "AO"), (4, base + h, 0, "IO"), (4, base + h, 1, "AO"), (4, base + 40 * h, 1, "IO"),
     ]
-    df = spark.createDataFrame(events, "case_id bigint, t timestamp, prio int, code string")
-    for width in (3_600_000_000, C.CHUNK_MICROS):
-        got = sorted(map(tuple, C.history_from_events(df, chunk_micros=width).collect()), key=str)
-        assert got == _sequential_history(events)
+    events = [(*e, True) for e in events]
+    df = spark.createDataFrame(events, "case_id bigint, t timestamp, prio int, code string, filed boolean")
+    for width in (3_600_000_000, C.DAY_MICROS):
+        got = _history(df, width)
+        assert got == _replayed_history(events)
+    assert [r[1] for r in got if r[0] == 4] == ["AO", "IO"]
 
 
 def test_salted_writers_split_buckets_without_changing_rows(spark):
@@ -144,5 +152,5 @@ def test_salted_writers_split_buckets_without_changing_rows(spark):
     one.replace_buckets(events)
     many.replace_buckets(events)
     assert sorted(map(tuple, one.read().collect()), key=str) == sorted(map(tuple, many.read().collect()), key=str)
-    files = glob.glob(f"{many.path.removeprefix('file:')}/bucket=0/part-*.parquet")
+    files = glob.glob(f"{many.path.removeprefix('file:')}/data-*/bucket=0/part-*.parquet")
     assert len(files) > 1

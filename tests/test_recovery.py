@@ -11,11 +11,12 @@ from blotter.functions.parsing import parse_int32, strip_carriage_return
 from blotter.functions.text import has_padding
 from blotter.plans import estimates
 from blotter.plans.analytics import area_crime_mix_similarity
-from blotter.plans.cases import HistoryStore
+from blotter.plans.cases import HistoryStore, write_latest_case_versions
 from blotter.plans.quality import column_null_profile
 from blotter.plans.timeseries import monthly_count_forecast
 from blotter.schema import INCIDENTS
 from blotter.sinks.csv import export_named_reports
+from blotter.sinks.keyed import BUCKET, KeyedTable
 from blotter.sinks.snapshots import SnapshotTable
 from blotter.sources.tables import Tables
 from blotter.storage import FileSystem, fresh_dir
@@ -53,6 +54,76 @@ def test_publish_after_a_run_that_stopped_before_its_marker(spark):
     assert table.read().count() == 3
 
 
+def test_a_stop_while_the_marker_is_written_leaves_the_old_version(spark):
+    path = fresh_dir(spark, "snapshots")
+    SnapshotTable(spark, path).publish({"data": spark.range(1)})
+
+    class Stopped(SnapshotTable):
+        def _fs(self):
+            fs = super()._fs()
+            write = fs.write_text
+
+            def half(at, text):
+                write(at, "")
+                pytest.fail("stopped")
+
+            fs.write_text = half
+            return fs
+
+    with pytest.raises(pytest.fail.Exception):
+        Stopped(spark, path).publish({"data": spark.range(2)})
+    table = SnapshotTable(spark, path)
+    assert table.version() == 1 and table.read().count() == 1
+    assert table.publish({"data": spark.range(3)}) == 2 and table.read().count() == 3
+
+
+def _newest(rows):
+    return rows.groupBy("k", BUCKET).agg(F.max("v").alias("v"))
+
+
+def test_a_merge_that_stops_before_its_version_loses_nothing(spark):
+    path = fresh_dir(spark, "keyed")
+    table = KeyedTable(spark, path, "k", buckets=3)
+    table.merge(spark.range(40).selectExpr("id as k", "1 as v"), _newest)
+    stopped = KeyedTable(spark, path, "k", buckets=3)
+    stopped._add_version = lambda text: pytest.fail("stopped")
+    change = spark.range(5).selectExpr("id as k", "2 as v")
+    with pytest.raises(pytest.fail.Exception):
+        stopped.merge(change, _newest)
+    assert table.read().groupBy("v").count().collect() == [(1, 40)]
+    for _ in range(4):
+        table.merge(change, _newest)
+    assert {r.v: r["count"] for r in table.read().groupBy("v").count().collect()} == {1: 35, 2: 5}
+    # Folders that this table wrote and replaced again are gone, all others stay.
+    assert len([f for f in FileSystem(spark, path).list(path) if "/data-" in f]) == 4
+    with pytest.raises(ValueError, match="buckets"):
+        KeyedTable(spark, path, "k", buckets=4).merge(change, _newest)
+
+
+def test_a_following_table_catches_up_after_a_stop(spark):
+    path = fresh_dir(spark, "follow")
+    source, copy = (KeyedTable(spark, f"{path}/{n}", "k", buckets=4) for n in ("source", "copy"))
+    built = []
+
+    def build(rows):
+        built.append(rows.count())
+        return rows.where("v < 9")
+
+    source.merge(spark.range(30).selectExpr("id as k", "1 as v"), _newest)
+    copy.follow(source, build)
+    source.merge(spark.range(1).selectExpr("id as k", "9 as v"), _newest)  # stopped before the copy followed
+    source.merge(spark.range(29, 30).selectExpr("id as k", "5 as v"), _newest)
+    copy.follow(source, build)
+    assert {(r.k, r.v) for r in copy.read().collect()} == {(k, 1) for k in range(1, 29)} | {(29, 5)}
+    copy.follow(source, build)
+    assert len(built) == 2 and built[0] == 30 and built[1] < 30
+
+
+def test_a_keyed_table_without_rows_keeps_its_columns(spark):
+    table = write_latest_case_versions(spark.createDataFrame([], INCIDENTS), fresh_dir(spark, "empty"))
+    assert table.columns == [f.name for f in INCIDENTS.fields][:-1] + ["reported_at"] and table.count() == 0
+
+
 def test_snapshot_versions_may_have_seven_digits(spark):
     path = fresh_dir(spark, "snapshots")
     table = SnapshotTable(spark, path)
