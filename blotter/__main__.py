@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.plans import (
     analytics,
     breakdowns,
+    case_loads,
+    case_reviews,
     cases,
     estimates,
     intake,
@@ -31,14 +33,14 @@ from blotter.plans import (
     timeseries,
 )
 
-MODULES = [reports, breakdowns, cases, quality, timeseries, intake, estimates, analytics, job, primitives]
+MODULES = [reports, breakdowns, cases, case_loads, case_reviews, quality, timeseries, intake, estimates, analytics, job, primitives]
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     out = {}
     for module in MODULES:
         for attr in dir(module):
-            if attr.startswith("run_") and attr != "run_incident_report_job":
+            if attr.startswith("run_") and attr not in ("run_incident_report_job", "run_folder_report_job"):
                 out[attr[len("run_"):]] = getattr(module, attr)
     return out
 

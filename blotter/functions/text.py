@@ -39,3 +39,9 @@ def has_padding(col: Column | str) -> Column:
     """True when the text starts or ends with white space, also of other scripts."""
     c = F.col(col) if isinstance(col, str) else col
     return c.rlike(r"(?U)^\s|\s\z")
+
+
+def trimmed(col: Column | str) -> Column:
+    """The text without white space at its ends, also of other scripts."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")

@@ -221,6 +221,24 @@ def mean_age_area_year_matrix(incidents: DataFrame, areas: DataFrame) -> DataFra
     ).orderBy(F.asc_nulls_first("Area"))
 
 
+def weapon_share_trend(incidents: DataFrame, weapons: DataFrame) -> DataFrame:
+    """Per weapon label and year: cases, and their share of the year's cases with a recorded weapon.
+
+    Every label that occurs has a row for every year with recorded weapons.
+    Codes missing from the lookup have no row but count in the year's total.
+    """
+    armed = incidents.where(F.col("date_occured").isNotNull() & F.col("Weapon_used_id").isNotNull())
+    # One row per weapon code and year from here on.
+    counts = checkpointed(
+        armed.groupBy("Weapon_used_id", year_of("date_occured").alias("Year")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = counts.groupBy("Year").agg(F.sum("n").alias("total"))
+    labelled = join_lookup(counts, weapons, "Weapon_used_id", "weapon_id", "weapon", alias="Weapon")
+    years = labelled.select("Weapon").distinct().crossJoin(totals.select("Year", F.lit(0).cast("long").alias("n")))
+    cases = labelled.select("Weapon", "Year", "n").unionByName(years).groupBy("Weapon", "Year").agg(F.sum("n").alias("cases"))
+    return cases.join(totals, "Year").select("Weapon", "Year", "cases", (F.col("cases") / F.col("total")).alias("share"))
+
+
 # Entry points over a folder of stored tables.
 
 def run_top_premises_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,3 +323,8 @@ def run_area_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_mean_age_area_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return mean_age_area_year_matrix(t.incidents, t.areas)
+
+
+def run_weapon_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return weapon_share_trend(t.incidents, t.weapons)

@@ -75,6 +75,7 @@ def clean_updates(case_updates: DataFrame) -> DataFrame:
         F.when(kind == "VOID", F.lit(VOID_PRIORITY)).otherwise(F.lit(STATUS_PRIORITY)).alias("prio"),
         F.when(kind == "VOID", F.lit(None).cast("string")).otherwise(code).alias("code"),
         kind.alias("kind"),
+        "received_at",
     ).where((F.col("kind") == "VOID") | F.col("code").isNotNull())
 
 
@@ -109,6 +110,11 @@ def reduce_case_state(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max("ver").alias("ver"), F.max("upd").alias("upd"))
 
 
+def update_decides(ver: Column, upd: Column) -> Column:
+    """Whether a case's latest update, not its latest version, sets its status (never null)."""
+    return upd.isNotNull() & F.coalesce(upd["t"] >= ver["reported_at"], F.lit(False))
+
+
 def current_cases(state: DataFrame) -> DataFrame:
     """Live cases with their current status and the time it took effect.
 
@@ -116,17 +122,17 @@ def current_cases(state: DataFrame) -> DataFrame:
     deciding VOID removes the case; updates of unknown cases are dropped.
     """
     ver, upd = F.col("ver"), F.col("upd")
-    update_decides = upd.isNotNull() & (upd["t"] >= ver["reported_at"])
-    live = state.where(ver.isNotNull() & ~(update_decides & (upd["prio"] == VOID_PRIORITY)))
+    decides = update_decides(ver, upd)
+    live = state.where(ver.isNotNull() & ~(decides & (upd["prio"] == VOID_PRIORITY)))
     cols = []
     for c in CASE_COLUMNS:
         if c == "case_id":
             cols.append(F.col("case_id"))
         elif c == "case_status_id":
-            cols.append(F.when(update_decides, upd["code"]).otherwise(ver["case_status_id"]).alias(c))
+            cols.append(F.when(decides, upd["code"]).otherwise(ver["case_status_id"]).alias(c))
         else:
             cols.append(ver[c].alias(c))
-    since = F.when(update_decides, upd["t"]).otherwise(ver["reported_at"]).alias("status_since")
+    since = F.when(decides, upd["t"]).otherwise(ver["reported_at"]).alias("status_since")
     return live.select(*cols, since)
 
 

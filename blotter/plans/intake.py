@@ -22,6 +22,7 @@ from blotter.functions.parsing import (
     strip_carriage_return,
     typed_export_columns,
 )
+from blotter.operators.materialize import stored
 from blotter.schema import EXPORT_FIELDS
 from blotter.sources.tables import Tables
 from blotter.storage import fresh_dir
@@ -57,7 +58,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Data lines with ``reason``: the first defect, or null for an accepted line."""
     rows = data_lines(lines).withColumn("f", split_fields(F.col("text")))
-    headers = _headers(lines).select("__file", "__header")
+    # Stored first: the planner then knows how small it is and need not shuffle the lines.
+    headers = stored(_headers(lines).select("__file", "__header"), "file_headers")
     joined = rows.join(headers, rows["file_name"] == headers["__file"], "left")
     case_field = F.get(F.col("f"), 0)
     reason = (

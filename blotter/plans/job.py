@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.operators.materialize import stored
 from blotter.plans.intake import parse_intake_files
 from blotter.plans.reports import crimes_per_month, report_set
 from blotter.schema import LOOKUPS, REPORT_NAMES
 from blotter.sinks.csv import export_named_reports, read_csv, write_csv
-from blotter.sources.delimited import STAR_FILES, read_delimited
+from blotter.sources.delimited import STAR_FILES, load_star_schema, read_delimited
 from blotter.sources.exports import read_export_folder
 from blotter.sources.tables import Tables, read_table
 from blotter.sources.views import register_reports, register_tables, sql_over_views, view_row_counts
@@ -53,12 +54,16 @@ def load_lookups(spark: SparkSession, lookup_dir: str, fmt: str = "parquet") ->
 
 
 def exported_row_counts(spark: SparkSession, reports: dict[str, DataFrame], paths: dict[str, str]) -> DataFrame:
-    """(report, export_name, rows): data rows read back from each export, in one job."""
+    """(report, export_name, rows, cases) read back from each export, in one job.
+
+    ``cases`` is the sum of the report's count, its last column.
+    """
     parts = []
     for report, path in paths.items():
         back = read_csv(spark, path, reports[report].schema)
-        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(report).alias("report"), F.lit(EXPORT_NAMES[report]).alias("export_name"), "rows"
+        total = F.coalesce(F.sum(F.col(back.columns[-1])), F.lit(0)).cast("long")
+        parts.append(back.agg(F.count(F.lit(1)).alias("rows"), total.alias("cases")).select(
+            F.lit(report).alias("report"), F.lit(EXPORT_NAMES[report]).alias("export_name"), "rows", "cases"
         ))
     out = parts[0]
     for p in parts[1:]:
@@ -67,7 +72,7 @@ def exported_row_counts(spark: SparkSession, reports: dict[str, DataFrame], path
 
 
 def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Register inputs and reports as views, export the reports, return their row counts."""
+    """Register inputs and reports as views, export the reports, return (report, export_name, rows, cases)."""
     register_tables(tables)
     reports = report_set(
         spark.table("CriminalCases"), spark.table("Areas"), spark.table("Premises"),
@@ -80,7 +85,7 @@ def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     counts = exported_row_counts(spark, reports, paths).collect()
     for df in reports.values():
         df.unpersist()
-    schema = "report string, export_name string, rows bigint"
+    schema = "report string, export_name string, rows bigint, cases bigint"
     return spark.createDataFrame([tuple(r) for r in counts], schema)
 
 
@@ -95,10 +100,21 @@ def run_incident_report_job(
     """
     lines = read_export_folder(spark, intake_dir)
     lookups = load_lookups(spark, lookup_dir, lookup_format)
-    cases_path = fresh_dir(spark, "report_job_cases")
-    parse_intake_files(lines).drop("file_name", "line_no").write.parquet(cases_path)
-    fact = spark.read.parquet(cases_path)
-    return publish_reports(spark, {"incidents": fact, **lookups}, out_dir)
+    fact = stored(parse_intake_files(lines).drop("file_name", "line_no"), "report_job_cases")
+    return publish_reports(spark, {"incidents": fact, **lookups}, out_dir).drop("cases")
+
+
+def run_folder_report_job(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
+    """The whole job over one folder holding the case file and its six lookup files.
+
+    The folder has the classic layout of ``sources.delimited.STAR_FILES``; each
+    input may be one file or a folder of part files. A missing input stops the
+    job before anything is read or replaced. Returns (report, export_name,
+    rows, cases), one row per export.
+    """
+    tables = load_star_schema(spark, in_dir)
+    # Five reports read the cases: parse the text once.
+    return publish_reports(spark, tables | {"incidents": stored(tables["incidents"], "report_job_cases")}, out_dir)
 
 
 def export_reports_over_table(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
@@ -162,13 +178,19 @@ def run_adhoc_sql_over_views(spark: SparkSession, tables_dir: str, text: str = A
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run the incident reporting job.")
-    parser.add_argument("--intake", required=True, help="folder of raw pipe-delimited case export files")
-    parser.add_argument("--lookups", required=True, help="folder holding the six lookups")
+    parser.add_argument("--folder", help="one folder holding criminal_cases.csv and the six lookup files")
+    parser.add_argument("--intake", help="folder of raw pipe-delimited case export files")
+    parser.add_argument("--lookups", help="folder holding the six lookups (with --intake)")
     parser.add_argument("--lookup-format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--out", required=True, help="folder receiving the five named exports")
     args = parser.parse_args(argv)
+    if bool(args.folder) == bool(args.intake) or bool(args.intake) != bool(args.lookups):
+        parser.error("give either --folder, or --intake with --lookups")
     spark = SparkSession.builder.appName("incident-report-job").getOrCreate()
-    result = run_incident_report_job(spark, args.intake, args.lookups, args.out, args.lookup_format)
+    if args.folder:
+        result = run_folder_report_job(spark, args.folder, args.out)
+    else:
+        result = run_incident_report_job(spark, args.intake, args.lookups, args.out, args.lookup_format)
     result.show(truncate=False)
     return 0
 

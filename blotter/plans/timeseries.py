@@ -9,10 +9,12 @@ keeps the generated rows proportional to the output.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import day_number, month_number, year_of
+from blotter.functions.dates import day_number, month_number, utc_date, utc_instant, year_of
 from blotter.operators.aggregates import join_lookup
 from blotter.operators.materialize import checkpointed
 from blotter.sources.tables import Tables
@@ -195,6 +197,53 @@ def monthly_count_forecast(
     )
 
 
+def late_filing_nowcast(incidents: DataFrame, cutoff: datetime) -> DataFrame:
+    """Monthly case counts as filed before ``cutoff``, and as expected once all reports are in.
+
+    ``cutoff`` is the start of a month (UTC). Cases are counted once by month
+    of occurrence and filing lag in months; everything after that works on this
+    small triangle. The development factor of a lag is the growth that months
+    old enough to show it had from the lag before, and a month's expected count
+    is its filed count times the factors of all lags still to come. Months
+    without cases are present, from the first month of filing on.
+    """
+    last = cutoff.year * 12 + cutoff.month - 2  # the month before the cutoff
+    filed = incidents.where((F.col("reported_at") < utc_instant(cutoff)) & F.col("date_occured").isNotNull())
+    month, reported = month_number("date_occured"), month_number(utc_date("reported_at"))
+    cells = filed.groupBy(month.alias("m"), F.greatest(reported - month, F.lit(0)).alias("lag")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(reported).alias("first_filed")
+    )
+    cells = checkpointed(cells)
+    months = cells.agg(F.min("first_filed").alias("a")).where("a is not null").select(
+        F.explode(F.sequence("a", F.lit(last))).alias("month")
+    )
+    triangle = months.join(cells, F.col("m") == F.col("month"), "left").withColumn("age", last - F.col("month"))
+    # A cell counts in C(m, j) for lags j from its own to the month's age: an entry and an exit.
+    steps = F.array(
+        F.struct(F.col("lag").alias("j"), F.col("n").alias("reached"), F.lit(0).cast("long").alias("before")),
+        F.struct((F.col("lag") + 1).alias("j"), F.lit(0).cast("long").alias("reached"), F.col("n").alias("before")),
+        F.struct((F.col("age") + 1).alias("j"), (-F.col("n")).alias("reached"), (-F.col("n")).alias("before")),
+    )
+    sums = triangle.where("n is not null").select(F.explode(steps).alias("s")).select("s.*")
+    # Every lag up to the greatest age, also those that no case had.
+    lags = months.select((last - F.col("month")).alias("j"), F.lit(0).cast("long").alias("reached"), F.lit(0).cast("long").alias("before"))
+    sums = sums.unionByName(lags).groupBy("j").agg(F.sum("reached").alias("reached"), F.sum("before").alias("before"))
+    running = Window.orderBy("j")
+    sums = sums.select("j", F.sum("reached").over(running).alias("reached"), F.sum("before").over(running).alias("before"))
+    factor = F.when((F.col("j") > 0) & (F.col("before") > 0), F.col("reached") / F.col("before")).otherwise(1.0)
+    counts = triangle.groupBy("month", "age").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("filed"))
+    to_come = Window.orderBy(F.desc("j")).rowsBetween(Window.unboundedPreceding, -1)
+    growth = sums.join(months, F.col("j") == last - F.col("month"), "left_semi").select(
+        "j", F.coalesce(F.product(factor).over(to_come), F.lit(1.0)).alias("growth")
+    )
+    return counts.join(growth, F.col("age") == F.col("j")).select(
+        F.floor(F.col("month") / 12).cast("int").alias("Year"),
+        (F.col("month") % 12 + 1).cast("int").alias("Month"),
+        "filed",
+        (F.col("filed") * F.col("growth")).alias("expected"),
+    )
+
+
 # Entry points over a folder of stored tables.
 
 def run_rolling_28_day_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,3 +270,10 @@ def run_area_day_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_monthly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return monthly_count_forecast(t.incidents, t.areas)
+
+
+NOWCAST_CUTOFF = datetime(2024, 7, 1)
+
+
+def run_late_filing_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_filing_nowcast(Tables(spark, tables_dir).incidents, NOWCAST_CUTOFF)
