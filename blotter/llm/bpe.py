@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
@@ -17,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blotter.llm.pair_merges import PairTable, merge_all
 from blotter.llm.scratch import read_documents
@@ -116,8 +117,11 @@ def encode_text(text: Column, tokenizer: str) -> Column:
     """Token ids of a text column; a null text gives no ids. Special strings become their own ids."""
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return id_lists(*load_bpe(tokenizer).encode([t or "" for t in texts.to_pylist()]))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load_bpe(tokenizer)
+        for texts in batches:
+            yield id_lists(*bpe.encode([t or "" for t in texts.to_pylist()]))
+        bpe.words.forget()
 
     return encoded(text)
 
@@ -142,10 +146,36 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
     return docs.withColumn(ids, encode_text(F.col(text), tokenizer))
 
 
-@F.arrow_udf(StringType())
-def ids_sha256(lists: pa.Array) -> pa.Array:
+def ids_sha256(ids: np.ndarray) -> str:
     """Hash of ids written as little-endian unsigned 32-bit numbers."""
-    return pa.array([sha256(np.asarray(x.values, dtype="<u4").tobytes()).hexdigest() for x in lists], pa.string())
+    return sha256(ids.astype("<u4").tobytes()).hexdigest()
+
+
+ROUND_TRIP = StructType([
+    StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())
+])
+
+
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """Number and hash of a text's ids, and hash of the text that they decode to.
+
+    In one function, as Spark would encode a text again for each column that
+    uses its ids.
+    """
+
+    @F.arrow_udf(ROUND_TRIP)
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load_bpe(tokenizer)
+        for texts in batches:
+            ids, lengths = bpe.encode([t or "" for t in texts.to_pylist()])
+            ends = np.cumsum(lengths)
+            own = [ids[end - n : end] for end, n in zip(ends.tolist(), lengths.tolist())]
+            decoded = [sha256(bpe.decode(x).encode()).hexdigest() for x in own]
+            columns = [pa.array(lengths, pa.int64()), pa.array(map(ids_sha256, own), pa.string()), pa.array(decoded, pa.string())]
+            yield pa.StructArray.from_arrays(columns, ROUND_TRIP.names)
+        bpe.words.forget()
+
+    return checked(text)
 
 
 def default_tokenizer(name: str) -> str:
@@ -156,10 +186,4 @@ def run_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | No
     """Encode every document, decode the ids again and return digests of both."""
     tokenizer = tokenizer or default_tokenizer("byte_bpe_50k.json")
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
-    encoded = encode_documents(docs, tokenizer).drop("text")
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("token_ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", round_trip(F.col("text"), tokenizer).alias("r")).select("doc_id", "r.*")

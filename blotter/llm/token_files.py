@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.bpe import default_tokenizer, id_lists
 from blotter.llm.scratch import Scratch, read_documents
-from blotter.llm.words import BEFORE_SPACE, WordIds
+from blotter.llm.words import WordIds, parted
 
 MARK = b"TOKZ"
 HEADER = 48
@@ -68,7 +68,7 @@ def _word_ids(tokenizer: str) -> WordIds:
     def encode_group(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The library's result objects are costly, so words go as running text
         # where a space parts them, and the sizes of the tokens tell them apart.
-        apart = (i for i, (a, b) in enumerate(pairwise(words), 1) if not BEFORE_SPACE.search(a[-1:] + b[:2]))
+        apart = (i for i, (a, b) in enumerate(pairwise(words), 1) if not parted(a, b))
         texts = ["".join(words[i:j]) for i, j in pairwise([0, *apart, len(words)])]
         ids = np.array(list(chain.from_iterable(ids_of(texts))), np.int32)
         ends = np.r_[0, np.cumsum(size_of[ids])]
@@ -95,8 +95,11 @@ def _documents(texts: list[str], tokenizer: str, end_id: int, dtype: str) -> Ite
 
 def _train_dictionary(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, dtype: str) -> bytes:
     """A dictionary from a bounded sample; empty if there are too few documents to train one."""
+    # A share of all documents about ten times the sample, whatever their number.
+    share = F.lit(int(min(1.0, 10 * SAMPLE_DOCS / max(1, docs.count())) * 1_000_000))
     rows = (
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        .where(F.pmod(F.xxhash64(F.col("key")), F.lit(1_000_000)) < share)
         .where(F.octet_length("text").between(1, SAMPLE_BYTES))
         .orderBy(F.xxhash64("key", "text"))
         .limit(SAMPLE_DOCS)
@@ -165,6 +168,7 @@ def write_token_files(
             }
             offset, before = offset + int(sizes.sum()), before + int(counts.sum())
             yield pa.RecordBatch.from_pydict(columns)
+        _word_ids(tokenizer).forget()
         if out is not None:
             out.close()
 

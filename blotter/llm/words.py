@@ -18,7 +18,7 @@ import numpy as np
 # words is emptied once it holds more than this many, so that neither long texts nor long runs
 # need more memory.
 SLICE = 1 << 20
-MAX_WORDS = 300_000
+MAX_WORDS = 600_000
 
 # Where a space starts a new word for tokenizers that join one space to the
 # word after it: between two characters that are no white space.
@@ -26,6 +26,13 @@ BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 _DOUBLE = re.compile(r" \s|\s ")
 
 
+def parted(before: str, after: str) -> bool:
+    """Whether a space between two neighbouring words parts them."""
+    if after[:1] == " " and "!" <= after[1:2] <= "~" and "!" <= before[-1:] <= "~":
+        return True
+    return bool(BEFORE_SPACE.search(before[-1:] + after[:2]))
+
+
 def split_words(text: str) -> list[str]:
     """``text`` cut before its spaces; runs of white space stay in one piece."""
     if "\0" in text or _DOUBLE.search(text):
@@ -61,9 +68,10 @@ class WordIds:
         self._encode = encode
         self._split = split
         self._boundary = boundary
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of words, as at the end of a task."""
         # A word met for the first time gets the next number.
         self._slots: defaultdict[str, int] = defaultdict()
         self._slots.default_factory = self._slots.__len__
@@ -73,7 +81,7 @@ class WordIds:
 
     def _slots_of(self, words: list[str]) -> np.ndarray:
         if len(self._slots) > MAX_WORDS:
-            self._forget()
+            self.forget()
         known = len(self._slots)
         slots = np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
         fresh = list(islice(reversed(self._slots), len(self._slots) - known))[::-1]

@@ -262,6 +262,17 @@ def test_wrapped_notices_and_reserved_rights_are_found(spark):
     assert len(found) == 3
 
 
-def test_id_digest(spark):
-    ids = spark.createDataFrame([([1, 70_000],), ([],)], "ids array<int>").select(bpe.ids_sha256("ids").alias("d")).collect()
-    assert [r.d for r in ids] == [hashlib.sha256(np.array(x, "<u4").tobytes()).hexdigest() for x in ([1, 70_000], [])]
+def test_round_trip_digests(spark):
+    library = Tokenizer.from_file(TOKENIZER)
+    rows = frame(spark, ODD).select("doc_id", bpe.round_trip(F.col("text"), TOKENIZER).alias("r")).select("doc_id", "r.*").collect()
+    for row in rows:
+        ids = library.encode(ODD[row.doc_id] or "", add_special_tokens=False).ids
+        back = library.decode(ids, skip_special_tokens=False)
+        want = [hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4").tobytes(), back.encode())]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *want]
+
+
+def test_words_with_equal_checksums_stay_apart(spark):
+    # Words of equal length whose CRC-32 agrees for every start value.
+    rows = near_duplicates.near_duplicates(frame(spark, ["hxcmqurip", "oxexryexh"])).collect()
+    assert {r.component_id for r in rows} == {0, 1}
