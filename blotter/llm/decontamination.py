@@ -15,7 +15,7 @@ is also found if they cover 80 % of it.
 from __future__ import annotations
 
 import re
-from zlib import crc32
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
+from xxhash import xxh3_64_intdigest
 
 from blotter.llm.scratch import Scratch, free_name, hinted, read_documents
 from blotter.sources.tables import table_path
@@ -60,12 +61,17 @@ class _Words(dict):
         elif len(self) > size:
             self.clear()
 
+    def forget(self) -> None:
+        """Free the memory, as at the end of a task."""
+        self.clear()
+        self.__dict__.clear()
+
     def __missing__(self, word: str) -> int:
         """Hash in lower case, fixed placeholder type, whether capitalized, whether it ends a sentence."""
         core = word.strip(_EDGES)
         low = core.lower()
-        data, i = low.encode(), len(self)
-        self.hashes[i] = (crc32(data) << 32) | crc32(data, 77)
+        i = len(self)
+        self.hashes[i] = xxh3_64_intdigest(low.encode())
         self.kinds[i] = NUMBER if _NUMBER.fullmatch(word) else UNIT if (low or word) in _UNITS else 0
         self.capital[i], self.stop[i] = core[:1].isupper(), word[-1] in ".!?:"
         self[word] = i
@@ -129,8 +135,10 @@ def _window_lists(texts: pa.Array, every: bool) -> pa.Array:
 
 
 @F.arrow_udf(ArrayType(_WINDOWS))
-def _text_windows(texts: pa.Array) -> pa.Array:
-    return _window_lists(texts, False)
+def _text_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield _window_lists(texts, False)
+    _words.forget()
 
 
 @F.arrow_udf(ArrayType(_WINDOWS))

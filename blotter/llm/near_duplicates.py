@@ -14,13 +14,13 @@ and a block returns only links that connect something new.
 
 from __future__ import annotations
 
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from xxhash import xxh3_64_intdigest
 
 from blotter.llm.components import connected_components
 from blotter.llm.scratch import Scratch, free_name, hinted, read_documents
@@ -61,10 +61,7 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    # Two checksums per word make 64 bits.
-    low = np.fromiter(map(crc32, words), np.uint64, len(words))
-    high = np.fromiter((crc32(w, 0x5BD1E995) ^ len(w) for w in words), np.uint64, len(words))
-    hashes = _mixed((high << np.uint64(32)) | low)
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(SHINGLE, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
