@@ -32,7 +32,7 @@ WINDOW = 5
 COVERED = 0.8
 CONSISTENT = 0.8
 
-NUMBER, UNIT, NAME = 1, 2, 3
+NUMBER, UNIT, NAME, START = 1, 2, 3, 4
 _NUMBER = re.compile(r"[^\w]*[\d][\d.,:/%°]*[^\w]*")
 # Spelled-out and abbreviated units of measure and money.
 _UNITS = set(
@@ -42,6 +42,10 @@ _UNITS = set(
     "second seconds minute minutes hour hours day days week weeks month months year years "
     "dollar dollars cent cents euro euros percent degrees".split()
 )
+_NUMBER_WORDS = set(
+    "two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
+    "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million dozen".split()
+)
 _EDGES = ".,;:!?()[]\"'“”‘’«»"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,7 +76,7 @@ class _Words(dict):
         low = core.lower()
         i = len(self)
         self.hashes[i] = xxh3_64_intdigest(low.encode())
-        self.kinds[i] = NUMBER if _NUMBER.fullmatch(word) else UNIT if (low or word) in _UNITS else 0
+        self.kinds[i] = NUMBER if _NUMBER.fullmatch(word) or low in _NUMBER_WORDS else UNIT if (low or word) in _UNITS else 0
         self.capital[i], self.stop[i] = core[:1].isupper(), word[-1] in ".!?:"
         self[word] = i
         return i
@@ -89,9 +93,11 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     _words.reserve(len(words))
     seen = np.fromiter(map(_words.__getitem__, words), np.int64, len(words))
     kinds = _words.kinds[seen]
-    # A capital inside a sentence marks a name.
+    # A capital inside a sentence marks a name. The word a sentence starts with may be
+    # one as well, so it is a placeholder of its own.
     inside = np.r_[False, ~_words.stop[seen[:-1]]]
-    return _words.hashes[seen], np.where((kinds == 0) & _words.capital[seen] & inside, np.int8(NAME), kinds)
+    capital = np.where(inside, np.int8(NAME), np.int8(START))
+    return _words.hashes[seen], np.where((kinds == 0) & _words.capital[seen], capital, kinds)
 
 
 def _hashed(tokens: np.ndarray) -> np.ndarray:

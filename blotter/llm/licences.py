@@ -110,7 +110,10 @@ def train_licence_model(docs: DataFrame, key: str = "doc_id", text: str = "text"
     empty corpus only the notices teach, and the threshold is one half.
     """
     spark = docs.sparkSession
-    background = _paragraphs(docs, key, text).select("content").orderBy(F.xxhash64("content")).limit(BACKGROUND)
+    # As many documents as paragraphs are wanted, drawn by hash, whatever the size of the corpus.
+    share = F.lit(int(min(1.0, BACKGROUND / max(1, docs.count())) * 1_000_000))
+    drawn = docs.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < share)
+    background = _paragraphs(drawn, key, text).select("content").orderBy(F.xxhash64("content")).limit(BACKGROUND)
     background = background.withColumn("words", _words(F.col("content")))
     background = _resemblance(background, None).where(F.col("resemblance") < RESEMBLANCE).select("content", "words")
     background = Scratch(spark, "licences").keep(background.withColumn("family", F.lit("unknown")), "background")
@@ -136,15 +139,36 @@ def train_licence_model(docs: DataFrame, key: str = "doc_id", text: str = "text"
     return LicenceModel(model, max(0.5, limit or 0.0))
 
 
-def _wrapped(docs: DataFrame, key: str, text: str) -> DataFrame:
+def _notice_words(notice: str) -> set[str]:
+    return set("".join(c if c.isalpha() else " " for c in notice.lower()).split())
+
+
+_COMMON = set("a and any are be by can except for in is it may not of or that the this to under use with without you".split())
+
+
+def _telling_words() -> list[str]:
+    """Words of which every text that resembles a notice has at least one.
+
+    Such a text holds 60 % of the notice's words, so it cannot miss all of some
+    of them once these are more than 40 %. The choice leaves out common words.
+    """
+    telling = set()
+    for notices in NOTICES.values():
+        for words in map(_notice_words, notices):
+            telling |= set(sorted(words, key=lambda w: (w in _COMMON, -len(w), w))[: int((1 - RESEMBLANCE) * len(words)) + 1])
+    return sorted(telling)
+
+
+def _wrapped(docs: DataFrame, near: DataFrame, key: str, text: str) -> DataFrame:
     """``key``, ``paragraph``, ``lines`` and ``words`` of every two to six neighbouring lines without a blank one.
 
-    Documents that do not hold enough words of any notice are left out at once.
+    Only lines around those in ``near`` (key, paragraph) are put together.
     """
-    docs = docs.where(F.col(text).contains("\n")).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    docs = docs.withColumn("words", F.array_distinct(_words(F.col("text"))))
-    docs = _resemblance(docs, None).where(F.col("resemblance") >= RESEMBLANCE).select("key", F.split("text", "\n").alias("all"))
-    starts = docs.select("key", "all", F.explode(F.sequence(F.lit(0), F.size("all") - 1)).alias("paragraph"))
+    at = near.groupBy(F.col("key").alias("_key")).agg(F.collect_set("paragraph").alias("at"))
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(at, F.expr("key <=> _key"))
+    docs = docs.select("key", "at", F.split("text", "\n").alias("all"))
+    before = F.transform("at", lambda p: F.sequence(F.greatest(F.lit(0), p - WRAPPED + 1), p))
+    starts = docs.select("key", "all", F.explode(F.array_distinct(F.flatten(before))).alias("paragraph"))
     near = starts.select("key", "paragraph", F.slice("all", F.col("paragraph") + 1, WRAPPED).alias("near"))
     spans = near.select("key", "paragraph", "near", F.explode(F.sequence(F.lit(1), F.size("near"))).alias("lines"))
     spans = spans.where("lines > 1").withColumn("near", F.slice("near", F.lit(1), F.col("lines")))
@@ -171,7 +195,7 @@ def _resemblance(paragraphs: DataFrame, family: str | None) -> DataFrame:
     shares = []
     for name, notices in NOTICES.items():
         for notice in notices:
-            words = {w for w in "".join(c if c.isalpha() else " " for c in notice.lower()).split()}
+            words = _notice_words(notice)
             array = F.array(*[F.lit(w) for w in sorted(words)])
             share = F.size(F.array_intersect("words", array)) / len(words)
             shares.append(F.when(F.col(family) == name, share).otherwise(0.0) if family else share)
@@ -191,8 +215,11 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
         predicted = model.predict(paragraphs).where("family != 'unknown'")
         return _resemblance(predicted, "family").where(F.col("resemblance") >= RESEMBLANCE).drop("words")
 
-    single = scratch.keep(notices(paragraphs), "single")
-    wrapped = notices(_wrapped(docs, key, text)).alias("w")
+    # A text that resembles no notice is never reported, so only lines with a telling word go on.
+    telling = F.array(*[F.lit(w) for w in _telling_words()])
+    near = scratch.keep(paragraphs.where(F.arrays_overlap("words", telling)), "near")
+    single = scratch.keep(notices(near), "single")
+    wrapped = notices(_wrapped(docs, near, key, text)).alias("w")
     alone = single.select("key", "family", "paragraph").alias("s")
     inside = F.expr("s.key <=> w.key and s.family = w.family and s.paragraph >= w.paragraph and s.paragraph < w.paragraph + w.lines")
     wrapped = _without_overlaps(wrapped.join(alone, inside, "left_anti"))

@@ -23,7 +23,8 @@ MAX_WORDS = 600_000
 # Where a space starts a new word for tokenizers that join one space to the
 # word after it: between two characters that are no white space.
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-_DOUBLE = re.compile(r" \s|\s ")
+# Begins with a plain space, which the search for it can jump to.
+_DOUBLE = re.compile(r" (?:\s|(?<=\s ))")
 
 
 def parted(before: str, after: str) -> bool:

@@ -233,6 +233,26 @@ def test_reworded_benchmark_items_are_found(spark):
     assert mixed != changed
 
 
+def word_problem(values):
+    """A made-up question of several sentences; names and numbers vary."""
+    a, b, n, m, k = values
+    return (
+        f"{a} runs a small bakery near the harbour. Every morning {a} bakes {n} loaves of bread before the shop opens. "
+        f"{b} comes by with a van and takes {m} loaves to the market square. {b} pays {k} dollars for each of them at once. "
+        f"How much money does {a} have when the van has left the yard?"
+    )
+
+
+def test_reworded_questions_of_several_sentences_are_found(spark):
+    names = ["Anna", "Peter", "Maria", "Omar", "Ingrid", "Tom", "Lucia", "Wei"]
+    chosen = [(*_random.sample(names, 2), *_random.sample(range(2, 90), 3)) for _ in range(40)]
+    other = "Peter paints a long fence behind the old school. Every day Peter uses 3 buckets of paint before it gets dark. How many days does he need?"
+    texts = [f"{prose(20)}. {word_problem(c)} {prose(20)}" for c in chosen] + [f"{prose(20)}. {other} {prose(9)}"] * 5
+    items = spark.createDataFrame([(1, word_problem(("Mary", "John", 12, 7, 3)))], "item_id bigint, text string")
+    found = {r.doc_id for r in decontamination.contaminated(frame(spark, texts), items).collect()}
+    assert len(found & set(range(40))) >= 36 and not found - set(range(40))
+
+
 def test_benchmark_items_are_found_in_any_case(spark):
     item = "When Anna Berg met Carl Dahl in Oslo they told Emil Falk and Greta Holm that Ivar Juhl had left Karin Lund for Malmo"
     texts = [f"{prose(20)} {copy} {prose(20)}" for copy in (item, item.upper(), item.lower(), item.title())] + [prose(60).upper()]
