@@ -1,7 +1,8 @@
 -- Monthly cases as filed before July 2024 and as expected, by development factors per filing lag.
 WITH r AS (
-  SELECT year(date_occured) * 12 + month(date_occured) - 1 AS m, year(reported_at) * 12 + month(reported_at) - 1 AS f
-  FROM incidents WHERE date_occured IS NOT NULL AND reported_at < TIMESTAMP '2024-07-01'
+  SELECT year(date_occured) * 12 + month(date_occured) - 1 AS m, year(filed_at) * 12 + month(filed_at) - 1 AS f
+  FROM (SELECT date_occured, reported_at AT TIME ZONE 'UTC' AS filed_at FROM incidents)
+  WHERE date_occured IS NOT NULL AND filed_at < TIMESTAMP '2024-07-01'
 ), months AS (
   SELECT unnest(generate_series((SELECT min(f) FROM r), 2024 * 12 + 5)) AS m
 ), aged AS (
