@@ -1,9 +1,10 @@
 """Fuzzy deduplication of lines, with DataFrame functions only.
 
-A line is the set of its character shingles. Minima of the shingle hashes give
-eight band keys. The lines of a band are compared with its smallest and largest
-line on their exact sets, linked at a Jaccard similarity of 0.8, and joined into
-components by a distributed union-find. The first line of each component stays, the others go.
+Minima over the hashes of a line's character shingles give twelve band keys.
+These shingles are long, so that unlike lines hardly ever share a band. Lines that
+do share one are compared by their exact sets of 5-character shingles, linked
+at a Jaccard similarity of 0.8, and joined into components by a distributed
+union-find. The first line of each component stays, the others go.
 
 Equal lines are one node from the start, so a line that millions of documents
 share costs one row after the first aggregation.
@@ -23,13 +24,14 @@ SHINGLE = 12
 
 # Hashes are spread evenly, so the ones next to a fixed point are as good as
 # minima of a hash function of its own. The three hashes after each point, and
-# the three before it, make a band: lines at the threshold miss all eight bands
-# at most three times in a thousand.
-_POINTS = [-(1 << 63), -(1 << 62), 0, 1 << 62]
+# the three before it, make a band. A changed word spoils up to three of these
+# shingles: lines that keep two thirds of them miss all twelve bands in 1.5 % of cases.
+_POINTS = [(i << 64) // 6 - (1 << 63) for i in range(6)]
 BANDS, ROWS = 2 * len(_POINTS), 3
 
 _AT_WORDS = rf"(?s)(?<![^ ])(?=(.{{1,{SHINGLE}}}))"
 _EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}|^.+))"
+_COMPARED = r"(?s)(?=(.{5}|^.+))"
 
 
 def _with_shingles(lines: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def _with_shingles(lines: DataFrame) -> DataFrame:
 
 
 def _with_bands(lines: DataFrame) -> DataFrame:
-    """Adds the band keys ``band0`` to ``band7`` of the sorted hashes in ``set``."""
+    """Adds the band keys ``band0`` to ``band11`` of the sorted hashes in ``set``."""
     n = F.size("set")
     below = [F.lit(0), *[F.size(F.filter("set", lambda x, p=p: x < p)) for p in _POINTS[1:]]]
     # The hashes form a ring: the first follows the last.
@@ -60,39 +62,74 @@ def _with_bands(lines: DataFrame) -> DataFrame:
     return lines.withColumns({f"band{b}": key for b, key in enumerate(keys)})
 
 
-def _candidates(banded: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs ``a < b``: every line of a band with the band's smallest and its largest line."""
-    ends = banded.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    ends = scratch.keep(ends, "bands")
-    pairs = banded.join(hinted(ends, ends.count()), "band").select("line", F.explode(F.array("low", "high")).alias("end"))
-    return pairs.where("line != end").select(F.least("line", "end").alias("a"), F.greatest("line", "end").alias("b")).distinct()
+def _with_ends(banded: DataFrame, turn: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``a < b``: every line of a band with two of its lines, others in every turn, unless they are linked already."""
+    order = F.xxhash64(F.lit(turn), F.col("line"))
+    one = F.struct("line", "component")
+    ends = banded.groupBy("band").agg(F.min_by(one, order).alias("low"), F.max_by(one, order).alias("high"))
+    ends = scratch.keep(ends, "ends")
+    pairs = banded.join(hinted(ends, ends.count()), "band")
+    pairs = pairs.select("line", "component", F.explode(F.array("low", "high")).alias("end")).where("component != end.component")
+    return pairs.select(F.least("line", "end.line").alias("a"), F.greatest("line", "end.line").alias("b")).distinct()
 
 
-def _band_pairs(banded: DataFrame) -> DataFrame:
-    """``band`` and ``line`` for every two bands a line shares with others.
-
-    Lines of one band may have only a phrase in common. Two bands together
-    bring the similar ones among them to a bucket of their own.
-    """
-    shared = banded.groupBy("line").agg(F.sort_array(F.collect_set("band")).alias("bands"))
-    both = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y)))
-    return shared.select("line", F.explode(F.flatten(both)).alias("band"))
+def _across(banded: DataFrame) -> DataFrame:
+    """All pairs ``a < b`` of lines that share a band and are not linked yet."""
+    other = banded.select("band", F.col("line").alias("b"), F.col("component").alias("of_b"))
+    pairs = banded.join(other, "band").where("line < b and component != of_b")
+    return pairs.select(F.col("line").alias("a"), "b").distinct()
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, lines: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
-    """The pairs of line hashes ``a``, ``b`` whose exact similarity reaches the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = scratch.keep(wanted, "wanted")
+def _open_bands(banded: DataFrame, links: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The lines of bands that hold several components, and how many pairs across components there are."""
+    found = connected_components(links, scratch).withColumnRenamed("node", "line")
+    placed = banded.select("band", "line").join(hinted(found, found.count()), "line", "left")
+    placed = scratch.keep(placed.select("band", "line", F.coalesce("component", "line").alias("component")), "placed")
+    parts = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
+    bands = parts.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
+    bands = bands.select("band", ((F.col("n") * F.col("n") - F.col("inside")) / 2).alias("pairs")).where("pairs > 0")
+    bands = scratch.keep(bands, "open-bands")
+    size = bands.agg(F.count("*"), F.sum("pairs")).first()
+    return scratch.keep(placed.join(hinted(bands.select("band"), size[0]), "band"), "open"), int(size[1] or 0)
+
+
+def _links(banded: DataFrame, sets: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect all lines of a band whose exact similarity reaches the threshold.
+
+    Comparing each line with two of its band joins large groups of near copies
+    in a few turns. Once the pairs across components are no more than the rows of
+    ``banded``, or a turn no longer halves them, all of these are compared.
+    """
+    few = banded.count()
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("x")), "a").join(
+            sets.select(F.col("line").alias("b"), F.col("set").alias("y")), "b"
+        )
+        shared = F.size(F.array_intersect("x", "y"))
+        return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+    rest, left, turn = banded.withColumn("component", F.col("line")), None, 0
+    links = None
+    while True:
+        new = scratch.keep(confirmed(_with_ends(rest, turn, scratch)), "links")
+        links = new if links is None else links.unionByName(new)
+        before, turn = left, turn + 1
+        rest, left = _open_bands(rest, links, scratch)
+        if left <= few or (before is not None and 2 * left > before):
+            return links.unionByName(scratch.keep(confirmed(_across(rest)), "links")) if left else links
+
+
+def _compared_sets(banded: DataFrame, signed: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """``line`` and ``set``, the hashes of its 5-character shingles at every position, for the lines in ``banded``."""
+    wanted = scratch.keep(banded.select("line").distinct(), "wanted")
     places = signed.select("line", "key", "at").join(hinted(wanted, wanted.count()), "line")
     places = places.groupBy("line").agg(F.min(F.struct("key", "at")).alias("place")).select("line", "place.*")
     places = scratch.keep(places, "places")
     found = lines.join(hinted(places, places.count()), ["key", "at"]).select("line", F.lower("content").alias("content"))
-    sets = scratch.keep(_with_shingles(found).select("line", "set").dropDuplicates(["line"]), "sets")
-    both = pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("x")), "a").join(
-        sets.select(F.col("line").alias("b"), F.col("set").alias("y")), "b"
-    )
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    shingles = F.regexp_extract_all("content", F.lit(_COMPARED), F.lit(1))
+    found = found.select("line", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("set"))
+    return scratch.keep(found.dropDuplicates(["line"]), "sets")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,12 +151,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "
     # Equal lines are one from here on.
     classes = signed.groupBy("line").agg(F.count("*").alias("n"), *[F.min(b).alias(b) for b in bands])
     classes = scratch.keep(classes, "classes")
-    banded = classes.select("line", F.explode(F.array(*bands)).alias("band"))
+    banded = classes.select("line", F.explode(F.array_distinct(F.array(*bands))).alias("band"))
     crowded = scratch.keep(banded.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1").select("band"), "crowded")
     banded = scratch.keep(banded.join(hinted(crowded, crowded.count()), "band"), "banded")
-    pairs = _candidates(banded, scratch).unionByName(_candidates(_band_pairs(banded), scratch))
-    pairs = scratch.keep(pairs.distinct(), "pairs")
-    links = _confirmed(pairs, signed, lines, scratch, similarity)
+    links = _links(banded, _compared_sets(banded, signed, lines, scratch), scratch, similarity)
     found = connected_components(links, scratch).withColumnRenamed("node", "line")
 
     repeated = classes.select("line", "n").join(found, "line", "left").where("n > 1 or component is not null")
@@ -135,16 +170,17 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: st
     """``docs`` with repeated lines cut from the text, and a last column ``dropped_lines``.
 
     The numbers of the cut lines are null where nothing was cut. A document
-    that loses every line stays, with an empty text.
+    that loses every line stays, with an empty text. If ``docs`` has a column
+    of that name, the new one gets underscores appended.
     """
+    numbers = free_name(docs, "dropped_lines")
     gone = repeated_lines(docs, similarity, key, text)
-    gone = gone.select(F.col(key).alias(free_name(docs, "gone_key")), F.col("dropped").alias("dropped_lines"))
+    gone = gone.select(F.col(key).alias(free_name(docs, "gone_key")), F.col("dropped").alias(numbers))
     gone = Scratch(docs.sparkSession, "lines").keep(gone, "dropped")
-    docs = docs.drop("dropped_lines")
     joined = docs.join(hinted(gone, gone.count()), F.col(key) == gone[gone.columns[0]], "left")
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("dropped_lines", i))
-    cut = F.when(F.col("dropped_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn(text, cut).select(*docs.columns, "dropped_lines")
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(numbers, i))
+    cut = F.when(F.col(numbers).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    return joined.withColumn(text, cut).select(*docs.columns, numbers)
 
 
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,6 +201,42 @@ def test_copies_of_short_lines_and_of_lines_without_spaces_go(spark):
     assert {r.doc_id: r.dropped for r in rows} == {1: [0, 3, 5]}
 
 
+def shingles(line):
+    return {line[i : i + 5] for i in range(len(line) - 4)}
+
+
+def test_lines_with_one_changed_word_are_found(spark):
+    lines, similar = [], set()
+    for i in range(400):
+        line = prose(10 + i % 30)
+        words = line.split()
+        words[_random.randrange(len(words))] = "other"
+        lines += [line, " ".join(words)]
+        a, b = shingles(lines[-2]), shingles(lines[-1])
+        if len(a & b) >= 0.8 * len(a | b):
+            similar.add(2 * i + 1)
+    dropped = {r.doc_id for r in line_dedup.repeated_lines(frame(spark, lines)).collect()}
+    assert dropped <= similar and len(similar) > 200 and len(dropped) >= 0.95 * len(similar)
+
+
+def test_similar_lines_among_unlike_ones_with_the_same_phrase_are_found(spark):
+    phrase = prose(60)
+    lines = [f"{phrase} {prose(60)}" for _ in range(40)]
+    lines += [f"{line} end" for line in lines]
+    dropped = {r.doc_id for r in line_dedup.repeated_lines(frame(spark, lines)).collect()}
+    assert dropped == set(range(40, 80))
+
+
+def test_an_input_column_named_like_the_cut_lines_stays(spark):
+    docs = frame(spark, ["same line", "same line"]).withColumn("dropped_lines", F.lit("mine"))
+    cut = line_dedup.drop_repeated_lines(docs)
+    assert cut.columns[-2:] == ["dropped_lines", "dropped_lines_"]
+    assert [(r.text, r.dropped_lines, r.dropped_lines_) for r in cut.orderBy("doc_id").collect()] == [
+        ("same line", "mine", None),
+        ("", "mine", [0]),
+    ]
+
+
 def test_line_groups_equal_brute_force(spark):
     lines = []
     for words in (prose(n).split() for n in (9, 14, 30, 80)):
@@ -210,7 +246,7 @@ def test_line_groups_equal_brute_force(spark):
                 copy[i] = "changed"
             lines.append(" ".join(copy))
     _random.shuffle(lines)
-    sets = [{x[i : i + 12] for i in range(len(x)) if i == 0 or x[i - 1] == " "} for x in lines]
+    sets = [shingles(x) for x in lines]
     component = list(range(len(lines)))
     for _ in lines:
         for i, a in enumerate(sets):
