@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeated lines go; a document goes only if nothing but repeated lines was in it."""
     cut = drop_repeated_lines(docs)
-    left = cut.where(F.col("dropped_lines").isNull() | (F.length(F.trim("text")) > 0)).select(*docs.columns)
+    left = cut.where(F.col(cut.columns[-1]).isNull() | (F.length(F.trim("text")) > 0)).select(*docs.columns)
     if "n_chars" not in docs.columns:
         return left
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
