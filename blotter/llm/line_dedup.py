@@ -1,6 +1,6 @@
 """Fuzzy deduplication of lines, with DataFrame functions only.
 
-Minima over the hashes of a line's character shingles give twelve band keys.
+Minima over the hashes of a line's character shingles give eight band keys.
 These shingles are long, so that unlike lines hardly ever share a band. Lines that
 do share one are compared by their exact sets of 5-character shingles, linked
 at a Jaccard similarity of 0.8, and joined into components by a distributed
@@ -23,11 +23,15 @@ FEW_WORDS = 8
 SHINGLE = 12
 
 # Hashes are spread evenly, so the ones next to a fixed point are as good as
-# minima of a hash function of its own. The three hashes after each point, and
-# the three before it, make a band. A changed word spoils up to three of these
-# shingles: lines that keep two thirds of them miss all twelve bands in 1.5 % of cases.
-_POINTS = [(i << 64) // 6 - (1 << 63) for i in range(6)]
-BANDS, ROWS = 2 * len(_POINTS), 3
+# minima of a hash function of its own. The two hashes after each point, and
+# the two before it, make a band. A changed word spoils up to three of these
+# shingles: lines that keep two thirds of them miss all eight bands in 1 % of cases.
+_POINTS = [-(1 << 63), -(1 << 62), 0, 1 << 62]
+BANDS, ROWS = 2 * len(_POINTS), 2
+
+# 64-bit words of the bitmap of a set.
+WORDS = 16
+MAX_BROADCAST_MARKS = 500_000
 
 _AT_WORDS = rf"(?s)(?<![^ ])(?=(.{{1,{SHINGLE}}}))"
 _EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}|^.+))"
@@ -49,7 +53,7 @@ def _with_shingles(lines: DataFrame) -> DataFrame:
 
 
 def _with_bands(lines: DataFrame) -> DataFrame:
-    """Adds the band keys ``band0`` to ``band11`` of the sorted hashes in ``set``."""
+    """Adds the band keys ``band0`` to ``band7`` of the sorted hashes in ``set``."""
     n = F.size("set")
     below = [F.lit(0), *[F.size(F.filter("set", lambda x, p=p: x < p)) for p in _POINTS[1:]]]
     # The hashes form a ring: the first follows the last.
@@ -70,14 +74,14 @@ def _with_ends(banded: DataFrame, turn: int, scratch: Scratch) -> DataFrame:
     ends = scratch.keep(ends, "ends")
     pairs = banded.join(hinted(ends, ends.count()), "band")
     pairs = pairs.select("line", "component", F.explode(F.array("low", "high")).alias("end")).where("component != end.component")
-    return pairs.select(F.least("line", "end.line").alias("a"), F.greatest("line", "end.line").alias("b")).distinct()
+    return pairs.select(F.least("line", "end.line").alias("a"), F.greatest("line", "end.line").alias("b"))
 
 
 def _across(banded: DataFrame) -> DataFrame:
     """All pairs ``a < b`` of lines that share a band and are not linked yet."""
     other = banded.select("band", F.col("line").alias("b"), F.col("component").alias("of_b"))
     pairs = banded.join(other, "band").where("line < b and component != of_b")
-    return pairs.select(F.col("line").alias("a"), "b").distinct()
+    return pairs.select(F.col("line").alias("a"), "b")
 
 
 def _open_bands(banded: DataFrame, links: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
@@ -102,7 +106,17 @@ def _links(banded: DataFrame, sets: DataFrame, scratch: Scratch, similarity: flo
     """
     few = banded.count()
 
+    marks = sets.drop("set")
+    marked = marks.count()
+
     def confirmed(pairs: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            own = marks.select(F.col("line").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in marks.columns[1:]])
+            pairs = pairs.join(hinted(own, marked, MAX_BROADCAST_MARKS), end)
+        # Bits that only one side has are shingles that the other lacks.
+        apart = sum(F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}"))) for i in range(WORDS))
+        total = F.col("a_size") + F.col("b_size")
+        pairs = pairs.where(total - apart >= similarity * (total + apart)).select("a", "b").distinct()
         both = pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("x")), "a").join(
             sets.select(F.col("line").alias("b"), F.col("set").alias("y")), "b"
         )
@@ -121,7 +135,10 @@ def _links(banded: DataFrame, sets: DataFrame, scratch: Scratch, similarity: flo
 
 
 def _compared_sets(banded: DataFrame, signed: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """``line`` and ``set``, the hashes of its 5-character shingles at every position, for the lines in ``banded``."""
+    """``line`` and ``set``, the hashes of its 5-character shingles at every position, for the lines in ``banded``.
+
+    ``size`` and the bitmap ``bits0`` to ``bits15`` of the set rule out most unlike pairs without the set itself.
+    """
     wanted = scratch.keep(banded.select("line").distinct(), "wanted")
     places = signed.select("line", "key", "at").join(hinted(wanted, wanted.count()), "line")
     places = places.groupBy("line").agg(F.min(F.struct("key", "at")).alias("place")).select("line", "place.*")
@@ -129,7 +146,11 @@ def _compared_sets(banded: DataFrame, signed: DataFrame, lines: DataFrame, scrat
     found = lines.join(hinted(places, places.count()), ["key", "at"]).select("line", F.lower("content").alias("content"))
     shingles = F.regexp_extract_all("content", F.lit(_COMPARED), F.lit(1))
     found = found.select("line", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("set"))
-    return scratch.keep(found.dropDuplicates(["line"]), "sets")
+    bits = "aggregate(set, 0L, (bits, h) -> bits | if((h & 15) = {}, shiftleft(1L, cast((h >> 4) & 63 as int)), 0L))"
+    found = found.dropDuplicates(["line"]).select(
+        "line", "set", F.size("set").alias("size"), *[F.expr(bits.format(i)).alias(f"bits{i}") for i in range(WORDS)]
+    )
+    return scratch.keep(found, "sets")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
