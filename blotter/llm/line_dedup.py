@@ -12,7 +12,7 @@ share costs one row after the first aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -31,7 +31,9 @@ BANDS, ROWS = 2 * len(_POINTS), 2
 
 # 64-bit words of the bitmap of a set.
 WORDS = 16
-MAX_BROADCAST_MARKS = 500_000
+MAX_BROADCAST_MARKS = 200_000
+# Bands of up to so many lines are compared without bitmaps, which cost more than these few pairs.
+SMALL_BAND = 3
 
 _AT_WORDS = rf"(?s)(?<![^ ])(?=(.{{1,{SHINGLE}}}))"
 _EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}|^.+))"
@@ -66,91 +68,112 @@ def _with_bands(lines: DataFrame) -> DataFrame:
     return lines.withColumns({f"band{b}": key for b, key in enumerate(keys)})
 
 
-def _with_ends(banded: DataFrame, turn: int, scratch: Scratch) -> DataFrame:
-    """Pairs ``a < b``: every line of a band with two of its lines, others in every turn, unless they are linked already."""
+def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a < b`` of the marked lines ``x`` and ``y`` that could reach the threshold by their bitmaps."""
+    # Bits that only one side has are shingles that the other lacks.
+    apart = sum(F.bit_count(F.col(f"x.bits{i}").bitwiseXOR(F.col(f"y.bits{i}"))) for i in range(WORDS))
+    total = F.col("x.size") + F.col("y.size")
+    pairs = pairs.where(F.col("x.component") != F.col("y.component")).where(total - apart >= similarity * (total + apart))
+    return pairs.select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
+
+
+def _with_ends(marked: DataFrame, turn: int, scratch: Scratch) -> DataFrame:
+    """Every line of a band with two of its lines, others in every turn."""
     order = F.xxhash64(F.lit(turn), F.col("line"))
-    one = F.struct("line", "component")
-    ends = banded.groupBy("band").agg(F.min_by(one, order).alias("low"), F.max_by(one, order).alias("high"))
+    one = F.struct(*[c for c in marked.columns if c != "band"])
+    ends = marked.groupBy("band").agg(F.min_by(one, order).alias("low"), F.max_by(one, order).alias("high"))
     ends = scratch.keep(ends, "ends")
-    pairs = banded.join(hinted(ends, ends.count()), "band")
-    pairs = pairs.select("line", "component", F.explode(F.array("low", "high")).alias("end")).where("component != end.component")
-    return pairs.select(F.least("line", "end.line").alias("a"), F.greatest("line", "end.line").alias("b"))
+    pairs = marked.join(hinted(ends, ends.count(), MAX_BROADCAST_MARKS), "band")
+    return pairs.select(one.alias("x"), F.explode(F.array("low", "high")).alias("y"))
 
 
-def _across(banded: DataFrame) -> DataFrame:
-    """All pairs ``a < b`` of lines that share a band and are not linked yet."""
-    other = banded.select("band", F.col("line").alias("b"), F.col("component").alias("of_b"))
-    pairs = banded.join(other, "band").where("line < b and component != of_b")
-    return pairs.select(F.col("line").alias("a"), "b")
+def _across(marked: DataFrame) -> DataFrame:
+    """All pairs of lines that share a band."""
+    x, y = marked.alias("x"), marked.alias("y")
+    return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.line") < F.col("y.line")))
 
 
-def _open_bands(banded: DataFrame, links: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+def _open_bands(marked: DataFrame, links: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """The lines of bands that hold several components, and how many pairs across components there are."""
     found = connected_components(links, scratch).withColumnRenamed("node", "line")
-    placed = banded.select("band", "line").join(hinted(found, found.count()), "line", "left")
-    placed = scratch.keep(placed.select("band", "line", F.coalesce("component", "line").alias("component")), "placed")
+    placed = marked.drop("component").join(hinted(found, found.count()), "line", "left")
+    placed = scratch.keep(placed.withColumn("component", F.coalesce("component", "line")), "placed")
     parts = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
     bands = parts.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
     bands = bands.select("band", ((F.col("n") * F.col("n") - F.col("inside")) / 2).alias("pairs")).where("pairs > 0")
     bands = scratch.keep(bands, "open-bands")
     size = bands.agg(F.count("*"), F.sum("pairs")).first()
-    return scratch.keep(placed.join(hinted(bands.select("band"), size[0]), "band"), "open"), int(size[1] or 0)
+    return placed.join(hinted(bands.select("band"), size[0]), "band"), int(size[1] or 0)
 
 
-def _links(banded: DataFrame, sets: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose exact similarity reaches the threshold.
+
+    Texts travel to the pairs, as they are several times smaller than their sets of shingles.
+    """
+    for end in ("a", "b"):
+        own = texts.select(F.col("line").alias(end), F.col("content").alias(f"{end}_text"), F.col("size").alias(f"{end}_size"))
+        pairs = pairs.join(own, end)
+    total = F.col("a_size") + F.col("b_size")
+    # Shared shingles are whole numbers: the small allowance only evens out rounding.
+    needed = similarity * total / (1 + similarity) - 1e-6
+    shared = F.size(F.array_intersect(_compared("a_text"), _compared("b_text")))
+    return pairs.where(F.least("a_size", "b_size") >= needed).where(shared >= needed).select("a", "b")
+
+
+def _links(banded: DataFrame, texts: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all lines of a band whose exact similarity reaches the threshold.
 
-    Comparing each line with two of its band joins large groups of near copies
-    in a few turns. Once the pairs across components are no more than the rows of
-    ``banded``, or a turn no longer halves them, all of these are compared.
+    All lines of a small band are compared at once. In a larger one, comparing each
+    line with two others joins groups of near copies in a few turns. Once the pairs
+    across components are no more than the rows, or a turn no longer halves them,
+    all of these are compared. Bitmaps rule out most of them within the join.
     """
-    few = banded.count()
-
-    marks = sets.drop("set")
-    marked = marks.count()
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            own = marks.select(F.col("line").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in marks.columns[1:]])
-            pairs = pairs.join(hinted(own, marked, MAX_BROADCAST_MARKS), end)
-        # Bits that only one side has are shingles that the other lacks.
-        apart = sum(F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}"))) for i in range(WORDS))
-        total = F.col("a_size") + F.col("b_size")
-        pairs = pairs.where(total - apart >= similarity * (total + apart)).select("a", "b").distinct()
-        both = pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("x")), "a").join(
-            sets.select(F.col("line").alias("b"), F.col("set").alias("y")), "b"
-        )
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
-
-    rest, left, turn = banded.withColumn("component", F.col("line")), None, 0
-    links = None
-    while True:
-        new = scratch.keep(confirmed(_with_ends(rest, turn, scratch)), "links")
-        links = new if links is None else links.unionByName(new)
+    small = banded.where(F.col("lines") <= SMALL_BAND).select("band", "line")
+    pairs = small.join(small.select("band", F.col("line").alias("b")), "band").where("line < b")
+    pairs = pairs.select(F.col("line").alias("a"), "b").distinct()
+    links = scratch.keep(_confirmed(pairs, texts, similarity), "links")
+
+    large = banded.where(F.col("lines") > SMALL_BAND).select("band", "line")
+    marked = scratch.keep(large.join(_marks(texts, large, scratch), "line").withColumn("component", F.col("line")), "marked")
+    few, left, turn = marked.count(), None, 0
+    while few:
+        pairs = _similar(_with_ends(marked, turn, scratch), similarity)
+        links = links.unionByName(scratch.keep(_confirmed(pairs, texts, similarity), "links"))
         before, turn = left, turn + 1
-        rest, left = _open_bands(rest, links, scratch)
+        old = marked
+        rest, left = _open_bands(marked, links, scratch)
+        marked = scratch.keep(rest, "marked")
+        scratch.drop(old)
         if left <= few or (before is not None and 2 * left > before):
-            return links.unionByName(scratch.keep(confirmed(_across(rest)), "links")) if left else links
+            pairs = _similar(_across(marked), similarity)
+            return links.unionByName(scratch.keep(_confirmed(pairs, texts, similarity), "links")) if left else links
+    return links
 
 
-def _compared_sets(banded: DataFrame, signed: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """``line`` and ``set``, the hashes of its 5-character shingles at every position, for the lines in ``banded``.
+def _compared(text: str) -> Column:
+    """The 5-character shingles of a text at every position."""
+    return F.regexp_extract_all(text, F.lit(_COMPARED), F.lit(1))
 
-    ``size`` and the bitmap ``bits0`` to ``bits15`` of the set rule out most unlike pairs without the set itself.
-    """
+
+def _marks(texts: DataFrame, banded: DataFrame, scratch: Scratch) -> DataFrame:
+    """``line``, ``size`` and the bitmap ``bits0`` to ``bits15`` of its set of shingles, for the lines in ``banded``."""
+    wanted = scratch.keep(banded.select("line").distinct(), "wanted")
+    found = texts.join(hinted(wanted, wanted.count()), "line")
+    found = found.select("line", "size", F.transform(_compared("content"), lambda s: F.xxhash64(s)).alias("set"))
+    bits = "aggregate(set, 0L, (bits, h) -> bits | if((h & 15) = {}, shiftleft(1L, cast((h >> 4) & 63 as int)), 0L))"
+    return scratch.keep(found.select("line", "size", *[F.expr(bits.format(i)).alias(f"bits{i}") for i in range(WORDS)]), "marks")
+
+
+def _texts(banded: DataFrame, signed: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """``line``, its lower-case ``content`` and the ``size`` of its set of shingles, for the lines in ``banded``."""
     wanted = scratch.keep(banded.select("line").distinct(), "wanted")
     places = signed.select("line", "key", "at").join(hinted(wanted, wanted.count()), "line")
     places = places.groupBy("line").agg(F.min(F.struct("key", "at")).alias("place")).select("line", "place.*")
     places = scratch.keep(places, "places")
     found = lines.join(hinted(places, places.count()), ["key", "at"]).select("line", F.lower("content").alias("content"))
-    shingles = F.regexp_extract_all("content", F.lit(_COMPARED), F.lit(1))
-    found = found.select("line", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("set"))
-    bits = "aggregate(set, 0L, (bits, h) -> bits | if((h & 15) = {}, shiftleft(1L, cast((h >> 4) & 63 as int)), 0L))"
-    found = found.dropDuplicates(["line"]).select(
-        "line", "set", F.size("set").alias("size"), *[F.expr(bits.format(i)).alias(f"bits{i}") for i in range(WORDS)]
-    )
-    return scratch.keep(found, "sets")
+    found = found.dropDuplicates(["line"])
+    return scratch.keep(found.withColumn("size", F.size(F.array_distinct(_compared("content")))), "texts")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,9 +196,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "
     classes = signed.groupBy("line").agg(F.count("*").alias("n"), *[F.min(b).alias(b) for b in bands])
     classes = scratch.keep(classes, "classes")
     banded = classes.select("line", F.explode(F.array_distinct(F.array(*bands))).alias("band"))
-    crowded = scratch.keep(banded.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1").select("band"), "crowded")
+    # Similar lines usually meet in several bands: of bands with the same lines only one is compared.
+    members = F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("members")
+    crowded = banded.groupBy("band").agg(F.count("*").alias("lines"), members).where("lines > 1")
+    crowded = scratch.keep(crowded.groupBy("lines", "members").agg(F.min("band").alias("band")).select("band", "lines"), "crowded")
     banded = scratch.keep(banded.join(hinted(crowded, crowded.count()), "band"), "banded")
-    links = _links(banded, _compared_sets(banded, signed, lines, scratch), scratch, similarity)
+    links = _links(banded, _texts(banded, signed, lines, scratch), scratch, similarity)
     found = connected_components(links, scratch).withColumnRenamed("node", "line")
 
     repeated = classes.select("line", "n").join(found, "line", "left").where("n > 1 or component is not null")

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import sentencepiece
@@ -227,6 +228,21 @@ def test_similar_lines_among_unlike_ones_with_the_same_phrase_are_found(spark):
     assert dropped == set(range(40, 80))
 
 
+def test_stored_steps_of_line_comparison_are_no_larger_than_the_lines(spark, monkeypatch):
+    long = [prose(2_000) for _ in range(30)]
+    lines = long + [f"{line} end" for line in long]
+    sizes, keep = [], line_dedup.Scratch.keep
+
+    def measured(self, df, name):
+        kept = keep(self, df, name)
+        sizes.append(sum(f.stat().st_size for f in Path(kept.scratch_path.removeprefix("file:")).glob("part-*")))
+        return kept
+
+    monkeypatch.setattr(line_dedup.Scratch, "keep", measured)
+    dropped = {r.doc_id for r in line_dedup.repeated_lines(frame(spark, lines)).collect()}
+    assert dropped == set(range(30, 60)) and 0 < max(sizes) <= sum(map(len, lines))
+
+
 def test_an_input_column_named_like_the_cut_lines_stays(spark):
     docs = frame(spark, ["same line", "same line"]).withColumn("dropped_lines", F.lit("mine"))
     cut = line_dedup.drop_repeated_lines(docs)
