@@ -19,6 +19,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# A task that sorts or caches this many rows needs a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` of about ``rows`` rows, dealt by ``keys`` over enough tasks to keep each of them small."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without a number, Spark joins small partitions.
+    return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a parquet table under the checkpoint folder and read it back.
 

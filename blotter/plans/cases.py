@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from blotter.functions.dates import month_of, utc_date, utc_instant, year_of
 from blotter.operators.aggregates import join_lookup
-from blotter.operators.materialize import stored
+from blotter.operators.materialize import spread, stored
 from blotter.operators.neighbours import DAY_MICROS, with_neighbour
 from blotter.operators.percentiles import nearest_rank_percentiles, value_counts
 from blotter.plans.quality import clean_code
@@ -52,9 +52,14 @@ def _unpack_version(v: str) -> list[Column]:
     return [F.col(f"{v}.{c}").alias(c) for c in CASE_COLUMNS if c != "case_id"]
 
 
+def _spread_versions(incidents: DataFrame) -> DataFrame:
+    """The case table dealt over enough tasks; a ``max`` of versions sorts all rows that a task reads."""
+    return spread(incidents, incidents.count(), "case_id", "reported_at")
+
+
 def latest_case_versions(incidents: DataFrame) -> DataFrame:
     """One row per case: the version with the greatest reported_at, columns unchanged."""
-    latest = incidents.groupBy("case_id").agg(F.max(_version_struct()).alias("v"))
+    latest = _spread_versions(incidents).groupBy("case_id").agg(F.max(_version_struct()).alias("v"))
     return latest.select("case_id", *_unpack_version("v")).select(*CASE_COLUMNS)
 
 
@@ -137,8 +142,8 @@ def current_cases(state: DataFrame) -> DataFrame:
 
 
 def apply_case_updates(incidents: DataFrame, case_updates: DataFrame) -> DataFrame:
-    """The case table with the whole change feed merged in (one shuffle by case_id)."""
-    return current_cases(reduce_case_state(case_state_rows(incidents, case_updates)))
+    """The case table with the whole change feed merged in."""
+    return current_cases(reduce_case_state(case_state_rows(_spread_versions(incidents), case_updates)))
 
 
 class CaseStore:
@@ -149,7 +154,7 @@ class CaseStore:
 
     def load_versions(self, incidents: DataFrame, case_updates: DataFrame | None = None) -> None:
         """Merge filed versions (and optionally a first batch of updates) into the store."""
-        self.table.merge(case_state_rows(incidents, case_updates), reduce_case_state)
+        self.table.merge(case_state_rows(_spread_versions(incidents), case_updates), reduce_case_state)
 
     def apply_updates(self, batch: DataFrame) -> None:
         self.table.merge(case_state_rows(None, batch), reduce_case_state)
@@ -188,15 +193,40 @@ def effective_events(events: DataFrame) -> DataFrame:
     return best.select("case_id", "t", "e.prio", "e.code", "filed", *keys[2:])
 
 
-def history_from_events(events: DataFrame, span: int = DAY_MICROS) -> DataFrame:
+# Cases with more events than this are spread over several tasks.
+BUSY_CASE = 100_000
+
+
+def history_from_events(events: DataFrame, span: int = DAY_MICROS, busy: int = BUSY_CASE) -> DataFrame:
     """Validity periods of the filed cases from their :func:`effective_events`.
 
     Each event sets the status from then on, a VOID clears it. A period runs
     from the event that began it to the next one that changed or cleared the
     status, so periods of a case never overlap and those that touch differ.
-    ``events`` is read several times and should be stored. A case with very
-    many events is spread over many tasks (see ``operators.neighbours``).
+    ``events`` is read several times and should be stored. The events of a case
+    are put in order by one task, except for cases with more than ``busy`` events,
+    which are spread over many tasks (see ``operators.neighbours``).
     """
+    hot = events.groupBy("case_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy)
+    hot = [r.case_id for r in hot.select("case_id").where("case_id is not null").collect()]  # a few cases at most
+    usual = _ordered_history(events.where(~F.col("case_id").isin(hot)) if hot else events)
+    return usual.unionByName(_spread_history(events.where(F.col("case_id").isin(hot)), span)) if hot else usual
+
+
+def _ordered_history(events: DataFrame) -> DataFrame:
+    """Validity periods with one shuffle, by case."""
+    case = Window.partitionBy("case_id")
+    in_order = case.orderBy("t")
+    events = spread(events.where("case_id is not null"), events.count(), "case_id")
+    steps = events.withColumn("known", F.max("filed").over(case)).where(F.col("known") & (F.col("prio") >= VERSION_PRIORITY))
+    steps = steps.select("case_id", "t", F.when(F.col("prio") != VOID_PRIORITY, F.col("code")).alias("status"))
+    changes = steps.withColumn("before", F.lag("status").over(in_order)).where(~F.col("status").eqNullSafe(F.col("before")))
+    periods = changes.withColumn("valid_to", F.lead("t").over(in_order)).where(F.col("status").isNotNull())
+    return periods.select("case_id", F.col("status").alias("case_status_id"), F.col("t").alias("valid_from"), "valid_to")
+
+
+def _spread_history(events: DataFrame, span: int) -> DataFrame:
+    """Validity periods of cases with very many events."""
     filed = events.where("filed").select("case_id").distinct()
     steps = events.where(F.col("prio") >= VERSION_PRIORITY).join(filed, "case_id", "left_semi").select(
         "case_id", "t", F.when(F.col("prio") != VOID_PRIORITY, F.col("code")).alias("status")
@@ -211,7 +241,9 @@ def history_from_events(events: DataFrame, span: int = DAY_MICROS) -> DataFrame:
 
 def case_status_history(incidents: DataFrame, case_updates: DataFrame) -> DataFrame:
     """The status history of all cases, stored, so that several steps can read it."""
-    events = stored(effective_events(status_events(incidents, case_updates)), "status_events")
+    rows = incidents.count() + case_updates.count()
+    events = spread(status_events(incidents, case_updates), rows, "case_id", "t")
+    events = stored(effective_events(events), "status_events")
     return stored(history_from_events(events), "status_periods")
 
 

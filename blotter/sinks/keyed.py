@@ -93,9 +93,9 @@ class KeyedTable(VersionedFolder):
             salt = F.pmod(F.xxhash64(*[c for c in rows.columns if c != BUCKET]), F.lit(self.writers_per_bucket))
             dealt = rows.repartition(self.buckets * self.writers_per_bucket, F.col(BUCKET), salt)
         else:
-            # One writer per bucket: a bucket is the unit of rewrite, so choose
-            # ``buckets`` to keep each one a few hundred megabytes.
-            dealt = rows.repartition(self.buckets, BUCKET)
+            # By bucket, but a large bucket is split among several writers, so
+            # that none has to sort more than a fixed share of the table.
+            dealt = rows.hint("rebalance", F.col(BUCKET))
         dealt.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
         self._written.append(folder)
         marker = f"/{BUCKET}="

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import materialize
 from blotter.plans import cases as C
 from blotter.plans import sql_statement
+from blotter.sinks.keyed import KeyedTable
 from blotter.sources.tables import Tables
 from blotter.storage import fresh_dir
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
@@ -154,3 +156,32 @@ def test_salted_writers_split_buckets_without_changing_rows(spark):
     assert sorted(map(tuple, one.read().collect()), key=str) == sorted(map(tuple, many.read().collect()), key=str)
     files = glob.glob(f"{many.path.removeprefix('file:')}/data-*/bucket=0/part-*.parquet")
     assert len(files) > 1
+
+
+def test_busy_cases_have_the_same_history_as_others(spark):
+    rows = [(c, i * 40_000 + c, i % 3, "ABCA"[(i * c) % 4], i == 1) for c in range(1, 9) for i in range(3 * c)]
+    events = spark.createDataFrame(rows, "case_id bigint, s bigint, prio int, code string, filed boolean")
+    events = events.withColumn("t", F.timestamp_seconds("s")).drop("s")
+    usual = sorted(rows_of_spark(C.history_from_events(events)), key=str)
+    assert len(usual) > 8
+    for busy, span in ((0, C.DAY_MICROS), (10, 3_600_000_000)):
+        assert sorted(rows_of_spark(C.history_from_events(events, span, busy)), key=str) == usual
+
+
+def test_tasks_do_not_grow_with_the_case_table(spark, monkeypatch):
+    monkeypatch.setattr(materialize, "ROWS_PER_TASK", 100)
+    incidents = Tables(spark, data_dir("sf0.001")).incidents
+    dealt = C._spread_versions(incidents)
+    assert dealt.rdd.getNumPartitions() >= incidents.count() / 100 > 8
+
+
+def test_a_large_bucket_has_several_writers(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")
+    try:
+        table = KeyedTable(spark, fresh_dir(spark, "test_writers"), "case_id", buckets=1)
+        table.replace_buckets(spark.range(0, 50_000, 1, 8).select(F.col("id").alias("case_id"), F.xxhash64("id").alias("x")))
+    finally:
+        spark.conf.set(key, before)
+    assert table.read().count() == 50_000 and len(table.read().inputFiles()) > 3
