@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregates import join_lookup
-from blotter.operators.materialize import checkpointed
+from blotter.operators.materialize import checkpointed, spread, stored
 from blotter.plans.cases import latest_case_versions
 from blotter.schema import ARREST_CODES
 from blotter.sources.tables import Tables
@@ -140,9 +140,9 @@ def arrest_outcome_model(cases: DataFrame, case_statuses: DataFrame, holdout_mod
     """
     known = case_statuses.select(F.col("status_id").alias("case_status_id"))
     # The labelled cases feed every encoding and the features: materialize once.
-    labelled = checkpointed(cases.join(known, "case_status_id", "left_semi").withColumn(
+    labelled = stored(cases.join(known, "case_status_id", "left_semi").withColumn(
         "label", F.col("case_status_id").isin(*ARREST_CODES).cast("int")
-    ))
+    ), "labelled_cases")
     holdout = F.pmod(F.col("case_id"), F.lit(holdout_mod)) == 0
     train = labelled.where(~holdout)
     prior = train.agg(F.avg("label")).first()[0] or 0.0
@@ -164,7 +164,9 @@ def arrest_outcome_model(cases: DataFrame, case_statuses: DataFrame, holdout_mod
     )
     inputs = [c for c in features.columns if c.startswith("x_")]
     # The optimizer passes over the training rows once per iteration:
-    # materialize the feature rows once instead of recomputing their joins.
+    # materialize the feature rows once instead of recomputing their joins, in
+    # parts of bounded size, as each task of an iteration reads a whole part.
+    features = spread(features, labelled.count(), "case_id")
     assembled = checkpointed(VectorAssembler(inputCols=inputs, outputCol="features").transform(features))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4).fit(
         assembled.where(~F.col("holdout"))
