@@ -31,6 +31,8 @@ SPLIT = regex.compile(
 
 # Ids decoded at once, which bounds the memory a very long text needs.
 DECODED = 1 << 18
+# Texts encoded at once. Spark's batches are larger, and all their words and ids would be in memory together.
+ENCODED = 1_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -120,7 +122,8 @@ def encode_text(text: Column, tokenizer: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load_bpe(tokenizer)
         for texts in batches:
-            yield id_lists(*bpe.encode([t or "" for t in texts.to_pylist()]))
+            for i in range(0, len(texts), ENCODED):
+                yield id_lists(*bpe.encode([t or "" for t in texts.slice(i, ENCODED).to_pylist()]))
         bpe.words.forget()
 
     return encoded(text)

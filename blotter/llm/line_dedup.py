@@ -201,13 +201,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "
     crowded = banded.groupBy("band").agg(F.count("*").alias("lines"), members).where("lines > 1")
     crowded = scratch.keep(crowded.groupBy("lines", "members").agg(F.min("band").alias("band")).select("band", "lines"), "crowded")
     banded = scratch.keep(banded.join(hinted(crowded, crowded.count()), "band"), "banded")
-    links = _links(banded, _texts(banded, signed, lines, scratch), scratch, similarity)
-    found = connected_components(links, scratch).withColumnRenamed("node", "line")
+    texts = _texts(banded, signed, lines, scratch)
+    found = connected_components(_links(banded, texts, scratch, similarity), scratch).withColumnRenamed("node", "line")
+    for step in (texts, banded, crowded):
+        scratch.drop(step)
 
     repeated = classes.select("line", "n").join(found, "line", "left").where("n > 1 or component is not null")
     repeated = scratch.keep(repeated.select("line", F.coalesce("component", "line").alias("component")), "repeated")
+    scratch.drop(classes)
     members = signed.select("line", "key", "at").join(hinted(repeated, repeated.count()), "line").drop("line")
     members = scratch.keep(members, "members")
+    scratch.drop(signed)
     first = scratch.keep(members.groupBy("component").agg(F.min(F.struct("key", "at")).alias("first")), "first")
     gone = members.join(hinted(first, first.count()), "component").where(F.struct("key", "at") != F.col("first"))
     return gone.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("dropped")).withColumnRenamed("key", key)

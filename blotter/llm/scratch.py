@@ -11,6 +11,9 @@ from blotter.storage import FileSystem, fresh_dir
 # Rows of at most a few numbers each: about 100 MB once broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Spark then removes the shuffle files of a query as soon as it ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
@@ -28,7 +31,8 @@ class Scratch:
     """Steps of one run, each written to the shared checkpoint folder and read back.
 
     A stored step survives lost executors, cuts the lineage and has a known
-    row count. Steps that nothing reads any more can be dropped.
+    row count. Its shuffle files go at once, as nothing reads them again. Steps
+    that nothing reads any more can be dropped.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -42,7 +46,15 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = self.path(name)
-        df.write.parquet(path)
+        before = self.spark.conf.get(_CLEAN_UP, None)
+        self.spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(_CLEAN_UP)
+            else:
+                self.spark.conf.set(_CLEAN_UP, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored.scratch_path = path
         return stored

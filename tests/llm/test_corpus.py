@@ -243,6 +243,14 @@ def test_stored_steps_of_line_comparison_are_no_larger_than_the_lines(spark, mon
     assert dropped == set(range(30, 60)) and 0 < max(sizes) <= sum(map(len, lines))
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    counts = spark.range(1_000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = tracker.shuffleStatuses().size()
+    assert Scratch(spark, "test").keep(counts, "counts").count() == 7
+    assert tracker.shuffleStatuses().size() <= before + 1  # the count of the stored rows has a shuffle of its own
+
+
 def test_an_input_column_named_like_the_cut_lines_stays(spark):
     docs = frame(spark, ["same line", "same line"]).withColumn("dropped_lines", F.lit("mine"))
     cut = line_dedup.drop_repeated_lines(docs)
