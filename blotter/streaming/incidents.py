@@ -42,7 +42,8 @@ def _publish_state(spark: SparkSession, path: str):
     table = SnapshotTable(spark, path)
 
     def handle(state: DataFrame, batch_id: int) -> None:
-        table.publish({"data": state.coalesce(1)})
+        # A shuffle, as one task would otherwise hold the buffers of all partitions of the state.
+        table.publish({"data": state.repartition(1)})
 
     return handle
 

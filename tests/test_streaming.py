@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from blotter.plans.reports import crimes_per_month
 from blotter.schema import CASE_UPDATES, INCIDENTS
+from blotter.sinks.snapshots import SnapshotTable
 from blotter.storage import fresh_dir
 from blotter.streaming import feeds, incidents
 
@@ -52,3 +56,11 @@ def test_older_status_change_arriving_late_never_wins(spark):
     got = sorted((r.case_id, r.case_status_id, r.update_kind, r.updated_at) for r in
                  feeds.current_statuses(spark, f"{root}/store").collect())
     assert got == [(1, "AR", "STATUS", t(2024, 3, 1)), (2, None, "VOID", t(2024, 3, 1))]
+
+
+def test_running_totals_are_published_without_reading_all_partitions_in_one_task(spark):
+    path = fresh_dir(spark, "t_publish")
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    incidents._publish_state(spark, path)(spark.range(0, 8, 1, 8).select("id", task("id").alias("task")), 0)
+    rows = SnapshotTable(spark, path).read().collect()
+    assert sorted(r.id for r in rows) == list(range(8)) and len({r.task for r in rows}) == 8
