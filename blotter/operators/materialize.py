@@ -27,8 +27,8 @@ def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     """``df`` of about ``rows`` rows, dealt by ``keys`` over enough tasks to keep each of them small."""
     tasks = -(-rows // ROWS_PER_TASK)
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Without a number, Spark joins small partitions.
-    return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+    # Without a number, Spark joins small partitions, by their compressed bytes: a task could get millions of rows.
+    return df.repartition(max(tasks, usual), *keys) if tasks > 1 else df.repartition(*keys)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

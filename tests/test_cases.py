@@ -185,3 +185,10 @@ def test_a_large_bucket_has_several_writers(spark):
     finally:
         spark.conf.set(key, before)
     assert table.read().count() == 50_000 and len(table.read().inputFiles()) > 3
+
+
+def test_rows_beyond_the_limit_of_a_task_are_not_joined_into_one(spark, monkeypatch):
+    monkeypatch.setattr(materialize, "ROWS_PER_TASK", 100)
+    assert materialize.spread(spark.range(1_000), 1_000, "id").rdd.getNumPartitions() == 10
+    sizes = materialize.spread(spark.range(400), 400, "id").rdd.glom().map(len).collect()
+    assert sum(sizes) == 400 and max(sizes) <= 100
