@@ -327,7 +327,7 @@ def reopened_cases(latest: DataFrame, history: DataFrame) -> DataFrame:
     status or after being voided.
     """
     is_open = F.col("case_status_id") == OPEN_CODE
-    per_case = history.groupBy("case_id").agg(
+    per_case = spread(history, history.count(), "case_id").groupBy("case_id").agg(
         F.count(F.when(is_open, 1)).alias("__open"),
         F.min_by("case_status_id", "valid_from").alias("__first"),
     ).select(
