@@ -348,11 +348,8 @@ def reopened_cases(latest: DataFrame, history: DataFrame) -> DataFrame:
 
 def days_to_arrest(latest: DataFrame, history: DataFrame, crime_codes: DataFrame) -> DataFrame:
     """Per crime label: cases, cases ever arrested, lower median days to the first arrest."""
-    arrests = (
-        history.where(F.col("case_status_id").isin(*ARREST_CODES))
-        .groupBy("case_id")
-        .agg(F.min("valid_from").alias("first_arrest"))
-    )
+    arrests = history.where(F.col("case_status_id").isin(*ARREST_CODES)).select("case_id", "valid_from")
+    arrests = spread(arrests, history.count(), "case_id").groupBy("case_id").agg(F.min("valid_from").alias("first_arrest"))
     cases = join_lookup(
         latest.select("case_id", "crime_id", "date_occured"), crime_codes, "crime_id", "crime_id", "crime_desc"
     ).join(arrests, "case_id", "left")
