@@ -283,12 +283,14 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
     the one starting exactly when it ends: an equi-join on (case, time), with
     no per-case ordering needed.
     """
+    periods = history.count()
     ends = history.where(F.col("valid_to").isNotNull()).select(
         "case_id", F.col("valid_to").alias("__at"), F.col("case_status_id").alias("from_status")
     )
     starts = history.select(
         "case_id", F.col("valid_from").alias("__at"), F.col("case_status_id").alias("to_status")
     )
+    ends, starts = (spread(side, periods, "case_id", "__at") for side in (ends, starts))
     return (
         ends.join(starts, ["case_id", "__at"])
         .groupBy("from_status", "to_status")
