@@ -12,14 +12,16 @@ everything after works on them.
 
 from __future__ import annotations
 
+import pickle
 import re
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.llm.format_automata import Automaton, Background, infer
+from blotter.llm.format_automata import CLASSES, Automaton, Background, add_counts, automaton, count_states, infer
 from blotter.llm.scratch import Scratch, read_documents
 
 ASSIGNED = re.compile(
@@ -33,9 +35,9 @@ KINDS = ("assign", "access", "hex")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{15,}[A-Za-z0-9=]")
 _MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
 
-# About this many different values of each kind, and of the other candidates, are
-# enough to learn formats. They are drawn by hash; every candidate is scored.
+# About this many different values of a kind make one part, and so many parts are added up at a time.
 EXAMPLES = 5_000
+PARTS = 16
 # How much more likely a string must be as a credential, per character (natural logarithm).
 MARGIN = 0.25
 
@@ -71,14 +73,6 @@ def _strings(texts: pa.Array) -> pa.Array:
     return pa.array([[dict(zip(names, f)) for f in find_strings(t.as_py() or "")] for t in texts], _ARROW)
 
 
-def _examples(values: DataFrame, most: int) -> list[str]:
-    """About ``most`` of the different values, drawn by hash."""
-    different = values.select("value").distinct()
-    share = min(1.0, most / max(1, different.count()))
-    drawn = different.where(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return sorted(r.value for r in drawn.collect())
-
-
 class Formats:
     """Automata of known credentials' formats, by kind, and what ordinary strings look like."""
 
@@ -95,14 +89,45 @@ class Formats:
         return best
 
 
-def learn_formats(labelled: DataFrame, others: DataFrame) -> Formats:
-    """Formats from credentials (kind, value) and from ordinary strings (value)."""
-    kinds = [r.kind for r in labelled.select("kind").distinct().collect()]  # a handful of names
-    return Formats(
-        {kind: _examples(labelled.where(F.col("kind") == kind), EXAMPLES) for kind in sorted(kinds)}, _examples(others, EXAMPLES)
+def _counted(values: pd.DataFrame) -> pd.DataFrame:
+    """The states of one part of a kind's values."""
+    states = pickle.dumps(count_states(sorted(values["value"])))
+    return pd.DataFrame({"kind": values["kind"][:1], "part": values["part"][:1], "parts": values["parts"][:1], "states": [states]})
+
+
+def _added(counted: pd.DataFrame) -> pd.DataFrame:
+    """Several parts of a kind as one."""
+    first, *others = (pickle.loads(s) for s in counted.sort_values("part")["states"])
+    for other in others:
+        add_counts(first, other)
+    one = counted[:1]
+    return pd.DataFrame(
+        {"kind": one["kind"], "part": one["part"] // PARTS, "parts": -(-one["parts"] // PARTS), "states": [pickle.dumps(first)]}
     )
 
 
+def learn_formats(labelled: DataFrame, others: DataFrame) -> Formats:
+    """Formats from all different credentials (kind, value) and from all different ordinary strings (value)."""
+    different = labelled.select("kind", "value").distinct()
+    sizes = different.groupBy("kind").agg(F.ceil(F.count("*") / EXAMPLES).alias("parts"))
+    most = sizes.agg(F.max("parts")).first()[0] or 0
+    part = F.pmod(F.xxhash64("value"), "parts").alias("part")
+    values = different.join(F.broadcast(sizes), "kind").select("kind", "value", "parts", part)  # a handful of kinds
+    schema = "kind string, part long, parts long, states binary"
+    counted = values.groupBy("kind", "part").applyInPandas(_counted, schema)
+    while most > 1:
+        counted = counted.groupBy("kind", F.floor(F.col("part") / PARTS)).applyInPandas(_added, schema)
+        most = -(-most // PARTS)
+    formats = Formats({}, [])
+    formats.automata = {r.kind: automaton(pickle.loads(r.states)) for r in counted.orderBy("kind").collect()}
+
+    value = F.col("value")
+    sums = [F.sum(F.length(value) - F.length(F.translate(value, members, ""))).alias(c) for c, members in CLASSES.items()]
+    symbols = others.select("value").distinct().agg(*sums).first()
+    formats.background = Background([], {c: n or 0 for c, n in zip(CLASSES, symbols)})
+    return formats
+
+
 def _judged(strings: Column, formats: Formats) -> Column:
     """Spans of the found secrets and of the candidates that have a credential's format."""
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 import string
 
-from blotter.llm.credentials import Formats, find_strings, run_secret_scan, scan_secrets
-from blotter.llm.format_automata import infer
+from blotter.llm import credentials
+from blotter.llm.credentials import Formats, find_strings, learn_formats, run_secret_scan, scan_secrets
+from blotter.llm.format_automata import Background, add_counts, count_states, infer
 
 _random = random.Random(11)
 ALPHANUMERIC = string.ascii_letters + string.digits
@@ -49,6 +50,29 @@ def test_states_merge_to_one_per_position():
     assert len(long.steps) == 5_002
 
 
+def test_formats_are_learned_from_every_value(spark, monkeypatch):
+    monkeypatch.setattr(credentials, "EXAMPLES", 100)
+    made = random.Random(5)
+    keys = ["ghx_" + "".join(made.choices(ALPHANUMERIC, k=36)) for _ in range(2_100)]
+    others = [f"{'/'.join(made.choices(['one', 'Two', 'a-b'], k=5))}.v{i}" for i in range(2_000)]
+    labelled = spark.createDataFrame([("assign", k) for k in [*keys[:2_000], *keys[:50]]], "kind string, value string")
+    formats = learn_formats(labelled, spark.createDataFrame([(o,) for o in others], "value string"))
+    assert all(formats.kind_of(k) == "assign" for k in keys[2_000:])
+    assert [o for o in others if formats.kind_of(o)] == []
+    assert [formats.background.score(o) for o in others] == [Background(others).score(o) for o in others]
+
+
+def test_parts_add_up_to_all_examples():
+    made = random.Random(6)
+    examples = [made.choice(["ghx_", "sk-"]) + "".join(made.choices(ALPHANUMERIC, k=20)) for _ in range(1_500)]
+    examples += ["zq" + "7" * made.choice([30, 31]) + str(i) for i in range(100)]
+    total = count_states(examples[:500])
+    for i in range(500, len(examples), 500):
+        add_counts(total, count_states(examples[i : i + 500]))
+    assert round(total[0][0].passed, 6) == len(examples)
+    assert round(sum(s.ended for level in total for s in level), 6) == len(examples)
+
+
 def test_keys_without_a_name_are_found_by_their_format(spark):
     texts = [f"Settings: token = {key('ghx_')} and more" for _ in range(60)]
     texts += [f"See {ordinary()} for details." for _ in range(60)]
