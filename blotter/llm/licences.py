@@ -166,15 +166,23 @@ def _wrapped(docs: DataFrame, near: DataFrame, key: str, text: str) -> DataFrame
     """
     at = near.groupBy(F.col("key").alias("_key")).agg(F.collect_set("paragraph").alias("at"))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(at, F.expr("key <=> _key"))
+    # Notices have few different words: lines are split once, and spans are compared by these words alone.
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for notices in NOTICES.values() for n in notices for w in _notice_words(n)})])
     docs = docs.select("key", "at", F.split("text", "\n").alias("all"))
-    before = F.transform("at", lambda p: F.sequence(F.greatest(F.lit(0), p - WRAPPED + 1), p))
-    starts = docs.select("key", "all", F.explode(F.array_distinct(F.flatten(before))).alias("paragraph"))
-    near = starts.select("key", "paragraph", F.slice("all", F.col("paragraph") + 1, WRAPPED).alias("near"))
-    spans = near.select("key", "paragraph", "near", F.explode(F.sequence(F.lit(1), F.size("near"))).alias("lines"))
-    spans = spans.where("lines > 1").withColumn("near", F.slice("near", F.lit(1), F.col("lines")))
-    spans = spans.where(F.forall("near", lambda line: F.length(F.trim(line)) > 0))
-    spans = spans.select("key", "paragraph", "lines", _words(F.array_join("near", " ")).alias("words"))
-    return _resemblance(spans, None).where(F.col("resemblance") >= RESEMBLANCE).drop("resemblance")
+    known = F.transform("all", lambda line: F.struct(line.alias("line"), F.array_intersect(_words(line), vocabulary).alias("known")))
+    docs = docs.select("key", "at", F.explode(F.array(known)).alias("all"))  # so that it is made once, not at every use
+    before = F.array_distinct(F.flatten(F.transform("at", lambda p: F.sequence(F.greatest(F.lit(0), p - WRAPPED + 1), p))))
+    near = F.transform(before, lambda p: F.struct(p.alias("paragraph"), F.slice("all", p + 1, WRAPPED).alias("near")))
+    near = docs.select("key", F.inline(near)).where(F.size("near") > 1)
+
+    def span(lines: Column) -> Column:
+        return F.struct(lines.alias("lines"), F.array_distinct(F.flatten(F.slice("near.known", F.lit(1), lines))).alias("words"))
+
+    spans = near.select("key", "paragraph", "near", F.inline(F.transform(F.sequence(F.lit(2), F.size("near")), span)))
+    lines = F.slice("near.line", F.lit(1), F.col("lines"))
+    spans = _resemblance(spans.where(F.forall(lines, lambda line: F.length(F.trim(line)) > 0)), None)
+    spans = spans.where(F.col("resemblance") >= RESEMBLANCE)
+    return spans.select("key", "paragraph", "lines", _words(F.array_join(lines, " ")).alias("words"))
 
 
 def _without_overlaps(found: DataFrame) -> DataFrame:

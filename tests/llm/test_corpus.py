@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from pathlib import Path
 
@@ -321,6 +322,23 @@ def test_benchmark_items_are_found_in_any_case(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i in range(4)}
 
 
+def test_wrapped_spans_are_all_neighbouring_lines_that_resemble_a_notice(spark):
+    text = "Intro\nReleased\nunder the BSD\nLicense.\n\nAll rights\nreserved. ALL\nthat"
+    docs = spark.createDataFrame([(1, text), (None, text), (3, "Released"), (4, "License\n")], "doc_id long, text string")
+    near = spark.createDataFrame([(1, 2), (1, 5), (None, 6), (3, 0), (4, 0)], "key long, paragraph int")
+    notices = [licences._notice_words(n) for family in licences.NOTICES.values() for n in family]
+    lines, expected = text.split("\n"), set()
+    for key, at in ((1, 2), (1, 5), (None, 6)):
+        for first in range(max(0, at - 5), at + 1):
+            for n in range(2, min(6, len(lines) - first) + 1):
+                words = licences._notice_words(" ".join(lines[first : first + n]))
+                if all(lines[first : first + n]) and max(len(words & notice) / len(notice) for notice in notices) >= 0.6:
+                    listed = re.findall("[a-z]+", " ".join(lines[first : first + n]).lower())
+                    expected.add((key, first, n, tuple(listed)))
+    found = [(r.key, r.paragraph, r.lines, tuple(r.words)) for r in licences._wrapped(docs, near, "doc_id", "text").collect()]
+    assert len(found) == len(expected) > 4 and set(found) == expected
+
+
 def test_licence_notices_are_found_and_prose_is_not(spark):
     notices = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "Licensed under CC BY-NC 4.0."]
     texts = [f"{prose(30)}\n{n}\n{prose(30)}" for n in notices] + [prose(40) for _ in range(60)] + [None, ""]
