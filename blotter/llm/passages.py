@@ -95,10 +95,11 @@ def earlier_windows(parts: list[bytes]) -> list[np.ndarray]:
         for row, k in enumerate(group):
             patterns[row, width - lengths[k] :] = letters[k]
         matched, rows = index.match(patterns)
-        for row, k in enumerate(group):
-            at = slice(width - lengths[k], width - WINDOW + 1)
-            own = begin[k] + np.arange(lengths[k] - WINDOW + 1)
-            out.append((matched[row, at] >= WINDOW) & (index.first_occurrence(rows[row, at]) < own))
+        # Places in the text of all pattern positions that begin a whole window.
+        own = (begin[i : i + 4096] - width + lengths[i : i + 4096])[:, None] + np.arange(width)
+        repeated = matched >= WINDOW
+        repeated[repeated] = index.first_occurrence(rows[repeated]) < own[repeated]
+        out += [repeated[row, width - lengths[k] : width - WINDOW + 1] for row, k in enumerate(group)]
     return out
 
 

@@ -24,7 +24,7 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         key = (key << 9) | padded[i : i + n]
     differs, known = np.zeros(n, bool), _PACK
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.r_[True, key[order[1:]] != key[order[:-1]]]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(new)

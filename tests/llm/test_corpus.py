@@ -339,6 +339,20 @@ def test_wrapped_spans_are_all_neighbouring_lines_that_resemble_a_notice(spark):
     assert len(found) == len(expected) > 4 and set(found) == expected
 
 
+def test_earlier_windows_equal_brute_force():
+    made = random.Random(12)
+    shared = bytes(made.choices(b"abc ", k=260))
+    parts = [bytes(made.choices(b"ab", k=made.randrange(40))) + shared[made.randrange(90) : made.randrange(190, 260)] for _ in range(60)]
+    parts += [parts[3], b"x" * 130, b"y" * 100]
+    seen, expected = set(), []
+    for part in parts:
+        expected.append([])
+        for i in range(len(part) - 99):
+            expected[-1].append(part[i : i + 100] in seen)
+            seen.add(part[i : i + 100])
+    assert [list(found) for found in passages.earlier_windows(parts)] == expected
+
+
 def test_licence_notices_are_found_and_prose_is_not(spark):
     notices = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "Licensed under CC BY-NC 4.0."]
     texts = [f"{prose(30)}\n{n}\n{prose(30)}" for n in notices] + [prose(40) for _ in range(60)] + [None, ""]
