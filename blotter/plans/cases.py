@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.dates import month_of, utc_date, utc_instant, year_of
+from blotter.operators import materialize
 from blotter.operators.aggregates import join_lookup
-from blotter.operators.materialize import ROWS_PER_TASK, spread, stored
+from blotter.operators.materialize import spread, stored
 from blotter.operators.neighbours import DAY_MICROS, with_neighbour
 from blotter.operators.percentiles import nearest_rank_percentiles, value_counts
 from blotter.plans.quality import clean_code
@@ -55,7 +56,7 @@ def _unpack_version(v: str) -> list[Column]:
 def _spread_versions(incidents: DataFrame) -> DataFrame:
     """A large case table dealt over enough tasks; a ``max`` of versions sorts all rows that a task reads."""
     rows = incidents.count()
-    return spread(incidents, rows, "case_id", "reported_at") if rows > ROWS_PER_TASK else incidents
+    return spread(incidents, rows, "case_id", "reported_at") if rows > materialize.ROWS_PER_TASK else incidents
 
 
 def latest_case_versions(incidents: DataFrame) -> DataFrame:
