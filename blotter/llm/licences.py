@@ -227,7 +227,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
     telling = F.array(*[F.lit(w) for w in _telling_words()])
     near = scratch.keep(paragraphs.where(F.arrays_overlap("words", telling)), "near")
     single = scratch.keep(notices(near), "single")
-    wrapped = notices(_wrapped(docs, near, key, text)).alias("w")
+    # Stored first, as Spark would otherwise classify every span of lines before it drops those that resemble no notice.
+    wrapped = notices(scratch.keep(_wrapped(docs, near, key, text), "wrapped")).alias("w")
     alone = single.select("key", "family", "paragraph").alias("s")
     inside = F.expr("s.key <=> w.key and s.family = w.family and s.paragraph >= w.paragraph and s.paragraph < w.paragraph + w.lines")
     wrapped = _without_overlaps(wrapped.join(alone, inside, "left_anti"))

@@ -339,6 +339,22 @@ def test_wrapped_spans_are_all_neighbouring_lines_that_resemble_a_notice(spark):
     assert len(found) == len(expected) > 4 and set(found) == expected
 
 
+def test_only_lines_that_may_be_notices_are_classified(spark, monkeypatch):
+    notice = "Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file."
+    docs = frame(spark, [f"{prose(20)}\n\n{notice}\n\n{prose(20)}", *[prose(40) for _ in range(60)]])
+    plans, predict = [], licences.LicenceModel.predict
+
+    def noted(model, paragraphs, *args):
+        plans.append(paragraphs._jdf.queryExecution().optimizedPlan().toString())
+        return predict(model, paragraphs, *args)
+
+    monkeypatch.setattr(licences.LicenceModel, "predict", noted)
+    found = licences.scan_licences(docs, licences.train_licence_model(docs)).collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(0, 2, "bsd")]
+    # Both are read from stored steps, so that the model cannot run on lines dropped before.
+    assert len(plans) == 2 and not any("Filter" in plan or "Generate" in plan for plan in plans)
+
+
 def test_earlier_windows_equal_brute_force():
     made = random.Random(12)
     shared = bytes(made.choices(b"abc ", k=260))
