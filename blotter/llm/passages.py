@@ -7,7 +7,8 @@ one entry from the start. Different segments of one anchor are indexed together
 in a run-compressed Burrows-Wheeler transform, their matching statistics are
 streamed against it, and every window found at an earlier place is removed.
 An anchor with very many different segments, as in a line that much of the corpus
-shares, is not indexed: its windows are grouped one by one by their hash.
+shares, is not indexed: longer anchors, which reach into the text around the line,
+part these segments until few of them have one in common.
 """
 
 from __future__ import annotations
@@ -40,21 +41,22 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def segments(data: bytes) -> tuple[np.ndarray, ...]:
-    """Anchor, identity, start and length of the segments that hold the windows of ``data``."""
+def segments(data: bytes, size: int = ANCHOR) -> tuple[np.ndarray, ...]:
+    """Anchor (of ``size`` bytes), identity, start and length of the segments that hold the windows of ``data``."""
     parts = []
     for begin in range(0, max(0, len(data) - WINDOW + 1), SLICE):
         letters = np.frombuffer(data, np.uint8, min(SLICE + WINDOW - 1, len(data) - begin), begin).astype(np.uint64)
         hashes = letters + np.uint64(1)
-        size, anchors = 1, None
-        while size < 64:
-            hashes = _joined(hashes[:-size], hashes[size:])
-            size *= 2
-            anchors = hashes if size == ANCHOR else anchors
+        width, anchors = 1, None
+        while width < 64:
+            hashes = _joined(hashes[:-width], hashes[width:])
+            width *= 2
+            if width <= size < 2 * width:  # two overlapping strings make a longer one
+                anchors = _joined(hashes[: len(letters) - size + 1], hashes[size - width :]) if size > width else hashes
         windows = _joined(hashes[: len(letters) - WINDOW + 1], hashes[WINDOW - 64 :])
         # The lowest anchor hash in each window, the leftmost if several are equal.
         low = (anchors & ~np.uint64(2 * SLICE - 1)) | np.arange(len(anchors), dtype=np.uint64)
-        span, choices = 1, WINDOW - ANCHOR + 1
+        span, choices = 1, WINDOW - size + 1
         while 2 * span <= choices:
             low, span = np.minimum(low[:-span], low[span:]), 2 * span
         low = np.minimum(low[: len(windows)], low[choices - span :])
@@ -67,14 +69,22 @@ def segments(data: bytes) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(c) for c in zip(*parts)) if parts else (np.empty(0, np.int64),) * 4
 
 
-@F.arrow_udf(ArrayType(_SEGMENT))
-def _segments(texts: pa.Array) -> pa.Array:
-    found = [segments(t.encode()) for t in texts.to_pylist()]
+def _listed(found: list[tuple[np.ndarray, ...]]) -> pa.Array:
     columns = [pa.array(np.concatenate(c) if len(found) else np.empty(0, np.int64), pa.int64()) for c in zip(*found)]
     offsets = np.r_[0, np.cumsum([len(f[0]) for f in found])].astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, [f.name for f in _SEGMENT.fields]))
 
 
+@F.arrow_udf(ArrayType(_SEGMENT))
+def _segments(texts: pa.Array) -> pa.Array:
+    return _listed([segments(t.encode()) for t in texts.to_pylist()])
+
+
+@F.arrow_udf(ArrayType(_SEGMENT))
+def _parts(contents: pa.Array, sizes: pa.Array) -> pa.Array:
+    return _listed([segments(c, n) for c, n in zip(contents.to_pylist(), sizes.to_pylist())])
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def _anchors(texts: pa.Array) -> pa.Array:
     return pa.array([segments(t.encode())[0] for t in texts.to_pylist()], pa.list_(pa.int64()))
@@ -142,14 +152,25 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def _repeated_windows(segments: DataFrame) -> DataFrame:
-    """Byte ranges of the windows that also start earlier, without bringing an anchor's segments together."""
-    places = segments.select("anchor", "key", "start", "content", F.explode(F.expr(f"sequence(0, length(content) - {WINDOW})")).alias("at"))
-    window = F.xxhash64(F.substring("content", F.col("at") + 1, F.lit(WINDOW)))
-    places = places.select("anchor", window.alias("window"), "key", (F.col("start") + F.col("at")).alias("begin"))
-    first = places.groupBy("anchor", "window").agg(F.min(F.struct("key", "begin")).alias("first"), F.count("*").alias("n"))
-    later = places.join(first.where("n > 1"), ["anchor", "window"]).where(F.struct("key", "begin") != F.col("first"))
-    return later.select("key", "begin", (F.col("begin") + WINDOW).alias("end"))
+def _several(variants: DataFrame) -> DataFrame:
+    """Anchors with different segments, and whether these are too many to be indexed together."""
+    several = variants.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    return several.select("anchor", (F.col("n") > CROWDED).alias("crowded"))
+
+
+def _parted(contents: DataFrame, size: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Segments cut again by anchors of ``size`` bytes: ranges of later copies, and first occurrences still to be compared."""
+    parts = contents.select("key", F.col("start").alias("from"), "content", F.inline(_parts("content", F.lit(size))))
+    content = F.substring(F.col("content"), F.col("start").cast("int") + 1, F.col("length").cast("int"))
+    parts = parts.select("anchor", "segment", "key", (F.col("from") + F.col("start")).alias("start"), content.alias("content"))
+    parts = scratch.keep(parts, "parts")
+    first = F.min(F.struct("key", "start", "content")).alias("first")
+    variants = scratch.keep(parts.groupBy("anchor", "segment").agg(first, F.count("*").alias("n")), "variants")
+    copies = parts.join(variants.where("n > 1").select("anchor", "segment", "first"), ["anchor", "segment"])
+    copies = copies.where("key != first.key or start != first.start")
+    copies = copies.select("key", F.col("start").alias("begin"), (F.col("start") + F.length("content")).alias("end"))
+    left = variants.join(_several(variants), "anchor").select("anchor", "crowded", "first.*")
+    return copies, scratch.keep(left, "contents")
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,21 +200,24 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     copies = copies.select("key", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end"))
 
     # First occurrences are compared where an anchor has different segments.
-    several = variants.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    several = several.select("anchor", (F.col("n") > CROWDED).alias("crowded"))
-    compared = scratch.keep(variants.join(several, "anchor").select("anchor", "crowded", "first.*", "length"), "compared")
+    compared = scratch.keep(variants.join(_several(variants), "anchor").select("anchor", "crowded", "first.*", "length"), "compared")
     n, n_crowded = compared.agg(F.count("*"), F.count_if("crowded")).first()
     content = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("length").cast("int"))
     contents = usable.join(hinted(compared, n), "key").select("anchor", "crowded", "key", "start", content.alias("content"))
-    buckets = F.pmod(F.xxhash64("anchor"), F.lit((n - n_crowded) // BUCKET + 1)).alias("bucket")
-    indexed = (
-        contents.where("not crowded")
-        .select(buckets, "key", "start", "content")
-        .groupBy("bucket")
-        .applyInPandas(_index_bucket, "key long, begin long, end long")
-    )
-    if n_crowded:
-        indexed = indexed.unionByName(_repeated_windows(contents.where("crowded")))
+    few, anchor_size = contents.where("not crowded").withColumn("level", F.lit(ANCHOR)), ANCHOR
+    while n_crowded:
+        # This ends at the latest with anchors as long as the window, as their segments are all equal.
+        anchor_size = WINDOW - (WINDOW - anchor_size) // 4
+        later, contents = _parted(contents.where("crowded"), anchor_size, scratch)
+        copies = copies.unionByName(later)
+        few = few.unionByName(contents.where("not crowded").withColumn("level", F.lit(anchor_size)))
+        n -= n_crowded
+        added, n_crowded = contents.agg(F.count("*"), F.count_if("crowded")).first()
+        n += added
+    buckets = F.pmod(F.xxhash64("anchor"), F.lit(n // BUCKET + 1)).alias("bucket")
+    # Equal windows have anchors of the same length, so each length is indexed on its own.
+    indexed = few.select("level", buckets, "key", "start", "content").groupBy("level", "bucket")
+    indexed = indexed.applyInPandas(_index_bucket, "key long, begin long, end long")
     removed = copies.unionByName(indexed).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     removed = scratch.keep(removed.select("key", _merged("spans").alias("removed")), "removed")
     size = removed.agg(F.coalesce(F.sum(F.size("removed") + 1), F.lit(0))).first()[0]

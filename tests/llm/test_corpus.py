@@ -339,6 +339,25 @@ def test_wrapped_spans_are_all_neighbouring_lines_that_resemble_a_notice(spark):
     assert len(found) == len(expected) > 4 and set(found) == expected
 
 
+def test_documents_around_a_common_line_are_told_apart_without_listing_every_window(spark, monkeypatch):
+    line, long = prose(12)[:60], prose(60)[:240]
+    texts = [prose(20) + (long if i % 3 else line) + prose(20) for i in range(40)]
+    rows, keep = [], passages.Scratch.keep
+
+    def counted(scratch, df, name):
+        kept = keep(scratch, df, name)
+        rows.append((name, kept.count()))
+        return kept
+
+    monkeypatch.setattr(passages.Scratch, "keep", counted)
+    monkeypatch.setattr(passages, "CROWDED", 5)
+    found = passages.remove_repeated_passages(frame(spark, texts)).collect()
+    assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in found} == without_repeats(texts)
+    crowded = max(n for name, n in rows if name == "compared")
+    parts = [n for name, n in rows if name == "parts"]
+    assert parts and max(parts) < 15 * crowded
+
+
 def test_only_lines_that_may_be_notices_are_classified(spark, monkeypatch):
     notice = "Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file."
     docs = frame(spark, [f"{prose(20)}\n\n{notice}\n\n{prose(20)}", *[prose(40) for _ in range(60)]])
